@@ -361,3 +361,74 @@ FROM reconciled
 def cleaned_cte(query: str) -> str:
     """Prefix a DuckDB query with the cleaned rows as the relation ``cleaned``."""
     return f"WITH cleaned AS ({CLEANED_ORDERS_SQL})\n{query}"
+
+
+# The single cleaning steps stated in SQL (DuckDB dialect) over ``order_lines_raw``.
+_RAW_LIST = ", ".join(EXPORT_COLUMNS + ["source_file", "landed_at"])
+
+REPAIR_HEADER_SQL = "SELECT * RENAME (phone_no AS phone) FROM order_lines_raw"
+
+DEDUP_ROWS_SQL = f"SELECT DISTINCT {_EXPORT_LIST} FROM order_lines_raw"
+
+DEDUP_BY_KEY_SQL = f"""
+SELECT {_EXPORT_LIST} FROM (
+  SELECT {_EXPORT_LIST},
+         row_number() OVER (PARTITION BY order_id, item_id ORDER BY {_SURVIVOR_ORDER_SQL}) AS survivor_rank
+  FROM order_lines_raw
+) WHERE survivor_rank = 1
+"""
+
+DROP_NULL_REQUIRED_SQL = (
+    f"SELECT {_RAW_LIST} FROM order_lines_raw WHERE "
+    + " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED_COLUMNS)
+)
+
+DROP_BLANK_REQUIRED_SQL = f"SELECT {_RAW_LIST} FROM order_lines_raw WHERE {_REQUIRED_SQL}"
+
+CAST_COLUMNS_SQL = "SELECT " + ", ".join(
+    f"{_sql_integer(c)} AS {c}" if c in INTEGER_COLUMNS
+    else f"{_sql_number(c)} AS {c}" if c in DOUBLE_COLUMNS
+    else c
+    for c in EXPORT_COLUMNS + ["source_file", "landed_at"]
+) + " FROM order_lines_raw"
+
+PARSE_DATES_SQL = "SELECT " + ", ".join(
+    f"{_sql_date(c)} AS {c}" if c in DATE_COLUMNS else c for c in EXPORT_COLUMNS + ["source_file", "landed_at"]
+) + " FROM order_lines_raw"
+
+RENAME_COLUMNS_SQL = "SELECT " + ", ".join(
+    f"{c} AS {RENAMES.get(c, c)}" for c in EXPORT_COLUMNS + ["source_file", "landed_at"]
+) + " FROM order_lines_raw"
+
+_AFTER_REQUIRED_SQL = f"""
+WITH ranked AS (
+  SELECT {_EXPORT_LIST},
+         row_number() OVER (PARTITION BY order_id, item_id ORDER BY {_SURVIVOR_ORDER_SQL}) AS survivor_rank
+  FROM order_lines_raw
+)
+SELECT {_sql_integer('order_id')} AS order_id FROM ranked WHERE survivor_rank = 1 AND {_REQUIRED_SQL}
+"""
+
+NULL_KEY_COUNT_SQL = f"SELECT count(*) FILTER (WHERE order_id IS NULL) AS null_order_ids FROM ({_AFTER_REQUIRED_SQL})"
+
+SURVIVING_ROW_COUNT_SQL = f"SELECT count(order_id) AS surviving_rows FROM ({_AFTER_REQUIRED_SQL})"
+
+DROP_INVALID_KEYS_SQL = f"SELECT {_RAW_LIST} FROM order_lines_raw WHERE {_sql_integer('order_id')} IS NOT NULL"
+
+DERIVE_FREE_PRODUCTS_SQL = f"""
+SELECT order_id, item_id, quantity, line_value, unit_price,
+       CASE WHEN unit_price <> 0 THEN quantity - line_value / unit_price END AS free_products
+FROM (SELECT order_id, item_id, {_sql_number('qty_ordered')} AS quantity, {_sql_number('value')} AS line_value,
+             {_sql_number('price')} AS unit_price FROM order_lines_raw)
+"""
+
+RECONCILE_TOTALS_SQL = f"""
+SELECT {_RAW_LIST} FROM order_lines_raw
+WHERE abs({_sql_number('total')} - ({_sql_number('value')} - {_sql_number('discount_amount')})) < 1e-6
+"""
+
+NORMALIZE_STRINGS_SQL = "SELECT " + ", ".join(
+    [f"trim(coalesce({c}, '')) AS {c}" for c in EXPORT_COLUMNS + ["source_file"]] + ["landed_at"]
+) + " FROM order_lines_raw"
+
+UPPERCASE_CODES_SQL = "SELECT * REPLACE (upper(state) AS state) FROM order_lines_raw"

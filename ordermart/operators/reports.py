@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions.money import exact_sum, round_decimal, rounded_mean, rounded_sum
 from ordermart.functions.parsing import month_start
+from ordermart.operators.cleaning import cleaned_cte
 
 DEFAULT_TREND_CATEGORIES = ("Books", "Toys", "Audio")
 DEFAULT_TREND_PAYMENT_METHODS = ("cod", "card")
@@ -354,3 +355,198 @@ def market_basket_pairs(
     pairs = left.join(right, ["order_id", "_ba", "_bb"]).filter(F.col("item_a") < F.col("item_b"))
     counts = pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("orders"))
     return counts.filter(F.col("orders") >= min_orders)
+
+
+# --- The reports stated in SQL (DuckDB dialect) over ``order_lines_raw`` --------------
+# Money sums are exact decimal sums rounded half-up; means use integer cents and
+# exact half-up integer division.  These check the Spark plans above.
+
+def _sql_sum(c: str) -> str:
+    return f"CAST(round(sum(TRY_CAST({c} AS DECIMAL(38,10))), 2) AS DOUBLE)"
+
+
+def _sql_mean(c: str) -> str:
+    cents = f"TRY_CAST(round({c} * 100) AS BIGINT)"
+    s, k = f"sum({cents})", f"count({cents})"
+    return f"(CASE WHEN {k} > 0 THEN sign({s}) * CAST((2 * abs({s}) + {k}) // (2 * {k}) AS DOUBLE) / 100 END)"
+
+
+_MONTH = "CAST(date_trunc('month', order_date) AS DATE)"
+
+
+def _cleaned_sql(query: str) -> str:
+    return cleaned_cte(query)
+
+
+MONTHLY_SUMMARY_SQL = _cleaned_sql(f"""
+SELECT category, payment_method, {_MONTH} AS month,
+       count(DISTINCT order_id) AS orders_count,
+       {_sql_sum('total_amount')} AS total_revenue,
+       {_sql_mean('quantity')} AS avg_quantity,
+       {_sql_mean('unit_price')} AS avg_unit_price
+FROM cleaned GROUP BY 1, 2, 3
+""")
+
+DISTINCT_ORDER_COUNT_SQL = _cleaned_sql(f"""
+SELECT {_MONTH} AS month, count(DISTINCT order_id) AS orders_count FROM cleaned GROUP BY 1
+""")
+
+REVENUE_SUM_SQL = _cleaned_sql(f"""
+SELECT category, {_sql_sum('total_amount')} AS total_revenue FROM cleaned GROUP BY 1
+""")
+
+ROUNDED_AVERAGES_SQL = _cleaned_sql(f"""
+SELECT payment_method, {_sql_mean('quantity')} AS avg_quantity, {_sql_mean('unit_price')} AS avg_unit_price
+FROM cleaned GROUP BY 1
+""")
+
+MONTHLY_TREND_SQL = _cleaned_sql(f"""
+SELECT {_MONTH} AS month, count(DISTINCT order_id) AS orders, count(*) AS lines,
+       {_sql_sum('total_amount')} AS revenue
+FROM cleaned WHERE order_date IS NOT NULL GROUP BY 1
+""")
+
+FILTERED_TREND_SQL = _cleaned_sql(f"""
+SELECT {_MONTH} AS month, count(DISTINCT order_id) AS orders, count(*) AS lines,
+       {_sql_sum('total_amount')} AS revenue
+FROM cleaned
+WHERE order_date IS NOT NULL AND category IN ('Books', 'Toys', 'Audio') AND payment_method IN ('cod', 'card')
+GROUP BY 1
+""")
+
+CUSTOMER_DEMOGRAPHICS_SQL = _cleaned_sql(f"""
+SELECT gender, CAST(floor(age / 10) * 10 AS INTEGER) AS age_band,
+       count(DISTINCT customer_id) AS customers, count(DISTINCT order_id) AS orders,
+       {_sql_sum('total_amount')} AS revenue
+FROM cleaned WHERE customer_id IS NOT NULL GROUP BY 1, 2
+""")
+
+REVENUE_BY_GEOGRAPHY_SQL = _cleaned_sql(f"""
+SELECT region, state, count(DISTINCT order_id) AS orders, count(*) AS lines,
+       {_sql_sum('total_amount')} AS revenue
+FROM cleaned GROUP BY 1, 2
+""")
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = _cleaned_sql(f"""
+, per_customer AS (
+  SELECT customer_id, sum(TRY_CAST(total_amount AS DECIMAL(38,10))) AS exact,
+         count(DISTINCT order_id) AS orders
+  FROM cleaned WHERE customer_id IS NOT NULL GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY exact DESC NULLS LAST, customer_id) AS INTEGER) AS rank,
+       customer_id, orders, CAST(round(exact, 2) AS DOUBLE) AS revenue
+FROM per_customer ORDER BY rank LIMIT 10
+""")
+
+CATEGORY_MONTH_OVER_MONTH_SQL = _cleaned_sql(f"""
+, monthly AS (
+  SELECT category, {_MONTH} AS month, {_sql_sum('total_amount')} AS revenue
+  FROM cleaned WHERE order_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT m.category, m.month, m.revenue, p.revenue AS prev_revenue,
+       CASE WHEN p.revenue <> 0 THEN (m.revenue - p.revenue) / p.revenue END AS growth
+FROM monthly m LEFT JOIN monthly p
+  ON p.category = m.category AND CAST(p.month + INTERVAL 1 MONTH AS DATE) = m.month
+""")
+
+PRODUCT_RANK_IN_CATEGORY_SQL = _cleaned_sql(f"""
+, per_item AS (
+  SELECT category, item_id, CAST(sum(TRY_CAST(quantity AS DECIMAL(38,10))) AS DOUBLE) AS units,
+         {_sql_sum('total_amount')} AS revenue
+  FROM cleaned WHERE item_id IS NOT NULL GROUP BY 1, 2
+), ranked AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST) AS INTEGER) AS rank
+  FROM per_item
+)
+SELECT category, item_id, rank, units, revenue FROM ranked WHERE rank <= 5
+""")
+
+CUSTOMER_LIFETIME_SUMMARY_SQL = _cleaned_sql(f"""
+SELECT customer_id, min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       count(DISTINCT order_id) AS orders, count(*) AS lines, {_sql_sum('total_amount')} AS revenue,
+       CAST(date_diff('day', max(order_date), (SELECT max(order_date) FROM cleaned)) AS INTEGER) AS recency_days
+FROM cleaned WHERE customer_id IS NOT NULL GROUP BY 1
+""")
+
+PAYMENT_METHOD_SHARE_SQL = _cleaned_sql(f"""
+, per_method AS (
+  SELECT {_MONTH} AS month, payment_method, sum(TRY_CAST(total_amount AS DECIMAL(38,10))) AS exact
+  FROM cleaned WHERE order_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT month, payment_method, CAST(round(exact, 2) AS DOUBLE) AS revenue,
+       CASE WHEN sum(exact) OVER (PARTITION BY month) <> 0
+            THEN CAST(exact AS DOUBLE) / CAST(sum(exact) OVER (PARTITION BY month) AS DOUBLE) END AS share
+FROM per_method
+""")
+
+WEEKEND_WEEKDAY_REVENUE_SQL = _cleaned_sql(f"""
+SELECT dayofweek(order_date) IN (0, 6) AS is_weekend, count(DISTINCT order_id) AS orders,
+       count(*) AS lines, {_sql_sum('total_amount')} AS revenue
+FROM cleaned WHERE order_date IS NOT NULL GROUP BY 1
+""")
+
+COHORT_RETENTION_SQL = _cleaned_sql(f"""
+, active AS (
+  SELECT DISTINCT customer_id, {_MONTH} AS month FROM cleaned
+  WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+), cohorts AS (
+  SELECT customer_id, min(month) AS cohort_month FROM active GROUP BY 1
+), sizes AS (
+  SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1
+)
+SELECT c.cohort_month, a.month, count(*) AS active_customers, any_value(s.cohort_size) AS cohort_size
+FROM active a JOIN cohorts c USING (customer_id) JOIN sizes s USING (cohort_month)
+GROUP BY 1, 2
+""")
+
+ORDER_SIZE_DISTRIBUTION_SQL = _cleaned_sql("""
+SELECT lines, count(*) AS orders FROM (SELECT order_id, count(*) AS lines FROM cleaned GROUP BY 1) GROUP BY 1
+""")
+
+DISCOUNT_DEPTH_BY_CATEGORY_SQL = _cleaned_sql(f"""
+SELECT category, count(*) AS lines, count(*) FILTER (WHERE discount_amount > 0) AS discounted_lines,
+       {_sql_mean('discount_percent')} AS avg_discount_percent, {_sql_sum('discount_amount')} AS discount_total
+FROM cleaned GROUP BY 1
+""")
+
+FREE_UNITS_BY_CATEGORY_SQL = _cleaned_sql(f"""
+SELECT category, count(*) AS lines, count(*) FILTER (WHERE free_products >= 0.5) AS lines_with_free,
+       {_sql_sum('free_products')} AS free_units
+FROM cleaned GROUP BY 1
+""")
+
+STATUS_MIX_BY_MONTH_SQL = _cleaned_sql(f"""
+SELECT {_MONTH} AS month, status, count(*) AS lines, {_sql_sum('total_amount')} AS revenue
+FROM cleaned WHERE order_date IS NOT NULL GROUP BY 1, 2
+""")
+
+ROLLING_7DAY_REVENUE_SQL = _cleaned_sql("""
+, daily AS (
+  SELECT order_date, sum(TRY_CAST(total_amount AS DECIMAL(38,10))) AS exact
+  FROM cleaned WHERE order_date IS NOT NULL GROUP BY 1
+)
+SELECT d.order_date, CAST(round(d.exact, 2) AS DOUBLE) AS revenue,
+       CAST(round((SELECT sum(e.exact) FROM daily e
+                   WHERE e.order_date BETWEEN d.order_date - INTERVAL 6 DAY AND d.order_date), 2) AS DOUBLE)
+         AS revenue_7d
+FROM daily d
+""")
+
+REPEAT_PURCHASE_RATE_SQL = _cleaned_sql(f"""
+, active AS (
+  SELECT DISTINCT customer_id, {_MONTH} AS month FROM cleaned
+  WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+), flagged AS (
+  SELECT month, min(month) OVER (PARTITION BY customer_id) < month AS is_repeat FROM active
+)
+SELECT month, count(*) AS customers, count(*) FILTER (WHERE is_repeat) AS repeat_customers,
+       count(*) FILTER (WHERE is_repeat) / count(*) AS repeat_rate
+FROM flagged GROUP BY 1
+""")
+
+MARKET_BASKET_PAIRS_SQL = _cleaned_sql("""
+, baskets AS (SELECT DISTINCT order_id, item_id FROM cleaned WHERE item_id IS NOT NULL)
+SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS orders
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.item_id < b.item_id
+GROUP BY 1, 2 HAVING count(*) >= 20
+""")
