@@ -333,8 +333,10 @@ _FINAL_SQL = ",\n    ".join(_sql_final_column(c, _STRING_CLEANED) for c in CLEAN
 # The cleaned table from ``order_lines_raw`` in DuckDB SQL: key dedup with the default
 # survivor order, required fields, lenient typing, valid order ids, free products,
 # total reconciliation and text normalisation.
-CLEANED_ORDERS_SQL = f"""
-WITH export AS (
+# The cleaning stages as DuckDB common table expressions, ending in ``derived``
+# (after step 6) and ``reconciled`` (after step 7).
+CLEANING_STAGES_SQL = f"""
+export AS (
   SELECT {_EXPORT_LIST} FROM order_lines_raw
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY order_id, item_id ORDER BY {_SURVIVOR_ORDER_SQL}) AS survivor_rank
@@ -351,7 +353,13 @@ WITH export AS (
   WHERE order_id IS NOT NULL
 ), reconciled AS (
   SELECT * FROM derived WHERE abs(total_amount - (line_value - discount_amount)) < 1e-6
-)
+)"""
+
+# The cleaned table from ``order_lines_raw`` in DuckDB SQL: key dedup with the default
+# survivor order, required fields, lenient typing, valid order ids, free products,
+# total reconciliation and text normalisation.
+CLEANED_ORDERS_SQL = f"""
+WITH {CLEANING_STAGES_SQL}
 SELECT
     {_FINAL_SQL}
 FROM reconciled

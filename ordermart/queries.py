@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.columns import EXPORT_COLUMNS
-from ordermart.functions.parsing import parse_integer, parse_mdy_date, parse_number
-from ordermart.operators import cleaning, model, reports, sketches
-from ordermart.sources.tables import read_order_lines
+from ordermart.columns import CUSTOMER_ATTRIBUTES, EXPORT_COLUMNS, LOCATION_ATTRIBUTES, PRODUCT_ATTRIBUTES
+from ordermart.functions.parsing import parse_number
+from ordermart.operators import audits, cleaning, history, model, reports, sketches
+from ordermart.sources.tables import read_order_lines, read_table
 
 
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,3 +232,94 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
         model.dim_date(cleaned),
         model.dim_location(cleaned),
     )
+
+
+# --- audits of the cleaning job ------------------------------------------------------
+
+def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.quarantine_rejected_lines(read_order_lines(spark, tables_dir))
+
+
+def cleaning_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.cleaning_audit_counts(read_order_lines(spark, tables_dir))
+
+
+def duplicate_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.duplicate_line_report(read_order_lines(spark, tables_dir))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.late_arrival_report(read_order_lines(spark, tables_dir))
+
+
+def reconciliation_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audits.reconciliation_failures(read_order_lines(spark, tables_dir))
+
+
+# --- history: merges and checks of the versioned dimensions ---------------------------
+
+def scd2_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer history merged with the current batch (pure; see the load jobs)."""
+    batch = model.customer_batch(_cleaned(spark, tables_dir))
+    target = read_table(spark, tables_dir, "customer_history")
+    return history.scd2_merge(target, batch, "customer_id", CUSTOMER_ATTRIBUTES, merge_scope="customer_since")
+
+
+def scd2_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    batch = model.dim_products(_cleaned(spark, tables_dir))
+    target = read_table(spark, tables_dir, "product_history")
+    return history.scd2_merge(target, batch, "item_id", PRODUCT_ATTRIBUTES, merge_scope="category")
+
+
+def upsert_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    batch = model.location_batch(_cleaned(spark, tables_dir))
+    return history.upsert_by_key(read_table(spark, tables_dir, "location_current"), batch, "zip")
+
+
+def merge_dates_by_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    batch = model.dim_date(_cleaned(spark, tables_dir))
+    return history.merge_by_scope(read_table(spark, tables_dir, "date_current"), batch, "date", "month")
+
+
+def customer_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    batch = model.customer_batch(_cleaned(spark, tables_dir))
+    target = read_table(spark, tables_dir, "customer_history")
+    return history.changed_attributes(target, batch, "customer_id", CUSTOMER_ATTRIBUTES)
+
+
+def customer_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.as_of(read_table(spark, tables_dir, "customer_history"))
+
+
+def fact_with_customer_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    facts = model.fact_orders(_cleaned(spark, tables_dir)).select(
+        "order_id", "item_id", "order_date", "customer_id", "total_amount"
+    )
+    versions = read_table(spark, tables_dir, "customer_history")
+    return history.attach_version(
+        facts, versions, "customer_id", F.col("order_date").cast("timestamp_ntz"), ["zip"]
+    )
+
+
+def history_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    customers = history.integrity_problems(read_table(spark, tables_dir, "customer_history"), "customer_id", "customer_history")
+    products = history.integrity_problems(read_table(spark, tables_dir, "product_history"), "item_id", "product_history")
+    return customers.unionByName(products)
+
+
+def location_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    batch = model.location_batch(_cleaned(spark, tables_dir))
+    current = read_table(spark, tables_dir, "location_current")
+    return history.changed_attributes(current, batch, "zip", LOCATION_ATTRIBUTES, open_only=False)
+
+
+def fact_dimension_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    facts = model.fact_orders(_cleaned(spark, tables_dir))
+    open_customers = read_table(spark, tables_dir, "customer_history").filter(F.col("valid_to").isNull())
+    open_products = read_table(spark, tables_dir, "product_history").filter(F.col("valid_to").isNull())
+    dates = read_table(spark, tables_dir, "date_current")
+    return (
+        history.dimension_orphans(facts, "customer_id", open_customers.select("customer_id"), "customer")
+        .unionByName(history.dimension_orphans(facts, "item_id", open_products.select("item_id"), "product"))
+        .unionByName(history.dimension_orphans(facts, "order_date", dates.select("date"), "date"))
+    )
