@@ -330,14 +330,13 @@ _STRING_CLEANED = {
 }
 _FINAL_SQL = ",\n    ".join(_sql_final_column(c, _STRING_CLEANED) for c in CLEANED_COLUMNS)
 
-# The cleaned table from ``order_lines_raw`` in DuckDB SQL: key dedup with the default
-# survivor order, required fields, lenient typing, valid order ids, free products,
-# total reconciliation and text normalisation.
-# The cleaning stages as DuckDB common table expressions, ending in ``derived``
-# (after step 6) and ``reconciled`` (after step 7).
-CLEANING_STAGES_SQL = f"""
+
+def cleaning_stages_sql(source: str = "order_lines_raw") -> str:
+    """The cleaning stages over ``source`` as DuckDB common table expressions, ending in
+    ``derived`` (after step 6) and ``reconciled`` (after step 7)."""
+    return f"""
 export AS (
-  SELECT {_EXPORT_LIST} FROM order_lines_raw
+  SELECT {_EXPORT_LIST} FROM {source}
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY order_id, item_id ORDER BY {_SURVIVOR_ORDER_SQL}) AS survivor_rank
   FROM export
@@ -355,17 +354,26 @@ export AS (
   SELECT * FROM derived WHERE abs(total_amount - (line_value - discount_amount)) < 1e-6
 )"""
 
-# The cleaned table from ``order_lines_raw`` in DuckDB SQL: key dedup with the default
-# survivor order, required fields, lenient typing, valid order ids, free products,
-# total reconciliation and text normalisation.
-CLEANED_ORDERS_SQL = f"""
-WITH {CLEANING_STAGES_SQL}
+
+CLEANING_STAGES_SQL = cleaning_stages_sql()
+
+
+def cleaned_orders_sql(source: str = "order_lines_raw") -> str:
+    """The cleaned rows of ``source`` as one DuckDB statement."""
+    return f"""
+WITH {cleaning_stages_sql(source)}
 SELECT
     {_FINAL_SQL}
 FROM reconciled
 """
 
 
+# The cleaned table from ``order_lines_raw`` in DuckDB SQL: key dedup with the default
+# survivor order, required fields, lenient typing, valid order ids, free products,
+# total reconciliation and text normalisation.
+CLEANED_ORDERS_SQL = cleaned_orders_sql()
+
+
 def cleaned_cte(query: str) -> str:
     """Prefix a DuckDB query with the cleaned rows as the relation ``cleaned``."""
     return f"WITH cleaned AS ({CLEANED_ORDERS_SQL})\n{query}"

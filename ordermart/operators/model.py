@@ -184,3 +184,6 @@ LEFT JOIN locations l ON l.zip = c.zip
 LEFT JOIN products p ON p.item_id = f.item_id
 LEFT JOIN dates d ON d.date = f.order_date
 """)
+
+# The fact appended twice to an empty table: every fact row exactly twice.
+FACT_TWICE_SQL = f"SELECT * FROM ({FACT_ORDERS_SQL}) UNION ALL SELECT * FROM ({FACT_ORDERS_SQL})"

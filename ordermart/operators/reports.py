@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ordermart.functions.money import exact_sum, round_decimal, rounded_mean, rounded_sum
 from ordermart.functions.parsing import month_start
 from ordermart.operators.cleaning import cleaned_cte
+from ordermart.operators.common import with_global_value
 
 DEFAULT_TREND_CATEGORIES = ("Books", "Toys", "Audio")
 DEFAULT_TREND_PAYMENT_METHODS = ("cod", "card")
@@ -163,16 +164,6 @@ def product_rank_in_category(cleaned: DataFrame, top: int = 5) -> DataFrame:
     return ranked.filter(F.col("rank") <= top).select("category", "item_id", "rank", "units", "revenue")
 
 
-def _with_global_value(df: DataFrame, value: DataFrame, name: str) -> DataFrame:
-    """Attach a global aggregate (one row, one column) to every row.
-
-    The one-row side is broadcast and matched on a constant key, so this is a
-    broadcast hash join of a single build row: no shuffle of ``df``.
-    """
-    one = value.select(F.lit(1).alias("_one"), F.col(value.columns[0]).alias(name))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one), "_one", "left").drop("_one")
-
-
 def customer_lifetime_summary(cleaned: DataFrame) -> DataFrame:
     """Per customer: first and last order date, orders, lines, revenue and recency.
 
@@ -191,7 +182,7 @@ def customer_lifetime_summary(cleaned: DataFrame) -> DataFrame:
         )
     )
     latest = cleaned.agg(F.max("order_date").alias("latest"))
-    out = _with_global_value(per_customer, latest, "_latest")
+    out = with_global_value(per_customer, latest, "_latest")
     return out.select(
         "customer_id", "first_order_date", "last_order_date", "orders", "lines", "revenue",
         F.datediff("_latest", "last_order_date").cast("int").alias("recency_days"),
@@ -550,3 +541,29 @@ SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS orders
 FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.item_id < b.item_id
 GROUP BY 1, 2 HAVING count(*) >= 20
 """)
+
+
+def _spark_sql_mean(c: str) -> str:
+    exact = f"try_cast({c} AS decimal(38,10))"
+    s, k = f"sum({exact})", f"count({exact})"
+    return f"CASE WHEN {k} > 0 THEN signum({s}) * CAST((abs({s}) * 200 + {k}) div ({k} * 2) AS double) / 100 END"
+
+
+def monthly_summary_statement(view: str) -> str:
+    """The monthly summary as one Spark SQL statement over a view of cleaned rows."""
+    return f"""
+SELECT category, payment_method, trunc(order_date, 'MM') AS month,
+       count(DISTINCT order_id) AS orders_count,
+       CAST(round(sum(try_cast(total_amount AS decimal(38,10))), 2) AS double) AS total_revenue,
+       {_spark_sql_mean('quantity')} AS avg_quantity,
+       {_spark_sql_mean('unit_price')} AS avg_unit_price
+FROM {view}
+GROUP BY category, payment_method, trunc(order_date, 'MM')
+"""
+
+
+def summary_over_sql_view(cleaned: DataFrame, view: str = "cleaned_orders") -> DataFrame:
+    """Register the cleaned rows under ``view`` (session-scoped) and answer the monthly
+    summary as a SQL statement over that name; the view stays for later queries."""
+    cleaned.createOrReplaceTempView(view)
+    return cleaned.sparkSession.sql(monthly_summary_statement(view))

@@ -13,10 +13,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.columns import CUSTOMER_ATTRIBUTES, EXPORT_COLUMNS, LOCATION_ATTRIBUTES, PRODUCT_ATTRIBUTES
+from ordermart.columns import (
+    CLEANED_SCHEMA,
+    CUSTOMER_ATTRIBUTES,
+    EXPORT_COLUMNS,
+    LOCATION_ATTRIBUTES,
+    PARTITION_COLUMNS,
+    PRODUCT_ATTRIBUTES,
+)
 from ordermart.functions.parsing import parse_number
 from ordermart.operators import audits, cleaning, history, model, reports, sketches
-from ordermart.sources.tables import read_order_lines, read_table
+from ordermart.operators.history import DEFAULT_LOAD_TS
+from ordermart.plans import cleaning_job, mart_load, resume_load
+from ordermart.session import run_folder, run_tag
+from ordermart.sinks import tables
+from ordermart.sources import incremental
+from ordermart.sources.tables import read_order_lines, read_table, table_path
 
 
 def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,3 +335,115 @@ def fact_dimension_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
         .unionByName(history.dimension_orphans(facts, "item_id", open_products.select("item_id"), "product"))
         .unionByName(history.dimension_orphans(facts, "order_date", dates.select("date"), "date"))
     )
+
+
+# --- jobs that write: each run writes under a fresh folder of the shared work folder ---
+
+def clean_order_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the cleaning job on ``order_lines_raw``; returns the cleaned table as written."""
+    root, tag = run_folder(spark, "clean_order_exports"), run_tag()
+    result = cleaning_job.run_cleaning_job(
+        spark, table_path(tables_dir, "order_lines_raw"),
+        raw_table=f"raw_orders_{tag}", cleaned_path=f"{root}/cleaned",
+        cleaned_table=f"cleaned_orders_{tag}", summary_path=f"{root}/summary",
+        summary_table=f"monthly_summary_{tag}", quarantine_table=f"quarantined_orders_{tag}",
+        table_root=f"{root}/tables",
+    )
+    return result.cleaned
+
+
+def summary_over_sql_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.summary_over_sql_view(_cleaned(spark, tables_dir), f"cleaned_orders_{run_tag()}")
+
+
+def raw_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root, name = run_folder(spark, "raw_table_sink"), f"raw_orders_{run_tag()}"
+    tables.overwrite_table(cleaning.repair_header(read_order_lines(spark, tables_dir)), name, f"{root}/{name}")
+    return spark.table(name)
+
+
+def cleaned_parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = f"{run_folder(spark, 'cleaned_parquet_sink')}/cleaned"
+    tables.write_parquet(_cleaned(spark, tables_dir), path)
+    return spark.read.parquet(path)
+
+
+def cleaned_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned rows and the monthly summary published as tables from one materialisation."""
+    root, tag = run_folder(spark, "cleaned_table_sink"), run_tag()
+    staged = f"{root}/cleaned_staged"
+    tables.write_parquet(_cleaned(spark, tables_dir), staged)
+    cleaned = spark.read.schema(CLEANED_SCHEMA).parquet(staged)
+    cleaned_name, summary_name = f"cleaned_orders_{tag}", f"monthly_summary_{tag}"
+    tables.overwrite_table(cleaned, cleaned_name, f"{root}/{cleaned_name}")
+    tables.overwrite_table(reports.monthly_summary(cleaned), summary_name, f"{root}/{summary_name}")
+    return spark.table(cleaned_name)
+
+
+def _stored_mart(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, dict[str, DataFrame]]:
+    cleaned = _cleaned(spark, tables_dir)
+    return run_folder(spark, job), {
+        "fact_orders": model.fact_orders(cleaned),
+        "dim_customers": model.dim_customers(cleaned),
+        "dim_products": model.dim_products(cleaned),
+        "dim_location": model.dim_location(cleaned),
+        "dim_date": model.dim_date(cleaned),
+    }
+
+
+def partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store fact and dimensions partitioned by their declared columns; the fact read back."""
+    root, frames = _stored_mart(spark, tables_dir, "partitioned_write")
+    for name, df in frames.items():
+        tables.write_partitioned(df, f"{root}/{name}", PARTITION_COLUMNS[name], mart_load.CLUSTER_KEYS[name])
+    schema = mart_load.MART_SCHEMAS["fact_orders"]
+    return tables.read_partitioned(spark, f"{root}/fact_orders", schema, "month")
+
+
+def clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers partitioned by joining month and ordered by customer id; read back."""
+    path = f"{run_folder(spark, 'clustered_write')}/dim_customers"
+    customers = model.dim_customers(_cleaned(spark, tables_dir))
+    tables.write_partitioned(customers, path, "customer_since_month", ["customer_id"])
+    return tables.read_partitioned(spark, path, customers.schema, "customer_since_month")
+
+
+def append_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An empty fact table, the fact appended twice, read back (every row twice)."""
+    root, prefix = run_folder(spark, "append_fact"), f"mart_{run_tag()}_"
+    fact = model.fact_orders(_cleaned(spark, tables_dir))
+    staged = f"{root}/_batch"
+    tables.write_parquet(fact, staged)
+    batch = spark.read.schema(mart_load.MART_SCHEMAS["fact_orders"]).parquet(staged)
+    mart_load.empty_mart(spark, root, prefix)
+    mart_load.append_fact(spark, batch, root, prefix)
+    mart_load.append_fact(spark, batch, root, prefix)
+    return mart_load.read_mart_table(spark, "fact_orders", prefix)
+
+
+def full_refresh_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the five mart tables from empty; returns the fact read back."""
+    root, prefix = run_folder(spark, "full_refresh_load"), f"mart_{run_tag()}_"
+    staged = f"{root}/_cleaned"
+    tables.write_parquet(_cleaned(spark, tables_dir), staged)
+    cleaned = spark.read.schema(CLEANED_SCHEMA).parquet(staged)
+    return mart_load.full_refresh_load(spark, cleaned, root, DEFAULT_LOAD_TS, prefix)
+
+
+# --- incremental loading from the load log ---------------------------------------------
+
+def incremental_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.rows_after_mark(read_order_lines(spark, tables_dir), read_table(spark, tables_dir, "load_runs"))
+
+
+def pending_file_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.pending_files(read_order_lines(spark, tables_dir), read_table(spark, tables_dir, "load_runs"))
+
+
+def resume_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resume the fact load into a fresh mart whose load log starts as ``load_runs``."""
+    root, prefix = run_folder(spark, "resume_fact_load"), f"mart_{run_tag()}_"
+    runs_path = f"{root}/load_runs"
+    read_table(spark, tables_dir, "load_runs").write.parquet(runs_path)
+    mart_load.empty_mart(spark, root, prefix)
+    return resume_load.resume_fact_load(spark, read_order_lines(spark, tables_dir), runs_path, root, prefix)
