@@ -251,7 +251,12 @@ def required_present(columns: Sequence[str] = REQUIRED_COLUMNS) -> Column:
 
 def clean_orders(raw: DataFrame) -> DataFrame:
     """The whole cleaning chain: raw export lines to the 37-column cleaned table."""
-    lines = dedup_by_key(export_rows(raw))
+    return clean_deduplicated(dedup_by_key(export_rows(raw)))
+
+
+def clean_deduplicated(lines: DataFrame) -> DataFrame:
+    """Steps 3 to 8 on lines already unique per key: validate, type, derive, reconcile
+    and normalise.  Streaming jobs deduplicate by arrival and then call this."""
     lines = lines.filter(required_present())
     typed = typed_export(lines).filter(F.col("order_id").isNotNull())
     typed = derive_free_products(typed)
@@ -331,14 +336,15 @@ _STRING_CLEANED = {
 _FINAL_SQL = ",\n    ".join(_sql_final_column(c, _STRING_CLEANED) for c in CLEANED_COLUMNS)
 
 
-def cleaning_stages_sql(source: str = "order_lines_raw") -> str:
+def cleaning_stages_sql(source: str = "order_lines_raw", survivor_order: str = _SURVIVOR_ORDER_SQL) -> str:
     """The cleaning stages over ``source`` as DuckDB common table expressions, ending in
-    ``derived`` (after step 6) and ``reconciled`` (after step 7)."""
+    ``derived`` (after step 6) and ``reconciled`` (after step 7).  ``survivor_order``
+    picks the row kept per key (it may use ``landed_at``)."""
     return f"""
 export AS (
-  SELECT {_EXPORT_LIST} FROM {source}
+  SELECT {_EXPORT_LIST}, landed_at FROM {source}
 ), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY order_id, item_id ORDER BY {_SURVIVOR_ORDER_SQL}) AS survivor_rank
+  SELECT *, row_number() OVER (PARTITION BY order_id, item_id ORDER BY {survivor_order}) AS survivor_rank
   FROM export
 ), required AS (
   SELECT * EXCLUDE (survivor_rank) FROM ranked WHERE survivor_rank = 1 AND {_REQUIRED_SQL}
@@ -358,10 +364,10 @@ export AS (
 CLEANING_STAGES_SQL = cleaning_stages_sql()
 
 
-def cleaned_orders_sql(source: str = "order_lines_raw") -> str:
+def cleaned_orders_sql(source: str = "order_lines_raw", survivor_order: str = _SURVIVOR_ORDER_SQL) -> str:
     """The cleaned rows of ``source`` as one DuckDB statement."""
     return f"""
-WITH {cleaning_stages_sql(source)}
+WITH {cleaning_stages_sql(source, survivor_order)}
 SELECT
     {_FINAL_SQL}
 FROM reconciled

@@ -27,7 +27,7 @@ from ordermart.operators.history import DEFAULT_LOAD_TS
 from ordermart.plans import cleaning_job, mart_load, resume_load
 from ordermart.session import run_folder, run_tag
 from ordermart.sinks import tables
-from ordermart.sources import incremental
+from ordermart.sources import archives, incremental
 from ordermart.sources.tables import read_order_lines, read_table, table_path
 
 
@@ -447,3 +447,15 @@ def resume_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     read_table(spark, tables_dir, "load_runs").write.parquet(runs_path)
     mart_load.empty_mart(spark, root, prefix)
     return resume_load.resume_fact_load(spark, read_order_lines(spark, tables_dir), runs_path, root, prefix)
+
+
+# --- sources ---------------------------------------------------------------------------
+
+def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every CSV row of every readable archive in ``export_archives``."""
+    return archives.archive_rows(archives.unpack_archives(read_table(spark, tables_dir, "export_archives")))
+
+
+def zip_archive_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archives of ``export_archives`` that cannot be opened or hold no CSV member."""
+    return archives.archive_problems(archives.unpack_archives(read_table(spark, tables_dir, "export_archives")))
