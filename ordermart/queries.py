@@ -22,7 +22,7 @@ from ordermart.columns import (
     PRODUCT_ATTRIBUTES,
 )
 from ordermart.functions.parsing import parse_number
-from ordermart.operators import audits, cleaning, history, model, reports, sketches
+from ordermart.operators import audits, cleaning, history, learning, model, reports, sketches
 from ordermart.operators.history import DEFAULT_LOAD_TS
 from ordermart.plans import cleaning_job, mart_load, resume_load
 from ordermart.session import run_folder, run_tag
@@ -459,3 +459,18 @@ def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zip_archive_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives of ``export_archives`` that cannot be opened or hold no CSV member."""
     return archives.archive_problems(archives.unpack_archives(read_table(spark, tables_dir, "export_archives")))
+
+
+# --- models -----------------------------------------------------------------------------
+
+def customer_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.customer_kmeans_segments(_cleaned(spark, tables_dir))
+
+
+def category_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.category_revenue_forecast(_cleaned(spark, tables_dir))
+
+
+def refund_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = read_order_lines(spark, tables_dir)
+    return learning.refund_propensity_model(cleaning.clean_orders(raw), raw)
