@@ -174,6 +174,15 @@ def refund_training_rows(cleaned: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def logistic_score(coefficients, intercept: float, features: str = "_features"):
+    """Probability of the positive class from fitted coefficients, as built-in
+    expressions (scoring never ships the fitted model object to executors)."""
+    weights = F.array(*[F.lit(float(w)) for w in coefficients])
+    products = F.zip_with(vector_to_array(features), weights, lambda x, w: x * w)
+    margin = F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x) + F.lit(float(intercept))
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
 def refund_propensity_model(cleaned: DataFrame, raw: DataFrame) -> DataFrame:
     """Train on 80% of orders and score every line; returns order_id, item_id, the
     label, the refund score, the split and the held-out area under the ROC curve."""
@@ -191,9 +200,11 @@ def refund_propensity_model(cleaned: DataFrame, raw: DataFrame) -> DataFrame:
         .otherwise(0.5 / F.greatest(1 - F.col("_rate"), F.lit(1e-9))),
     )
     lr = LogisticRegression(featuresCol="_features", labelCol="label", weightCol="_weight", maxIter=50, regParam=0.01)
-    model = Pipeline(stages=[*indexers, encoder, assembler, scaler, lr]).fit(weighted.filter("_train"))
-    scored = model.transform(weighted).withColumn("refund_score", vector_to_array("probability")[1])
-    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction")
+    features = Pipeline(stages=[*indexers, encoder, assembler, scaler]).fit(weighted.filter("_train"))
+    prepared = features.transform(weighted)
+    fitted = lr.fit(prepared.filter("_train"))
+    scored = prepared.withColumn("refund_score", logistic_score(fitted.coefficients.toArray(), fitted.intercept))
+    evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="refund_score")
     held_out = scored.filter(~F.col("_train"))
     auc = evaluator.evaluate(held_out) if held_out.limit(1).count() else None
     return scored.select(

@@ -17,11 +17,16 @@ from pyspark.sql import types as T
 
 
 def overwrite_table(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> None:
-    """Replace the named table's content (created when missing; ``path`` makes it external)."""
+    """Replace the named table's content (created when missing; ``path`` makes it external).
+
+    The session's cached file listing of the table is refreshed afterwards, so later
+    reads in the session see the new files.
+    """
     writer = df.write.mode("overwrite").format(fmt)
     if path is not None:
         writer = writer.option("path", path)
     writer.saveAsTable(name)
+    df.sparkSession.catalog.refreshTable(name)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
