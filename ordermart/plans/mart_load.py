@@ -126,7 +126,10 @@ def append_fact(spark: SparkSession, fact: DataFrame, root: str, prefix: str = "
 def empty_mart(spark: SparkSession, root: str, prefix: str = "mart_") -> None:
     """Empty all five tables: new empty dimension versions and an emptied fact folder."""
     for table in DIMENSIONS:
-        publish_table(spark, spark.createDataFrame([], MART_SCHEMAS[table]), table, root, prefix)
+        location = f"{root.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
+        empty = spark.createDataFrame([], MART_SCHEMAS[table])
+        empty.write.partitionBy(PARTITION_COLUMNS[table]).parquet(location)
+        _register(spark, prefix + table, location, MART_SCHEMAS[table])
     schema = MART_SCHEMAS["fact_orders"]
     spark.createDataFrame([], schema).write.mode("overwrite").partitionBy("month").parquet(fact_location(root))
     _register(spark, prefix + "fact_orders", fact_location(root), schema)

@@ -249,7 +249,11 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- audits of the cleaning job ------------------------------------------------------
 
 def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audits.quarantine_rejected_lines(read_order_lines(spark, tables_dir))
+    """Rejected lines with their reason, written to their own table and read back."""
+    root, name = run_folder(spark, "quarantine_rejected_lines"), f"quarantined_orders_{run_tag()}"
+    rejected = audits.quarantine_rejected_lines(read_order_lines(spark, tables_dir))
+    tables.overwrite_table(rejected, name, f"{root}/{name}")
+    return spark.table(name)
 
 
 def cleaning_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -346,8 +350,7 @@ def clean_order_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, table_path(tables_dir, "order_lines_raw"),
         raw_table=f"raw_orders_{tag}", cleaned_path=f"{root}/cleaned",
         cleaned_table=f"cleaned_orders_{tag}", summary_path=f"{root}/summary",
-        summary_table=f"monthly_summary_{tag}", quarantine_table=f"quarantined_orders_{tag}",
-        table_root=f"{root}/tables",
+        summary_table=f"monthly_summary_{tag}", table_root=f"{root}/tables",
     )
     return result.cleaned
 
