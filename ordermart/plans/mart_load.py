@@ -95,9 +95,10 @@ def read_mart_table(spark: SparkSession, table: str, prefix: str = "mart_") -> D
 
 
 def _register(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
+    """Point catalog entry ``name`` at ``location`` (mart tables are read by location
+    with their declared schema, so no partition listing is needed here)."""
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(name)
     else:
         spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
 

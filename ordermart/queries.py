@@ -374,18 +374,24 @@ def cleaned_parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaned_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows and the monthly summary published as tables from one materialisation."""
     root, tag = run_folder(spark, "cleaned_table_sink"), run_tag()
-    staged = f"{root}/cleaned_staged"
-    tables.write_parquet(_cleaned(spark, tables_dir), staged)
-    cleaned = spark.read.schema(CLEANED_SCHEMA).parquet(staged)
+    cleaned = _staged_cleaned(spark, tables_dir, root)
     cleaned_name, summary_name = f"cleaned_orders_{tag}", f"monthly_summary_{tag}"
     tables.overwrite_table(cleaned, cleaned_name, f"{root}/{cleaned_name}")
     tables.overwrite_table(reports.monthly_summary(cleaned), summary_name, f"{root}/{summary_name}")
     return spark.table(cleaned_name)
 
 
+def _staged_cleaned(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
+    """Clean once and read the written rows back, so several outputs share one cleaning."""
+    staged = f"{root}/_cleaned"
+    tables.write_parquet(_cleaned(spark, tables_dir), staged)
+    return spark.read.schema(CLEANED_SCHEMA).parquet(staged)
+
+
 def _stored_mart(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, dict[str, DataFrame]]:
-    cleaned = _cleaned(spark, tables_dir)
-    return run_folder(spark, job), {
+    root = run_folder(spark, job)
+    cleaned = _staged_cleaned(spark, tables_dir, root)
+    return root, {
         "fact_orders": model.fact_orders(cleaned),
         "dim_customers": model.dim_customers(cleaned),
         "dim_products": model.dim_products(cleaned),
@@ -427,9 +433,7 @@ def append_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def full_refresh_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the five mart tables from empty; returns the fact read back."""
     root, prefix = run_folder(spark, "full_refresh_load"), f"mart_{run_tag()}_"
-    staged = f"{root}/_cleaned"
-    tables.write_parquet(_cleaned(spark, tables_dir), staged)
-    cleaned = spark.read.schema(CLEANED_SCHEMA).parquet(staged)
+    cleaned = _staged_cleaned(spark, tables_dir, root)
     return mart_load.full_refresh_load(spark, cleaned, root, DEFAULT_LOAD_TS, prefix)
 
 

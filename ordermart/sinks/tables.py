@@ -52,10 +52,14 @@ def write_partitioned(
 
     ``repartitionByRange`` on (partition column, clustering keys) samples the data and
     splits a large partition value over several tasks, so a hot value does not become
-    one straggler task; each task then sorts its rows and writes at most a few files.
+    one straggler task; each task then sorts its rows and writes at most a few files
+    per partition value it holds.  The writer count is the session's shuffle
+    parallelism, stated explicitly so that adaptive execution does not fold a table
+    with hundreds of partition values into a single writing task.
     """
     keys = [partition_by, *cluster_by]
-    laid_out = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(*keys)
+    writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = df.repartitionByRange(writers, *[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(*keys)
     laid_out.write.mode(mode).partitionBy(partition_by).parquet(path)
 
 
