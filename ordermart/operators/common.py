@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def with_global_value(df: DataFrame, value: DataFrame, name: str) -> DataFrame:
     """Attach a global aggregate (one row, one column) to every row of ``df``.
 
-    The one-row side is broadcast and matched on a constant key: a broadcast hash
-    join with a single build row, so ``df`` is not shuffled.
+    The value is a scalar subquery: Spark computes it as its own small job (a partial
+    and a final aggregate) and uses the result as a constant, so ``df`` is neither
+    joined nor shuffled for it.
     """
-    one = value.select(F.lit(1).alias("_one"), F.col(value.columns[0]).alias(name))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one), "_one", "left").drop("_one")
+    return df.withColumn(name, value.select(F.col(value.columns[0])).scalar())

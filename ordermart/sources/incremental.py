@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.common import with_global_value
 
 FACT_TARGET = "fact_orders"
 SUCCEEDED = "succeeded"
@@ -30,14 +29,13 @@ def loaded_files(load_runs: DataFrame, target: str = FACT_TARGET) -> DataFrame:
 def rows_after_mark(raw: DataFrame, load_runs: DataFrame, target: str = FACT_TARGET) -> DataFrame:
     """Lines that landed after the last loaded file (all lines when nothing is loaded).
 
-    The mark is the latest ``landed_at`` of lines whose file is loaded; it is one value,
-    attached by a one-row broadcast, so the lines are filtered without a shuffle.
+    The mark is the latest ``landed_at`` of lines whose file is loaded; it is one value
+    (a scalar subquery), so the lines are filtered without a join or a shuffle.
     """
     mark = raw.join(loaded_files(load_runs, target), "source_file", "left_semi").agg(
         F.max("landed_at").alias("mark")
     )
-    marked = with_global_value(raw, mark, "_mark")
-    return marked.filter(F.col("_mark").isNull() | (F.col("landed_at") > F.col("_mark"))).drop("_mark")
+    return raw.filter(F.coalesce(F.col("landed_at") > mark.scalar(), F.lit(True)))
 
 
 def pending_lines(raw: DataFrame, load_runs: DataFrame, target: str = FACT_TARGET) -> DataFrame:
