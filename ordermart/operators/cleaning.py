@@ -99,9 +99,14 @@ def dedup_by_key(
     partial ``WindowGroupLimit`` before the shuffle, so each map task forwards at most
     one row per key and a hot key cannot overload a single reducer.  Ties in the
     default order mean the rows are identical, so the result is deterministic.
+
+    A 64-bit hash of the key leads the window partitioning.  It is a function of the
+    key, so the groups are the same, but it gives the sorts a selective prefix: keys
+    that share long common text prefixes (such as numeric ids) would otherwise be
+    told apart only by full row comparisons.
     """
     order = list(order_by) if order_by is not None else survivor_order(df, keys)
-    w = Window.partitionBy(*keys).orderBy(*order)
+    w = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
     return (
         df.withColumn("_survivor_rank", F.row_number().over(w))
         .filter(F.col("_survivor_rank") == 1)
