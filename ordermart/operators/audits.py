@@ -90,20 +90,35 @@ def quarantine_rejected_lines(raw: DataFrame) -> DataFrame:
 
 
 def cleaning_audit_counts(raw: DataFrame) -> DataFrame:
-    """Rows into and out of each of the eight cleaning steps, for the run log."""
-    classified = classify_lines(raw)
+    """Rows into and out of each of the eight cleaning steps, for the run log.
 
-    def lost(reason: str) -> Column:
-        return F.sum(F.when(F.col("reason") == reason, 1).otherwise(0))
-
-    totals = classified.agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("n0"),
-        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("l1"),
-        lost("duplicate_key").cast("bigint").alias("l2"),
-        (lost("missing_required") + lost("blank_required")).cast("bigint").alias("l3"),
-        lost("invalid_order_id").cast("bigint").alias("l5"),
-        lost("total_mismatch").cast("bigint").alias("l7"),
-    ).na.fill(0)
+    No join: identical lines are counted once with a hash aggregate; the input and
+    distinct line counts come from that table as scalar subqueries (its exchange is
+    reused), and one pass over the key survivors counts what steps 3, 5 and 7 remove
+    (step 2 removes the distinct lines that do not survive).
+    """
+    counted = export_rows(raw).groupBy(*EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    order = [F.col(c).asc_nulls_last() for c in EXPORT_COLUMNS if c not in DEDUP_KEY]
+    survivors = dedup_by_key(counted, DEDUP_KEY, order)
+    required_null = reduce(lambda a, b: a | b, [F.col(x).isNull() for x in REQUIRED_COLUMNS])
+    missing = required_null | ~F.coalesce(required_present(), F.lit(False))
+    invalid = ~missing & parse_integer("order_id").isNull()
+    mismatch = ~missing & ~invalid & ~reconciles(
+        parse_number("total"), parse_number("value"), parse_number("discount_amount")
+    )
+    n0 = counted.agg(F.sum("_copies")).scalar()
+    distinct = counted.agg(F.count(F.lit(1))).scalar()
+    totals = survivors.agg(
+        F.count(F.lit(1)).alias("kept2"),
+        F.count_if(missing).cast("bigint").alias("l3"),
+        F.count_if(invalid).cast("bigint").alias("l5"),
+        F.count_if(mismatch).cast("bigint").alias("l7"),
+    ).select(
+        n0.alias("n0"),
+        (n0 - distinct).alias("l1"),
+        (distinct - F.col("kept2")).alias("l2"),
+        "l3", "l5", "l7",
+    )
     losses = ["l1", "l2", "l3", None, "l5", None, "l7", None]
     rows = []
     rows_in: Column = F.col("n0")
@@ -111,7 +126,7 @@ def cleaning_audit_counts(raw: DataFrame) -> DataFrame:
         rows_out = rows_in - F.col(loss) if loss else rows_in
         rows.append(F.struct(
             F.lit(i).alias("step"), F.lit(name).alias("name"),
-            rows_in.alias("rows_in"), rows_out.alias("rows_out"),
+            rows_in.cast("bigint").alias("rows_in"), rows_out.cast("bigint").alias("rows_out"),
         ))
         rows_in = rows_out
     return totals.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
