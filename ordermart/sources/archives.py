@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.columns import EXPORT_COLUMNS
+from ordermart.sources.files import normalize_header
 
 UNPACKED_SCHEMA = T.StructType(
     [
@@ -46,11 +47,6 @@ _BATCH_ROWS = 10_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def normalize_header(name: str) -> str:
-    """Export header text to column name: ``'Phone No. '`` becomes ``phone_no``."""
-    return name.strip().lower().replace(".", "").replace(" ", "_")
-
-
 def _member_rows(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> list[list[str | None]]:
     with zf.open(info) as raw:
         text = io.TextIOWrapper(raw, encoding="utf-8", newline="")

@@ -11,9 +11,10 @@ read task; export files are many and small, so the read stays parallel across fi
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermart.columns import RAW_PHONE_HEADER
+from ordermart.columns import EXPORT_COLUMNS, RAW_PHONE_HEADER
 
 # Never part of export text: marks NULL on read so quoted empty fields stay ''.
 NULL_MARKER = "\u0000"
@@ -55,3 +56,27 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """
     df = spark.read.options(header=True, inferSchema=True, multiLine=True, **_COMMON).csv(path)
     return df.withColumnsRenamed({RAW_PHONE_HEADER: "phone"}) if RAW_PHONE_HEADER in df.columns else df
+
+
+def normalize_header(name: str) -> str:
+    """Export header text to column name: ``'Phone No. '`` becomes ``phone_no``."""
+    return name.strip().lower().replace(".", "").replace(" ", "_")
+
+
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Export files as written by the shop (36 headers such as ``Name Prefix`` or
+    ``Phone No. ``) as landed lines: the 36 export columns as text, matched by
+    normalised header name (absent ones NULL), plus ``source_file`` (the file name) and
+    ``landed_at`` (the file's modification time, in the session time zone)."""
+    headers = header_names(spark, path)
+    by_name = {normalize_header(h): h for h in headers}
+    df = read_csv_text(spark, path, headers)
+    columns = [
+        (F.col(f"`{by_name[c]}`") if c in by_name else F.lit(None).cast("string")).alias(c)
+        for c in EXPORT_COLUMNS
+    ]
+    return df.select(
+        *columns,
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+    )

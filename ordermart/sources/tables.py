@@ -20,16 +20,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read landed export lines with the declared all-text schema (no inference).
 
-    ``fmt`` is ``"parquet"`` for landed tables or ``"csv"`` for export files with a
-    header row; CSV input must then carry the landing columns too.
+    ``fmt`` is ``"parquet"`` for landed tables, or ``"csv"`` for export files as the
+    shop writes them (headers matched by name; file name and modification time become
+    the landing columns).
     """
-    reader = spark.read.schema(RAW_SCHEMA)
     if fmt == "csv":
-        return reader.options(
-            header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-            multiLine=True, escape='"', encoding="UTF-8",
-        ).csv(path)
-    return reader.format(fmt).load(path)
+        from ordermart.sources.files import read_export_csv
+
+        return read_export_csv(spark, path)
+    return spark.read.schema(RAW_SCHEMA).format(fmt).load(path)
 
 
 def read_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

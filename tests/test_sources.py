@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from ordermart.columns import EXPORT_COLUMNS
 from ordermart.sources import archives
-from ordermart.sources.files import read_csv_text, write_csv
+from ordermart.sources.files import normalize_header, read_csv_text, write_csv
 from rows import BASE
 
 
@@ -70,10 +70,31 @@ def test_zip_scan_reads_every_csv_member_and_reports_bad_archives(spark):
 
 
 def test_header_normalisation():
-    assert [archives.normalize_header(h) for h in HEADERS] == [
+    assert [normalize_header(h) for h in HEADERS] == [
         c if c != "phone_no" else "phone_no" for c in
         ["order_id", "order_date", "status", "item_id", "sku", "qty_ordered", "price", "value",
          "discount_amount", "total", "category", "payment_method", "bi_st", "cust_id", "year", "month",
          "ref_num", "name_prefix", "first_name", "middle_initial", "last_name", "gender", "age",
          "full_name", "e_mail", "customer_since", "ssn", "phone_no", "zip", "place_name", "county",
          "city", "state", "region", "user_name", "discount_percent"]]
+
+
+def test_cleaning_job_reads_shop_csv_files(spark, scratch):
+    import os
+
+    from ordermart.plans import cleaning_job
+
+    folder = f"{scratch}/exports".replace("file:", "")
+    os.makedirs(folder)
+    base = [BASE[c] for c in EXPORT_COLUMNS]
+    other = list(base)
+    other[3] = "8"
+    with open(f"{folder}/orders_20201004T10.csv", "wb") as fh:
+        fh.write(_csv_bytes([base, other, base]))
+    result = cleaning_job.run_cleaning_job(
+        spark, folder, "csv_raw", f"{scratch}/clean", "csv_clean", f"{scratch}/summary", "csv_summary",
+        input_format="csv", table_root=f"{scratch}/tables")
+    raw = spark.table("csv_raw").collect()
+    assert len(raw) == 3 and {r.source_file for r in raw} == {"orders_20201004T10.csv"}
+    assert all(r.landed_at is not None and r.phone == BASE["phone_no"] for r in raw)
+    assert sorted(r.item_id for r in result.cleaned.collect()) == [7, 8]
