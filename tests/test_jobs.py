@@ -70,3 +70,23 @@ def test_cleaned_read_back_has_declared_schema(spark, scratch):
     cleaned = cleaning.clean_orders(raw_frame(spark, [line()]))
     tables.write_parquet(cleaned, f"{scratch}/c")
     assert spark.read.parquet(f"{scratch}/c").schema == CLEANED_SCHEMA
+
+
+def test_pipeline_full_then_incremental(spark, scratch):
+    from ordermart.plans import pipeline
+
+    first = [line(), line(item_id="8", category="Books")]
+    second = [line(item_id="8", category="Games", order_date="11/2/2020", month="2020-11",
+                   landed_at=dt.datetime(2020, 11, 3))]
+    raw_frame(spark, first).write.parquet(f"{scratch}/in1")
+    raw_frame(spark, second).write.parquet(f"{scratch}/in2")
+    t1, t2 = dt.datetime(2021, 1, 1), dt.datetime(2021, 2, 1)
+    assert pipeline.run(spark, f"{scratch}/in1", f"{scratch}/mart", load_ts=t1, prefix="p_").count() == 2
+    fact = pipeline.run(spark, f"{scratch}/in2", f"{scratch}/mart", full_refresh=False, load_ts=t2,
+                        prefix="p_", full_extract=False)
+    assert fact.count() == 3
+    products = sorted((r.item_id, r.category, r.valid_from, r.valid_to)
+                      for r in mart_load.read_mart_table(spark, "dim_products", "p_").collect())
+    assert products == [(7, "Toys", t1, None), (8, "Books", t1, t2), (8, "Games", t2, None)]
+    dates = sorted(r.date for r in mart_load.read_mart_table(spark, "dim_date", "p_").collect())
+    assert dates == [dt.date(2020, 10, 4), dt.date(2020, 11, 2)]
