@@ -8,7 +8,6 @@ written by several tasks, each producing few, internally sorted files.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,19 +73,3 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, parti
     if isinstance(schema[partition_by].dataType, T.StringType):
         df = df.withColumn(partition_by, F.coalesce(F.col(partition_by), F.lit("")))
     return df.select(*schema.fieldNames())
-
-
-def publish(spark: SparkSession, df: DataFrame, name: str, root: str) -> str:
-    """Write ``df`` to a new folder under ``root`` and only then point table ``name`` at it.
-
-    Readers of ``name`` see either the old or the new content, never a half-written
-    one: a failed write leaves the table as it was.  Returns the new folder.
-    """
-    location = f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(location)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.catalog.createTable(name, path=location, source="parquet")
-    return location
