@@ -38,50 +38,62 @@ def _cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- cleaning steps, each applied to the raw export ---------------------------------
 
 def repair_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines with the phone column renamed to ``phone``."""
     return cleaning.repair_header(read_order_lines(spark, tables_dir))
 
 
 def dedup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per distinct combination of the 36 export columns."""
     return cleaning.dedup_rows(read_order_lines(spark, tables_dir), EXPORT_COLUMNS)
 
 
 def dedup_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One export line per raw (order_id, item_id) text key, the survivor chosen deterministically."""
     return cleaning.dedup_by_key(cleaning.export_rows(read_order_lines(spark, tables_dir)))
 
 
 def drop_null_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines with every required field present (blanks kept)."""
     return cleaning.drop_null_required(read_order_lines(spark, tables_dir))
 
 
 def drop_blank_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines whose required fields are present and not only spaces."""
     return cleaning.drop_blank_required(read_order_lines(spark, tables_dir))
 
 
 def cast_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines with numeric columns typed leniently (bad values NULL)."""
     return cleaning.cast_columns(read_order_lines(spark, tables_dir))
 
 
 def parse_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines with order and customer-since dates parsed from ``M/d/yyyy``."""
     return cleaning.parse_dates(read_order_lines(spark, tables_dir))
 
 
 def rename_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines under the mart's canonical column names."""
     return cleaning.rename_columns(read_order_lines(spark, tables_dir))
 
 
 def null_key_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit count: order ids that do not type, after dedup and required-field checks."""
     return cleaning.audit_counts(read_order_lines(spark, tables_dir)).select("null_order_ids")
 
 
 def drop_invalid_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines whose order id types to an integer."""
     return cleaning.drop_invalid_keys(read_order_lines(spark, tables_dir))
 
 
 def surviving_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit count: lines left after dropping untyped order ids."""
     return cleaning.audit_counts(read_order_lines(spark, tables_dir)).select("surviving_rows")
 
 
 def derive_free_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per line, the units not charged for, from typed quantity, value and price."""
     raw = read_order_lines(spark, tables_dir)
     typed = raw.select(
         "order_id", "item_id",
@@ -93,20 +105,24 @@ def derive_free_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reposition_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned table, ``free_products`` placed right after ``quantity``."""
     return cleaning.reposition_column(_cleaned(spark, tables_dir), "free_products", after="quantity")
 
 
 def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines whose total equals value minus discount within 1e-6."""
     return cleaning.reconcile_totals(
         read_order_lines(spark, tables_dir), total="total", value="value", discount="discount_amount"
     )
 
 
 def normalize_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines with NULL text as '' and spaces trimmed in every text column."""
     return cleaning.normalize_strings(read_order_lines(spark, tables_dir))
 
 
 def uppercase_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines with the state code upper-cased."""
     return cleaning.uppercase_codes(read_order_lines(spark, tables_dir))
 
 
@@ -118,124 +134,154 @@ def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports ---------------------------------------------------------------------
 
 def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagship report: distinct orders, revenue and mean quantity and price per category, payment method and month."""
     return reports.monthly_summary(_cleaned(spark, tables_dir))
 
 
 def distinct_order_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct orders per order month."""
     return reports.distinct_order_count(_cleaned(spark, tables_dir))
 
 
 def revenue_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per category."""
     return reports.revenue_sum(_cleaned(spark, tables_dir))
 
 
 def rounded_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean quantity and unit price per payment method."""
     return reports.rounded_averages(_cleaned(spark, tables_dir))
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, lines and revenue per order month."""
     return reports.monthly_trend(_cleaned(spark, tables_dir))
 
 
 def filtered_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly trend for chosen categories and payment methods."""
     return reports.filtered_trend(_cleaned(spark, tables_dir))
 
 
 def customer_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, orders and revenue by gender and ten-year age band."""
     return reports.customer_demographics(_cleaned(spark, tables_dir))
 
 
 def revenue_by_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, lines and revenue by region and state."""
     return reports.revenue_by_geography(_cleaned(spark, tables_dir))
 
 
 def top_customers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers with the highest revenue."""
     return reports.top_customers_by_revenue(_cleaned(spark, tables_dir))
 
 
 def category_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per category with the previous month's and the growth."""
     return reports.category_month_over_month(_cleaned(spark, tables_dir))
 
 
 def product_rank_in_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best-selling items by revenue within each category."""
     return reports.product_rank_in_category(_cleaned(spark, tables_dir))
 
 
 def customer_lifetime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: first and last order, orders, lines, revenue and recency."""
     return reports.customer_lifetime_summary(_cleaned(spark, tables_dir))
 
 
 def payment_method_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payment method's share of its month's revenue."""
     return reports.payment_method_share(_cleaned(spark, tables_dir))
 
 
 def weekend_weekday_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, lines and revenue on weekends against weekdays."""
     return reports.weekend_weekday_revenue(_cleaned(spark, tables_dir))
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active customers per joining cohort and order month."""
     return reports.cohort_retention(_cleaned(spark, tables_dir))
 
 
 def order_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of orders per order size in lines."""
     return reports.order_size_distribution(_cleaned(spark, tables_dir))
 
 
 def discount_depth_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how deeply each category is discounted."""
     return reports.discount_depth_by_category(_cleaned(spark, tables_dir))
 
 
 def free_units_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units given away free per category."""
     return reports.free_units_by_category(_cleaned(spark, tables_dir))
 
 
 def status_mix_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and revenue per order month and status."""
     return reports.status_mix_by_month(_cleaned(spark, tables_dir))
 
 
 def rolling_7day_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue with the trailing seven-day total."""
     return reports.rolling_7day_revenue(_cleaned(spark, tables_dir))
 
 
 def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's customers who ordered in an earlier month."""
     return reports.repeat_purchase_rate(_cleaned(spark, tables_dir))
 
 
 def market_basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Item pairs bought together in at least 20 orders."""
     return reports.market_basket_pairs(_cleaned(spark, tables_dir))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per order month (HyperLogLog++)."""
     return sketches.approx_distinct_customers_by_month(_cleaned(spark, tables_dir))
 
 
 def approx_line_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, p90 and p99 of line totals per category."""
     return sketches.approx_line_total_quantiles(_cleaned(spark, tables_dir))
 
 
 # --- dimensional model -------------------------------------------------------------
 
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer dimension from the cleaned lines."""
     return model.dim_customers(_cleaned(spark, tables_dir))
 
 
 def dim_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product dimension from the cleaned lines."""
     return model.dim_products(_cleaned(spark, tables_dir))
 
 
 def dim_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location dimension from the cleaned lines."""
     return model.dim_location(_cleaned(spark, tables_dir))
 
 
 def dim_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date dimension over the observed order dates."""
     return model.dim_date(_cleaned(spark, tables_dir))
 
 
 def fact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order fact at line grain."""
     return model.fact_orders(_cleaned(spark, tables_dir))
 
 
 def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact with customer, product, date and location attributes attached."""
     cleaned = _cleaned(spark, tables_dir)
     return model.star_join(
         model.fact_orders(cleaned),
@@ -257,18 +303,22 @@ def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def cleaning_audit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows into and out of each cleaning step."""
     return audits.cleaning_audit_counts(read_order_lines(spark, tables_dir))
 
 
 def duplicate_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw keys delivered more than once, with copies, versions and statuses."""
     return audits.duplicate_line_report(read_order_lines(spark, tables_dir))
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing day, lines and lines landing more than two days after their order date."""
     return audits.late_arrival_report(read_order_lines(spark, tables_dir))
 
 
 def reconciliation_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines dropped because their total does not reconcile."""
     return audits.reconciliation_failures(read_order_lines(spark, tables_dir))
 
 
@@ -282,32 +332,38 @@ def scd2_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scd2_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product history merged with the current batch (type 2, scoped by category)."""
     batch = model.dim_products(_cleaned(spark, tables_dir))
     target = read_table(spark, tables_dir, "product_history")
     return history.scd2_merge(target, batch, "item_id", PRODUCT_ATTRIBUTES, merge_scope="category")
 
 
 def upsert_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The location dimension with the batch's zips replaced or added."""
     batch = model.location_batch(_cleaned(spark, tables_dir))
     return history.upsert_by_key(read_table(spark, tables_dir, "location_current"), batch, "zip")
 
 
 def merge_dates_by_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The date dimension merged with observed dates, scoped by month name."""
     batch = model.dim_date(_cleaned(spark, tables_dir))
     return history.merge_by_scope(read_table(spark, tables_dir, "date_current"), batch, "date", "month")
 
 
 def customer_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer changed in this batch, the names of the changed attributes."""
     batch = model.customer_batch(_cleaned(spark, tables_dir))
     target = read_table(spark, tables_dir, "customer_history")
     return history.changed_attributes(target, batch, "customer_id", CUSTOMER_ATTRIBUTES)
 
 
 def customer_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension as it stood at 2020-01-01."""
     return history.as_of(read_table(spark, tables_dir, "customer_history"))
 
 
 def fact_with_customer_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each fact line with the customer version valid on its order date."""
     facts = model.fact_orders(_cleaned(spark, tables_dir)).select(
         "order_id", "item_id", "order_date", "customer_id", "total_amount"
     )
@@ -318,18 +374,21 @@ def fact_with_customer_version(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def history_integrity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broken validity intervals in the customer and product histories."""
     customers = history.integrity_problems(read_table(spark, tables_dir, "customer_history"), "customer_id", "customer_history")
     products = history.integrity_problems(read_table(spark, tables_dir, "product_history"), "item_id", "product_history")
     return customers.unionByName(products)
 
 
 def location_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zips whose export attributes differ from the loaded location dimension."""
     batch = model.location_batch(_cleaned(spark, tables_dir))
     current = read_table(spark, tables_dir, "location_current")
     return history.changed_attributes(current, batch, "zip", LOCATION_ATTRIBUTES, open_only=False)
 
 
 def fact_dimension_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact lines whose customer, product or date has no current dimension row."""
     facts = model.fact_orders(_cleaned(spark, tables_dir))
     open_customers = read_table(spark, tables_dir, "customer_history").filter(F.col("valid_to").isNull())
     open_products = read_table(spark, tables_dir, "product_history").filter(F.col("valid_to").isNull())
@@ -356,16 +415,19 @@ def clean_order_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_over_sql_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly summary answered by SQL over a named view of the cleaned rows."""
     return reports.summary_over_sql_view(_cleaned(spark, tables_dir), f"cleaned_orders_{run_tag()}")
 
 
 def raw_table_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw export landed in a named table (overwritten) and read back."""
     root, name = run_folder(spark, "raw_table_sink"), f"raw_orders_{run_tag()}"
     tables.overwrite_table(cleaning.repair_header(read_order_lines(spark, tables_dir)), name, f"{root}/{name}")
     return spark.table(name)
 
 
 def cleaned_parquet_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned rows written to a Parquet folder (overwritten) and read back."""
     path = f"{run_folder(spark, 'cleaned_parquet_sink')}/cleaned"
     tables.write_parquet(_cleaned(spark, tables_dir), path)
     return spark.read.parquet(path)
@@ -440,10 +502,12 @@ def full_refresh_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- incremental loading from the load log ---------------------------------------------
 
 def incremental_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export lines that landed after the last file loaded into the fact."""
     return incremental.rows_after_mark(read_order_lines(spark, tables_dir), read_table(spark, tables_dir, "load_runs"))
 
 
 def pending_file_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export files not yet loaded into the fact, with their attempt history."""
     return incremental.pending_files(read_order_lines(spark, tables_dir), read_table(spark, tables_dir, "load_runs"))
 
 
@@ -471,13 +535,16 @@ def zip_archive_problems(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- models -----------------------------------------------------------------------------
 
 def customer_kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers in behaviour segments by recency, frequency and spend (k-means)."""
     return learning.customer_kmeans_segments(_cleaned(spark, tables_dir))
 
 
 def category_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next three months' revenue per category from a linear trend."""
     return learning.category_revenue_forecast(_cleaned(spark, tables_dir))
 
 
 def refund_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line scored by its chance of being refunded, with held-out AUC."""
     raw = read_order_lines(spark, tables_dir)
     return learning.refund_propensity_model(cleaning.clean_orders(raw), raw)
