@@ -198,25 +198,25 @@ __all__ = [
 
 def _classified_sql() -> str:
     from ordermart.operators.cleaning import (
-        _EXPORT_LIST, _REQUIRED_SQL, _SURVIVOR_ORDER_SQL, _sql_integer, _sql_number,
+        EXPORT_LIST_SQL, REQUIRED_SQL, SURVIVOR_ORDER_SQL, sql_integer, sql_number,
     )
     missing = " OR ".join(f"{c} IS NULL" for c in REQUIRED_COLUMNS)
     mismatch = (
-        f"NOT coalesce(abs({_sql_number('total')} - ({_sql_number('value')} - "
-        f"{_sql_number('discount_amount')})) < 1e-6, false)"
+        f"NOT coalesce(abs({sql_number('total')} - ({sql_number('value')} - "
+        f"{sql_number('discount_amount')})) < 1e-6, false)"
     )
     return f"""
 counted AS (
-  SELECT {_EXPORT_LIST}, count(*) AS copies FROM order_lines_raw GROUP BY ALL
+  SELECT {EXPORT_LIST_SQL}, count(*) AS copies FROM order_lines_raw GROUP BY ALL
 ), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY order_id, item_id ORDER BY {_SURVIVOR_ORDER_SQL}) AS survivor_rank
+  SELECT *, row_number() OVER (PARTITION BY order_id, item_id ORDER BY {SURVIVOR_ORDER_SQL}) AS survivor_rank
   FROM counted
 ), classified AS (
-  SELECT {_EXPORT_LIST}, copies,
+  SELECT {EXPORT_LIST_SQL}, copies,
     CASE WHEN survivor_rank > 1 THEN 'duplicate_key'
          WHEN {missing} THEN 'missing_required'
-         WHEN NOT ({_REQUIRED_SQL}) THEN 'blank_required'
-         WHEN {_sql_integer('order_id')} IS NULL THEN 'invalid_order_id'
+         WHEN NOT ({REQUIRED_SQL}) THEN 'blank_required'
+         WHEN {sql_integer('order_id')} IS NULL THEN 'invalid_order_id'
          WHEN {mismatch} THEN 'total_mismatch'
     END AS reason
   FROM ranked
@@ -264,12 +264,12 @@ FROM versions GROUP BY 1, 2 HAVING sum(copies) > 1
 
 
 def _late_sql(max_days: int = 2) -> str:
-    from ordermart.operators.cleaning import _sql_date
+    from ordermart.operators.cleaning import sql_date
 
     return f"""
 SELECT CAST(landed_at AS DATE) AS landed_date, count(*) AS lines,
-       count(*) FILTER (WHERE date_diff('day', {_sql_date('order_date')}, CAST(landed_at AS DATE)) > {max_days}) AS late_lines,
-       CAST(max(date_diff('day', {_sql_date('order_date')}, CAST(landed_at AS DATE))) AS INTEGER) AS max_delay_days
+       count(*) FILTER (WHERE date_diff('day', {sql_date('order_date')}, CAST(landed_at AS DATE)) > {max_days}) AS late_lines,
+       CAST(max(date_diff('day', {sql_date('order_date')}, CAST(landed_at AS DATE))) AS INTEGER) AS max_delay_days
 FROM order_lines_raw GROUP BY 1
 """
 

@@ -286,7 +286,7 @@ def audit_counts(raw: DataFrame) -> DataFrame:
 
 # --- The same cleaning stated in SQL (DuckDB dialect), used to check clean_orders ----
 
-def _sql_integer(c: str) -> str:
+def sql_integer(c: str) -> str:
     t = f"trim({c})"
     return (
         f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+([.][0-9]+)?') "
@@ -294,7 +294,7 @@ def _sql_integer(c: str) -> str:
     )
 
 
-def _sql_number(c: str) -> str:
+def sql_number(c: str) -> str:
     t = f"trim({c})"
     return (
         f"CASE WHEN {t} = 'NaN' THEN CAST('NaN' AS DOUBLE) "
@@ -302,7 +302,7 @@ def _sql_number(c: str) -> str:
     )
 
 
-def _sql_date(c: str) -> str:
+def sql_date(c: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
         f"THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) END"
@@ -311,11 +311,11 @@ def _sql_date(c: str) -> str:
 
 def _sql_typed_column(c: str) -> str:
     if c in INTEGER_COLUMNS:
-        e = _sql_integer(c)
+        e = sql_integer(c)
     elif c in DOUBLE_COLUMNS:
-        e = _sql_number(c)
+        e = sql_number(c)
     elif c in DATE_COLUMNS:
-        e = _sql_date(c)
+        e = sql_date(c)
     else:
         e = c
     return f"{e} AS {RENAMES.get(c, c)}"
@@ -329,9 +329,9 @@ def _sql_final_column(c: str, string_columns: set[str]) -> str:
     return c
 
 
-_EXPORT_LIST = ", ".join(EXPORT_COLUMNS)
-_SURVIVOR_ORDER_SQL = ", ".join(f"{c} ASC NULLS LAST" for c in EXPORT_COLUMNS if c not in DEDUP_KEY)
-_REQUIRED_SQL = " AND ".join(f"trim({c}) <> ''" for c in REQUIRED_COLUMNS)
+EXPORT_LIST_SQL = ", ".join(EXPORT_COLUMNS)
+SURVIVOR_ORDER_SQL = ", ".join(f"{c} ASC NULLS LAST" for c in EXPORT_COLUMNS if c not in DEDUP_KEY)
+REQUIRED_SQL = " AND ".join(f"trim({c}) <> ''" for c in REQUIRED_COLUMNS)
 _TYPED_SQL = ",\n    ".join(_sql_typed_column(c) for c in EXPORT_COLUMNS)
 _STRING_CLEANED = {
     "status", "sku", "category", "payment_method", "bi_st", "month", "name_prefix", "first_name",
@@ -341,18 +341,18 @@ _STRING_CLEANED = {
 _FINAL_SQL = ",\n    ".join(_sql_final_column(c, _STRING_CLEANED) for c in CLEANED_COLUMNS)
 
 
-def cleaning_stages_sql(source: str = "order_lines_raw", survivor_order: str = _SURVIVOR_ORDER_SQL) -> str:
+def cleaning_stages_sql(source: str = "order_lines_raw", survivor_order: str = SURVIVOR_ORDER_SQL) -> str:
     """The cleaning stages over ``source`` as DuckDB common table expressions, ending in
     ``derived`` (after step 6) and ``reconciled`` (after step 7).  ``survivor_order``
     picks the row kept per key (it may use ``landed_at``)."""
     return f"""
 export AS (
-  SELECT {_EXPORT_LIST}, landed_at FROM {source}
+  SELECT {EXPORT_LIST_SQL}, landed_at FROM {source}
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY order_id, item_id ORDER BY {survivor_order}) AS survivor_rank
   FROM export
 ), required AS (
-  SELECT * EXCLUDE (survivor_rank) FROM ranked WHERE survivor_rank = 1 AND {_REQUIRED_SQL}
+  SELECT * EXCLUDE (survivor_rank) FROM ranked WHERE survivor_rank = 1 AND {REQUIRED_SQL}
 ), typed AS (
   SELECT
     {_TYPED_SQL}
@@ -369,7 +369,7 @@ export AS (
 CLEANING_STAGES_SQL = cleaning_stages_sql()
 
 
-def cleaned_orders_sql(source: str = "order_lines_raw", survivor_order: str = _SURVIVOR_ORDER_SQL) -> str:
+def cleaned_orders_sql(source: str = "order_lines_raw", survivor_order: str = SURVIVOR_ORDER_SQL) -> str:
     """The cleaned rows of ``source`` as one DuckDB statement."""
     return f"""
 WITH {cleaning_stages_sql(source, survivor_order)}
@@ -395,12 +395,12 @@ _RAW_LIST = ", ".join(EXPORT_COLUMNS + ["source_file", "landed_at"])
 
 REPAIR_HEADER_SQL = "SELECT * RENAME (phone_no AS phone) FROM order_lines_raw"
 
-DEDUP_ROWS_SQL = f"SELECT DISTINCT {_EXPORT_LIST} FROM order_lines_raw"
+DEDUP_ROWS_SQL = f"SELECT DISTINCT {EXPORT_LIST_SQL} FROM order_lines_raw"
 
 DEDUP_BY_KEY_SQL = f"""
-SELECT {_EXPORT_LIST} FROM (
-  SELECT {_EXPORT_LIST},
-         row_number() OVER (PARTITION BY order_id, item_id ORDER BY {_SURVIVOR_ORDER_SQL}) AS survivor_rank
+SELECT {EXPORT_LIST_SQL} FROM (
+  SELECT {EXPORT_LIST_SQL},
+         row_number() OVER (PARTITION BY order_id, item_id ORDER BY {SURVIVOR_ORDER_SQL}) AS survivor_rank
   FROM order_lines_raw
 ) WHERE survivor_rank = 1
 """
@@ -410,17 +410,17 @@ DROP_NULL_REQUIRED_SQL = (
     + " AND ".join(f"{c} IS NOT NULL" for c in REQUIRED_COLUMNS)
 )
 
-DROP_BLANK_REQUIRED_SQL = f"SELECT {_RAW_LIST} FROM order_lines_raw WHERE {_REQUIRED_SQL}"
+DROP_BLANK_REQUIRED_SQL = f"SELECT {_RAW_LIST} FROM order_lines_raw WHERE {REQUIRED_SQL}"
 
 CAST_COLUMNS_SQL = "SELECT " + ", ".join(
-    f"{_sql_integer(c)} AS {c}" if c in INTEGER_COLUMNS
-    else f"{_sql_number(c)} AS {c}" if c in DOUBLE_COLUMNS
+    f"{sql_integer(c)} AS {c}" if c in INTEGER_COLUMNS
+    else f"{sql_number(c)} AS {c}" if c in DOUBLE_COLUMNS
     else c
     for c in EXPORT_COLUMNS + ["source_file", "landed_at"]
 ) + " FROM order_lines_raw"
 
 PARSE_DATES_SQL = "SELECT " + ", ".join(
-    f"{_sql_date(c)} AS {c}" if c in DATE_COLUMNS else c for c in EXPORT_COLUMNS + ["source_file", "landed_at"]
+    f"{sql_date(c)} AS {c}" if c in DATE_COLUMNS else c for c in EXPORT_COLUMNS + ["source_file", "landed_at"]
 ) + " FROM order_lines_raw"
 
 RENAME_COLUMNS_SQL = "SELECT " + ", ".join(
@@ -429,29 +429,29 @@ RENAME_COLUMNS_SQL = "SELECT " + ", ".join(
 
 _AFTER_REQUIRED_SQL = f"""
 WITH ranked AS (
-  SELECT {_EXPORT_LIST},
-         row_number() OVER (PARTITION BY order_id, item_id ORDER BY {_SURVIVOR_ORDER_SQL}) AS survivor_rank
+  SELECT {EXPORT_LIST_SQL},
+         row_number() OVER (PARTITION BY order_id, item_id ORDER BY {SURVIVOR_ORDER_SQL}) AS survivor_rank
   FROM order_lines_raw
 )
-SELECT {_sql_integer('order_id')} AS order_id FROM ranked WHERE survivor_rank = 1 AND {_REQUIRED_SQL}
+SELECT {sql_integer('order_id')} AS order_id FROM ranked WHERE survivor_rank = 1 AND {REQUIRED_SQL}
 """
 
 NULL_KEY_COUNT_SQL = f"SELECT count(*) FILTER (WHERE order_id IS NULL) AS null_order_ids FROM ({_AFTER_REQUIRED_SQL})"
 
 SURVIVING_ROW_COUNT_SQL = f"SELECT count(order_id) AS surviving_rows FROM ({_AFTER_REQUIRED_SQL})"
 
-DROP_INVALID_KEYS_SQL = f"SELECT {_RAW_LIST} FROM order_lines_raw WHERE {_sql_integer('order_id')} IS NOT NULL"
+DROP_INVALID_KEYS_SQL = f"SELECT {_RAW_LIST} FROM order_lines_raw WHERE {sql_integer('order_id')} IS NOT NULL"
 
 DERIVE_FREE_PRODUCTS_SQL = f"""
 SELECT order_id, item_id, quantity, line_value, unit_price,
        CASE WHEN unit_price <> 0 THEN quantity - line_value / unit_price END AS free_products
-FROM (SELECT order_id, item_id, {_sql_number('qty_ordered')} AS quantity, {_sql_number('value')} AS line_value,
-             {_sql_number('price')} AS unit_price FROM order_lines_raw)
+FROM (SELECT order_id, item_id, {sql_number('qty_ordered')} AS quantity, {sql_number('value')} AS line_value,
+             {sql_number('price')} AS unit_price FROM order_lines_raw)
 """
 
 RECONCILE_TOTALS_SQL = f"""
 SELECT {_RAW_LIST} FROM order_lines_raw
-WHERE abs({_sql_number('total')} - ({_sql_number('value')} - {_sql_number('discount_amount')})) < 1e-6
+WHERE abs({sql_number('total')} - ({sql_number('value')} - {sql_number('discount_amount')})) < 1e-6
 """
 
 NORMALIZE_STRINGS_SQL = "SELECT " + ", ".join(

@@ -254,12 +254,12 @@ WHERE {key} NOT IN (SELECT {key} FROM matched WHERE unchanged)
 def _history_sql() -> dict[str, str]:
     from ordermart.columns import CUSTOMER_ATTRIBUTES, LOCATION_ATTRIBUTES, PRODUCT_ATTRIBUTES
     from ordermart.operators.cleaning import cleaned_cte
-    from ordermart.operators.model import _CUSTOMER_SOURCE, _DATE_ATTRIBUTES_SQL, _latest_row_sql
+    from ordermart.operators.model import CUSTOMER_SOURCE_SQL, DATE_ATTRIBUTES_SQL, latest_row_sql
 
-    customers = _latest_row_sql("customer_id", CUSTOMER_ATTRIBUTES, "order_date", _CUSTOMER_SOURCE)
-    products = _latest_row_sql("item_id", PRODUCT_ATTRIBUTES, "order_date", "cleaned")
-    locations = _latest_row_sql("zip", LOCATION_ATTRIBUTES, None, "(SELECT * FROM cleaned WHERE zip <> '')")
-    dates = f"SELECT date, {_DATE_ATTRIBUTES_SQL} FROM (SELECT DISTINCT order_date AS date FROM cleaned WHERE order_date IS NOT NULL)"
+    customers = latest_row_sql("customer_id", CUSTOMER_ATTRIBUTES, "order_date", CUSTOMER_SOURCE_SQL)
+    products = latest_row_sql("item_id", PRODUCT_ATTRIBUTES, "order_date", "cleaned")
+    locations = latest_row_sql("zip", LOCATION_ATTRIBUTES, None, "(SELECT * FROM cleaned WHERE zip <> '')")
+    dates = f"SELECT date, {DATE_ATTRIBUTES_SQL} FROM (SELECT DISTINCT order_date AS date FROM cleaned WHERE order_date IS NOT NULL)"
 
     def changed(target: str, attrs: Sequence[str], key: str) -> str:
         names = ", ".join(f"CASE WHEN t.{a} IS DISTINCT FROM b.{a} THEN '{a}' END" for a in attrs)

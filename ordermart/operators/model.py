@@ -135,7 +135,7 @@ def star_join(
 
 # --- The model stated in SQL (DuckDB dialect) over ``order_lines_raw`` ----------------
 
-def _latest_row_sql(key: str, attributes: list[str], recency: str | None, source: str) -> str:
+def latest_row_sql(key: str, attributes: list[str], recency: str | None, source: str) -> str:
     order = ([f"{recency} DESC NULLS LAST"] if recency else []) + [f"{a} DESC NULLS LAST" for a in attributes]
     cols = ", ".join([key] + attributes)
     return f"""
@@ -152,30 +152,30 @@ def _model_sql(query: str) -> str:
     return cleaned_cte(query)
 
 
-_CUSTOMER_SOURCE = "(SELECT *, CAST(date_trunc('month', customer_since) AS DATE) AS customer_since_month FROM cleaned)"
-DIM_CUSTOMERS_SQL = _model_sql(_latest_row_sql("customer_id", CUSTOMER_ATTRIBUTES, "order_date", _CUSTOMER_SOURCE))
-DIM_PRODUCTS_SQL = _model_sql(_latest_row_sql("item_id", PRODUCT_ATTRIBUTES, "order_date", "cleaned"))
+CUSTOMER_SOURCE_SQL = "(SELECT *, CAST(date_trunc('month', customer_since) AS DATE) AS customer_since_month FROM cleaned)"
+DIM_CUSTOMERS_SQL = _model_sql(latest_row_sql("customer_id", CUSTOMER_ATTRIBUTES, "order_date", CUSTOMER_SOURCE_SQL))
+DIM_PRODUCTS_SQL = _model_sql(latest_row_sql("item_id", PRODUCT_ATTRIBUTES, "order_date", "cleaned"))
 DIM_LOCATION_SQL = _model_sql(
-    _latest_row_sql("zip", LOCATION_ATTRIBUTES, None, "(SELECT * FROM cleaned WHERE zip <> '')")
+    latest_row_sql("zip", LOCATION_ATTRIBUTES, None, "(SELECT * FROM cleaned WHERE zip <> '')")
 )
 
-_DATE_ATTRIBUTES_SQL = """
+DATE_ATTRIBUTES_SQL = """
   CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_key, CAST(year(date) AS INTEGER) AS year,
   'Q' || CAST(quarter(date) AS VARCHAR) AS quarter, strftime(date, '%B') AS month,
   strftime(date, '%A') AS day_of_week, dayofweek(date) IN (0, 6) AS is_weekend
 """
 DIM_DATE_SQL = _model_sql(f"""
-SELECT date, {_DATE_ATTRIBUTES_SQL}
+SELECT date, {DATE_ATTRIBUTES_SQL}
 FROM (SELECT DISTINCT order_date AS date FROM cleaned WHERE order_date IS NOT NULL)
 """)
 
 FACT_ORDERS_SQL = _model_sql(f"SELECT {', '.join(FACT_COLUMNS)} FROM cleaned")
 
 STAR_JOIN_SQL = _model_sql(f"""
-, customers AS ({_latest_row_sql("customer_id", CUSTOMER_ATTRIBUTES, "order_date", _CUSTOMER_SOURCE)}),
-products AS ({_latest_row_sql("item_id", PRODUCT_ATTRIBUTES, "order_date", "cleaned")}),
-locations AS ({_latest_row_sql("zip", LOCATION_ATTRIBUTES, None, "(SELECT * FROM cleaned WHERE zip <> '')")}),
-dates AS (SELECT date, {_DATE_ATTRIBUTES_SQL} FROM (SELECT DISTINCT order_date AS date FROM cleaned WHERE order_date IS NOT NULL))
+, customers AS ({latest_row_sql("customer_id", CUSTOMER_ATTRIBUTES, "order_date", CUSTOMER_SOURCE_SQL)}),
+products AS ({latest_row_sql("item_id", PRODUCT_ATTRIBUTES, "order_date", "cleaned")}),
+locations AS ({latest_row_sql("zip", LOCATION_ATTRIBUTES, None, "(SELECT * FROM cleaned WHERE zip <> '')")}),
+dates AS (SELECT date, {DATE_ATTRIBUTES_SQL} FROM (SELECT DISTINCT order_date AS date FROM cleaned WHERE order_date IS NOT NULL))
 SELECT {', '.join('f.' + c for c in FACT_COLUMNS)}, c.gender, c.age, c.zip, p.sku, p.category,
        d.date_key, d.quarter, d.day_of_week, d.is_weekend, l.state, l.region
 FROM cleaned f
