@@ -39,17 +39,26 @@ def rounded_sum(c: str | Column, places: int = 2) -> Column:
 
 
 def rounded_mean(c: str | Column, places: int = 2) -> Column:
-    """Aggregate: mean of the non-NULL values, computed exactly and rounded half-up.
+    """Aggregate: mean of the non-NULL values, computed exactly and rounded half-up."""
+    return mean_of_parts(exact_sum(c), F.count(exact_value(c)), places)
+
+
+def exact_count(c: str | Column) -> Column:
+    """Aggregate: how many values ``exact_sum`` adds up (non-NULL, finite)."""
+    return F.count(exact_value(c))
+
+
+def mean_of_parts(total: Column, count: Column, places: int = 2) -> Column:
+    """The exact mean ``total / count`` rounded half-up (away from zero), as a double.
 
     With exact sum ``s`` over ``k`` values the result is
     ``sign(s) * ((2 * |s| * 10^places + k) div (2 * k)) / 10^places``; ``div`` on decimals
-    is exact, so there is no intermediate rounding.
+    is exact, so there is no intermediate rounding.  Partial sums and counts (for
+    instance per order) can be added up first and passed here.
     """
-    s = exact_sum(c)
-    k = F.count(exact_value(c))
     scale = 10 ** places
-    scaled = F.call_function("div", F.abs(s) * F.lit(2 * scale) + k, k * F.lit(2))
-    return F.when(k > 0, F.signum(s) * scaled.cast("double") / F.lit(float(scale)))
+    scaled = F.call_function("div", F.abs(total) * F.lit(2 * scale) + count, count * F.lit(2))
+    return F.when(count > 0, F.signum(total) * scaled.cast("double") / F.lit(float(scale)))
 
 
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:

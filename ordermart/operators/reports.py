@@ -13,7 +13,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.functions.money import exact_sum, round_decimal, rounded_mean, rounded_sum
+from ordermart.functions.money import (
+    exact_count,
+    exact_sum,
+    mean_of_parts,
+    round_decimal,
+    rounded_mean,
+    rounded_sum,
+)
 from ordermart.functions.parsing import month_start
 from ordermart.operators.cleaning import cleaned_cte
 from ordermart.operators.common import with_global_value
@@ -26,16 +33,41 @@ def _dated(cleaned: DataFrame) -> DataFrame:
     return cleaned.filter(F.col("order_date").isNotNull())
 
 
+def _per_order(df: DataFrame, groups: list, **parts: Column) -> DataFrame:
+    """First step of a report that counts distinct orders: one row per group and order.
+
+    Distinct orders then become a plain count in the second step.  This replaces the
+    row expansion Spark plans when a distinct count is mixed with sums, and the
+    map-side partial aggregate already collapses an order's lines.
+    """
+    return df.groupBy(*groups, "order_id").agg(*[c.alias(n) for n, c in parts.items()])
+
+
 def monthly_summary(cleaned: DataFrame) -> DataFrame:
     """Distinct orders, revenue and mean quantity and unit price per category, payment
     method and order month (the first day of the month; NULL for undated lines)."""
-    return cleaned.groupBy(
-        "category", "payment_method", month_start("order_date").alias("month")
-    ).agg(
-        F.count_distinct("order_id").alias("orders_count"),
-        rounded_sum("total_amount").alias("total_revenue"),
-        rounded_mean("quantity").alias("avg_quantity"),
-        rounded_mean("unit_price").alias("avg_unit_price"),
+    keys = ["category", "payment_method", "month"]
+    orders = _per_order(
+        cleaned.withColumn("month", month_start("order_date")), keys,
+        _revenue=exact_sum("total_amount"),
+        _qty=exact_sum("quantity"), _qty_n=exact_count("quantity"),
+        _price=exact_sum("unit_price"), _price_n=exact_count("unit_price"),
+    )
+    return orders.groupBy(*keys).agg(
+        F.count("order_id").alias("orders_count"),
+        round_decimal(F.sum("_revenue")).alias("total_revenue"),
+        mean_of_parts(F.sum("_qty"), F.sum("_qty_n")).alias("avg_quantity"),
+        mean_of_parts(F.sum("_price"), F.sum("_price_n")).alias("avg_unit_price"),
+    )
+
+
+def _orders_lines_revenue(df: DataFrame, groups: list) -> DataFrame:
+    """Distinct orders, lines and revenue per group, in two aggregation steps."""
+    orders = _per_order(df, groups, _lines=F.count(F.lit(1)), _revenue=exact_sum("total_amount"))
+    return orders.groupBy(*groups).agg(
+        F.count("order_id").alias("orders"),
+        F.sum("_lines").alias("lines"),
+        round_decimal(F.sum("_revenue")).alias("revenue"),
     )
 
 
@@ -61,11 +93,7 @@ def rounded_averages(cleaned: DataFrame) -> DataFrame:
 
 def monthly_trend(cleaned: DataFrame) -> DataFrame:
     """Orders, lines and revenue per order month; undated lines are left out."""
-    return _dated(cleaned).groupBy(month_start("order_date").alias("month")).agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-        rounded_sum("total_amount").alias("revenue"),
-    )
+    return _orders_lines_revenue(_dated(cleaned).withColumn("month", month_start("order_date")), ["month"])
 
 
 def filtered_trend(
@@ -96,11 +124,7 @@ def customer_demographics(cleaned: DataFrame) -> DataFrame:
 
 def revenue_by_geography(cleaned: DataFrame) -> DataFrame:
     """Orders, lines and revenue by region and state, from the address on each line."""
-    return cleaned.groupBy("region", "state").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("lines"),
-        rounded_sum("total_amount").alias("revenue"),
-    )
+    return _orders_lines_revenue(cleaned, ["region", "state"])
 
 
 def top_customers_by_revenue(cleaned: DataFrame, k: int = 10) -> DataFrame:
@@ -109,10 +133,10 @@ def top_customers_by_revenue(cleaned: DataFrame, k: int = 10) -> DataFrame:
     Per-customer totals are aggregated first; the top-k is a ``TakeOrderedAndProject``
     that keeps ``k`` rows per partition, so no partition is ever sorted in full.
     """
-    per_customer = (
-        cleaned.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(exact_sum("total_amount").alias("_exact"), F.count_distinct("order_id").alias("orders"))
+    orders = _per_order(cleaned.filter(F.col("customer_id").isNotNull()), ["customer_id"],
+                        _revenue=exact_sum("total_amount"))
+    per_customer = orders.groupBy("customer_id").agg(
+        F.sum("_revenue").alias("_exact"), F.count("order_id").alias("orders")
     )
     top = per_customer.orderBy(F.col("_exact").desc_nulls_last(), F.col("customer_id").asc()).limit(k)
     w = Window.orderBy(F.col("_exact").desc_nulls_last(), F.col("customer_id").asc())
@@ -170,16 +194,17 @@ def customer_lifetime_summary(cleaned: DataFrame) -> DataFrame:
     Recency is counted in days up to the latest order date anywhere in the data; that
     single value is a one-row aggregate broadcast to every customer row.
     """
-    per_customer = (
-        cleaned.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-            F.count_distinct("order_id").alias("orders"),
-            F.count(F.lit(1)).alias("lines"),
-            rounded_sum("total_amount").alias("revenue"),
-        )
+    orders = _per_order(
+        cleaned.filter(F.col("customer_id").isNotNull()), ["customer_id"],
+        _first=F.min("order_date"), _last=F.max("order_date"),
+        _lines=F.count(F.lit(1)), _revenue=exact_sum("total_amount"),
+    )
+    per_customer = orders.groupBy("customer_id").agg(
+        F.min("_first").alias("first_order_date"),
+        F.max("_last").alias("last_order_date"),
+        F.count("order_id").alias("orders"),
+        F.sum("_lines").alias("lines"),
+        round_decimal(F.sum("_revenue")).alias("revenue"),
     )
     latest = cleaned.agg(F.max("order_date").alias("latest"))
     out = with_global_value(per_customer, latest, "_latest")
@@ -207,15 +232,8 @@ def payment_method_share(cleaned: DataFrame) -> DataFrame:
 
 def weekend_weekday_revenue(cleaned: DataFrame) -> DataFrame:
     """Orders, lines and revenue on weekends (Saturday, Sunday) versus weekdays."""
-    return (
-        _dated(cleaned)
-        .groupBy(F.dayofweek("order_date").isin(1, 7).alias("is_weekend"))
-        .agg(
-            F.count_distinct("order_id").alias("orders"),
-            F.count(F.lit(1)).alias("lines"),
-            rounded_sum("total_amount").alias("revenue"),
-        )
-    )
+    flagged = _dated(cleaned).withColumn("is_weekend", F.dayofweek("order_date").isin(1, 7))
+    return _orders_lines_revenue(flagged, ["is_weekend"])
 
 
 def _customer_months(cleaned: DataFrame) -> DataFrame:
