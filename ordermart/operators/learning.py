@@ -147,6 +147,12 @@ def refund_labels(raw: DataFrame) -> DataFrame:
     )
 
 
+def _number(c):
+    """A numeric feature with NULL and NaN read as 0."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.nanvl(F.coalesce(col, F.lit(0.0)), F.lit(0.0))
+
+
 def _level(c):
     """A categorical level; empty text becomes ``unknown`` (indexers reject '')."""
     return F.when(F.coalesce(c, F.lit("")) == "", F.lit("unknown")).otherwise(c)
@@ -160,12 +166,12 @@ def refund_training_rows(cleaned: DataFrame, raw: DataFrame) -> DataFrame:
     return rows.select(
         "order_id", "item_id",
         F.coalesce("refunded", F.lit(0)).cast("double").alias("label"),
-        F.coalesce("quantity", F.lit(0.0)).alias("quantity"),
-        F.coalesce("unit_price", F.lit(0.0)).alias("unit_price"),
-        F.coalesce("discount_percent", F.lit(0.0)).alias("discount_percent"),
-        F.coalesce("free_products", F.lit(0.0)).alias("free_products"),
-        F.coalesce("age", F.lit(0.0)).alias("age"),
-        F.coalesce(tenure, F.lit(0.0)).cast("double").alias("tenure_years"),
+        _number("quantity").alias("quantity"),
+        _number("unit_price").alias("unit_price"),
+        _number("discount_percent").alias("discount_percent"),
+        _number("free_products").alias("free_products"),
+        _number("age").alias("age"),
+        _number(tenure.cast("double")).alias("tenure_years"),
         F.coalesce(F.dayofweek("order_date").isin(1, 7).cast("double"), F.lit(0.0)).alias("weekend"),
         _level(F.lower("category")).alias("category"),
         _level(F.lower("payment_method")).alias("payment_method"),
