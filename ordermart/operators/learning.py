@@ -10,7 +10,7 @@
 Features are built with DataFrame aggregates and checkpointed to the shared folder
 before fitting, so each training iteration scans the small feature table instead of
 recomputing the cleaning.  Only the fitted model parameters (a few centres or
-coefficients) ever reach the driver.
+coefficients) ever reach Spark's driver.
 """
 
 from __future__ import annotations
