@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ordermart.columns import CLEANED_SCHEMA
 from ordermart.operators import audits, cleaning, reports
+from ordermart.session import apply_settings, scale_settings
 from ordermart.sinks.tables import overwrite_table, write_parquet
 from ordermart.sources.tables import read_export
 
@@ -105,8 +106,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output_agg_parquet", required=True, help="folder for the monthly summary")
     parser.add_argument("--output_agg_table", required=True, help="table for the monthly summary")
     parser.add_argument("--quarantine_table", default=None, help="table for rejected lines (optional)")
+    parser.add_argument("--input_bytes", type=int, default=None, help="size of the input, to size shuffles")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("ordermart-cleaning").getOrCreate()
+    apply_settings(spark, scale_settings(args.input_bytes))
     result = run_cleaning_job(
         spark, args.input_path, args.raw_table, args.output_parquet, args.output_table,
         args.output_agg_parquet, args.output_agg_table, args.input_format, args.quarantine_table,

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.columns import CLEANED_SCHEMA
 from ordermart.operators import cleaning
 from ordermart.plans import mart_load
+from ordermart.session import apply_settings, scale_settings
 from ordermart.sinks.tables import write_parquet
 from ordermart.sources.tables import read_export
 
@@ -54,8 +55,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--incremental", action="store_true", help="merge into the loaded mart instead of reloading")
     parser.add_argument("--partial_batch", action="store_true", help="the batch holds only new files")
     parser.add_argument("--prefix", default="mart_", help="prefix of the registered table names")
+    parser.add_argument("--input_bytes", type=int, default=None, help="size of the input, to size shuffles")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("ordermart-load").getOrCreate()
+    apply_settings(spark, scale_settings(args.input_bytes))
     fact = run(spark, args.source, args.destination, full_refresh=not args.incremental,
                input_format=args.input_format, prefix=args.prefix, full_extract=not args.partial_batch)
     print(f"fact rows: {fact.count()}")

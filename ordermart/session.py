@@ -39,3 +39,42 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def run_tag() -> str:
     """A short unique suffix for names made by one run (tables, views)."""
     return uuid.uuid4().hex[:12]
+
+
+# Bytes a shuffle or scan partition should hold: small enough to sort and aggregate
+# in an executor's memory share without spilling much, large enough to keep task
+# overheads low.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+# More shuffle partitions than this make per-map-output bookkeeping the bottleneck;
+# beyond it partitions grow instead (sorts spill to disk in bounded runs).
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def scale_settings(input_bytes: int | None = None, target_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Spark settings for large runs of the mart's jobs.
+
+    Adaptive execution coalesces small shuffle partitions and splits skewed join
+    partitions at run time (one customer can hold a tenth of all lines).  With the
+    input size known, the initial shuffle partition count is sized so that each
+    partition of the widest shuffle (the full export, deduplicated) holds about
+    ``target_bytes``, at most ``MAX_SHUFFLE_PARTITIONS``; adaptive execution then
+    coalesces what turns out smaller.
+    """
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": str(target_bytes),
+    }
+    if input_bytes:
+        # the dedup shuffle carries every export column, uncompressed, about 3x Parquet
+        partitions = min(MAX_SHUFFLE_PARTITIONS, max(200, -(-3 * input_bytes // target_bytes)))
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    return settings
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set runtime SQL settings on a session (only those not fixed at start-up)."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)

@@ -90,3 +90,12 @@ def test_pipeline_full_then_incremental(spark, scratch):
     assert products == [(7, "Toys", t1, None), (8, "Books", t1, t2), (8, "Games", t2, None)]
     dates = sorted(r.date for r in mart_load.read_mart_table(spark, "dim_date", "p_").collect())
     assert dates == [dt.date(2020, 10, 4), dt.date(2020, 11, 2)]
+
+
+def test_scale_settings_bound_the_shuffle():
+    from ordermart.session import MAX_SHUFFLE_PARTITIONS, scale_settings
+
+    assert "spark.sql.shuffle.partitions" not in scale_settings(None)
+    assert scale_settings(10 * 2**20)["spark.sql.shuffle.partitions"] == "200"
+    assert scale_settings(100 * 2**40)["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
+    assert scale_settings(100 * 2**30)["spark.sql.adaptive.skewJoin.enabled"] == "true"
