@@ -189,3 +189,17 @@ def incremental_load(
     publish_table(spark, locations, "dim_location", root, prefix)
     publish_table(spark, dates, "dim_date", root, prefix)
     append_fact(spark, model.fact_orders(cleaned), root, prefix)
+
+
+def star_join_from_mart(spark: SparkSession, prefix: str = "mart_") -> DataFrame:
+    """The star join over the loaded mart: every fact row with the attributes of the
+    current (``valid_to`` NULL) customer and product versions, its date and the
+    customer's location.  Fact rows keep their count; unmatched keys give NULLs."""
+    current = F.col("valid_to").isNull()
+    return model.star_join(
+        read_mart_table(spark, "fact_orders", prefix),
+        read_mart_table(spark, "dim_customers", prefix).filter(current),
+        read_mart_table(spark, "dim_products", prefix).filter(current),
+        read_mart_table(spark, "dim_date", prefix),
+        read_mart_table(spark, "dim_location", prefix),
+    )

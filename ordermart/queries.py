@@ -548,3 +548,11 @@ def refund_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every line scored by its chance of being refunded, with held-out AUC."""
     raw = read_order_lines(spark, tables_dir)
     return learning.refund_propensity_model(cleaning.clean_orders(raw), raw)
+
+
+def mart_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the mart from empty, then join the stored fact to its current dimensions."""
+    root, prefix = run_folder(spark, "mart_star_join"), f"mart_{run_tag()}_"
+    cleaned = _staged_cleaned(spark, tables_dir, root)
+    mart_load.full_refresh_load(spark, cleaned, root, DEFAULT_LOAD_TS, prefix)
+    return mart_load.star_join_from_mart(spark, prefix)

@@ -57,6 +57,7 @@ CASES = {
     "dim_date": (q.dim_date, model.DIM_DATE_SQL),
     "fact_orders": (q.fact_orders, model.FACT_ORDERS_SQL),
     "star_join": (q.star_join, model.STAR_JOIN_SQL),
+    "mart_star_join": (q.mart_star_join, model.STAR_JOIN_SQL),
     "quarantine_rejected_lines": (q.quarantine_rejected_lines, audits.QUARANTINE_REJECTED_LINES_SQL),
     "cleaning_audit_counts": (q.cleaning_audit_counts, audits.CLEANING_AUDIT_COUNTS_SQL),
     "duplicate_line_report": (q.duplicate_line_report, audits.DUPLICATE_LINE_REPORT_SQL),
