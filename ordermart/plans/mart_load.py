@@ -13,7 +13,9 @@ in place.  The fact is append-only in one fixed folder.
 
 Tables are partitioned as declared (fact and dates by ``month``, customers by
 ``customer_since_month``, products by ``category``, locations by ``region``) and
-clustered by their key inside each partition.
+clustered by their key inside each partition.  ``read_mart_table`` reads a table back
+exactly (declared schema and column order, ``''`` restored in text partition
+columns); ``spark.table`` also works but lists the partition column last.
 """
 
 from __future__ import annotations
