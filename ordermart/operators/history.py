@@ -151,27 +151,51 @@ def attach_version(
     """Point-in-time join: attach to each fact row the version of its ``key`` valid at
     ``moment`` (its ``valid_from`` as ``prefix_from`` and the listed attributes).
 
-    An equi-join on the key with an interval filter: each fact row meets only its own
-    key's versions, and effective intervals do not overlap, so at most one matches and
-    the fact's row count is kept.  Skewed keys are split by adaptive execution.
+    Effective intervals never overlap, so at most one version matches and the fact's
+    row count is kept.  To keep candidate pairs few even for a key with many versions
+    and many facts, the join is split:
+
+    * closed versions are spread over the calendar years they cover and joined on
+      (key, year of ``moment``) plus the interval test, so a fact row only meets the
+      versions that overlap its year;
+    * the open-ended version (at most one per key) is joined on the key alone.
+
+    Skewed keys are split further by adaptive execution.
     """
     versions = effective_intervals(history, key).select(
         F.col(key).alias("_vkey"),
-        F.col("valid_from").alias(prefix_from),
-        F.col("_effective_to"),
+        F.col("valid_from").alias("_vfrom"),
+        F.col("_effective_to").alias("_vto"),
         *[F.col(a).alias(f"_v_{a}") for a in attributes],
     )
-    facts = facts.withColumn("_moment", moment)
-    cond = (
-        (F.col(key) == F.col("_vkey"))
-        & (F.col(prefix_from) <= F.col("_moment"))
-        & (F.col("_effective_to").isNull() | (F.col("_moment") < F.col("_effective_to")))
+    last_covered = F.col("_vto") - F.expr("INTERVAL 1 MICROSECOND")
+    closed = versions.filter(F.col("_vto").isNotNull() & (F.col("_vto") > F.col("_vfrom"))).withColumn(
+        "_vyear", F.explode(F.sequence(F.year("_vfrom"), F.year(last_covered)))
+    )
+    open_ended = versions.filter(F.col("_vto").isNull())
+    closed_cols = {c: f"_c{c}" for c in closed.columns}
+    closed = closed.select(*[F.col(c).alias(n) for c, n in closed_cols.items()])
+    open_cols = {c: f"_o{c}" for c in open_ended.columns}
+    open_ended = open_ended.select(*[F.col(c).alias(n) for c, n in open_cols.items()])
+
+    with_moment = facts.withColumn("_moment", moment)
+    in_closed = (
+        (F.col(key) == F.col("_c_vkey"))
+        & (F.year("_moment") == F.col("_c_vyear"))
+        & (F.col("_c_vfrom") <= F.col("_moment"))
+        & (F.col("_moment") < F.col("_c_vto"))
+    )
+    step = with_moment.join(closed, in_closed, "left")
+    in_open = (
+        F.col("_c_vkey").isNull()
+        & (F.col(key) == F.col("_o_vkey"))
+        & (F.col("_o_vfrom") <= F.col("_moment"))
     )
-    joined = facts.join(versions, cond, "left")
+    joined = step.join(open_ended, in_open, "left")
     return joined.select(
-        *[c for c in facts.columns if c != "_moment"],
-        prefix_from,
-        *[F.col(f"_v_{a}").alias(a) for a in attributes],
+        *[c for c in facts.columns],
+        F.coalesce("_c_vfrom", "_o_vfrom").alias(prefix_from),
+        *[F.coalesce(f"_c_v_{a}", f"_o_v_{a}").alias(a) for a in attributes],
     )
 
 

@@ -93,3 +93,26 @@ def test_attach_version_keeps_fact_rows(spark):
     got = sorted(((r.order_date, r.zip) for r in out.collect()), key=str)
     assert got == sorted([(dt.date(2021, 1, 20), "11111"), (dt.date(2021, 2, 1), "22222"),
                           (dt.date(2020, 12, 1), None), (dt.date(2021, 1, 2), None), (None, None)], key=str)
+
+
+def test_attach_version_matches_brute_force_across_years(spark):
+    from pyspark.sql import functions as F
+
+    starts = [dt.datetime(2019, 6, 1), dt.datetime(2020, 6, 1), dt.datetime(2021, 1, 1),
+              dt.datetime(2021, 1, 1, 0, 0, 1), dt.datetime(2021, 3, 1), dt.datetime(2022, 7, 9)]
+    rows = [(1, f"z{i}", s, starts[i + 1] if i + 1 < len(starts) else None) for i, s in enumerate(starts)]
+    versions = spark.createDataFrame(rows, "customer_id bigint, zip string, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    days = [dt.date(2019, 1, 1), dt.date(2019, 6, 1), dt.date(2020, 12, 31), dt.date(2021, 1, 1),
+            dt.date(2021, 2, 28), dt.date(2021, 3, 1), dt.date(2022, 7, 8), dt.date(2022, 7, 9), dt.date(2030, 1, 1)]
+    facts = spark.createDataFrame([(1, d) for d in days] * 3, "customer_id bigint, order_date date")
+    out = history.attach_version(facts, versions, "customer_id", F.col("order_date").cast("timestamp_ntz"), ["zip"])
+
+    def expected(day):
+        moment = dt.datetime(day.year, day.month, day.day)
+        for _, zip_code, start, end in rows:
+            if start <= moment and (end is None or moment < end):
+                return zip_code
+        return None
+
+    got = sorted((r.order_date, r.zip) for r in out.collect())
+    assert got == sorted((d, expected(d)) for d in days * 3)
