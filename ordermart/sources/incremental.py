@@ -26,16 +26,26 @@ def loaded_files(load_runs: DataFrame, target: str = FACT_TARGET) -> DataFrame:
     )
 
 
+def landing_mark(raw: DataFrame, load_runs: DataFrame, target: str = FACT_TARGET):
+    """The latest ``landed_at`` of lines whose file is loaded into ``target`` (or None).
+
+    One small aggregate over two columns; a single value reaches Spark's driver.
+    """
+    loaded = raw.select("source_file", "landed_at").join(loaded_files(load_runs, target), "source_file", "left_semi")
+    return loaded.agg(F.max("landed_at")).first()[0]
+
+
 def rows_after_mark(raw: DataFrame, load_runs: DataFrame, target: str = FACT_TARGET) -> DataFrame:
     """Lines that landed after the last loaded file (all lines when nothing is loaded).
 
-    The mark is the latest ``landed_at`` of lines whose file is loaded; it is one value
-    (a scalar subquery), so the lines are filtered without a join or a shuffle.
+    The mark is computed first and applied as a literal, so the filter is pushed into
+    the Parquet scan: row groups whose ``landed_at`` statistics lie at or before the
+    mark are skipped, and an incremental run reads little more than the new files.
     """
-    mark = raw.join(loaded_files(load_runs, target), "source_file", "left_semi").agg(
-        F.max("landed_at").alias("mark")
-    )
-    return raw.filter(F.coalesce(F.col("landed_at") > mark.scalar(), F.lit(True)))
+    mark = landing_mark(raw, load_runs, target)
+    if mark is None:
+        return raw
+    return raw.filter(F.col("landed_at") > F.to_timestamp_ntz(F.lit(mark.isoformat(sep=" "))))
 
 
 def pending_lines(raw: DataFrame, load_runs: DataFrame, target: str = FACT_TARGET) -> DataFrame:

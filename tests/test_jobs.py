@@ -99,3 +99,18 @@ def test_scale_settings_bound_the_shuffle():
     assert scale_settings(10 * 2**20)["spark.sql.shuffle.partitions"] == "200"
     assert scale_settings(100 * 2**40)["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
     assert scale_settings(100 * 2**30)["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_rows_after_mark_uses_landing_not_order_date(spark):
+    from ordermart.sources import incremental
+
+    t = dt.datetime(2021, 1, 1, 10, 0, 0, 123456)
+    rows = [line(source_file="a", landed_at=t), line(item_id="8", source_file="b", landed_at=t + dt.timedelta(seconds=1),
+                                                      order_date="1/1/2019")]
+    raw = raw_frame(spark, rows)
+    none_loaded = spark.createDataFrame([], "run_id bigint, target string, source_file string, status string")
+    assert incremental.rows_after_mark(raw, none_loaded).count() == 2
+    runs = spark.createDataFrame([(1, "fact_orders", "a", "succeeded"), (2, "fact_orders", "b", "failed")],
+                                 "run_id bigint, target string, source_file string, status string")
+    later = incremental.rows_after_mark(raw, runs).collect()
+    assert [r.source_file for r in later] == ["b"]
