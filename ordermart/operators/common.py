@@ -14,3 +14,12 @@ def with_global_value(df: DataFrame, value: DataFrame, name: str) -> DataFrame:
     joined nor shuffled for it.
     """
     return df.withColumn(name, value.select(F.col(value.columns[0])).scalar())
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's shared checkpoint folder and cut its lineage, so
+    several later uses read it instead of recomputing it."""
+    from ordermart.session import shared_folder
+
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 from ordermart.columns import EXPORT_COLUMNS
 from ordermart.functions.money import exact_sum, round_decimal
 from ordermart.functions.parsing import month_start, parse_integer
-from ordermart.operators.common import with_global_value
-from ordermart.session import shared_folder
+from ordermart.operators.common import materialize, with_global_value
 
 DEFAULT_SEGMENTS = 4
 DEFAULT_SEED = 7
@@ -38,26 +37,24 @@ HOLDOUT_BUCKETS = 10
 TRAIN_BUCKETS = 8
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's shared checkpoint folder and cut its lineage."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def customer_features(cleaned: DataFrame) -> DataFrame:
     """Recency (days before the latest order date in the data), frequency (distinct
-    orders) and spend (revenue) per customer."""
-    per_customer = (
-        cleaned.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.max("order_date").alias("_last"),
-            F.count_distinct("order_id").alias("orders"),
-            exact_sum("total_amount").alias("_revenue"),
-        )
+    orders) and spend (revenue) per customer.
+
+    Lines are aggregated per customer once, keeping a group for lines without a
+    customer so that the latest order date covers every line; that small table is
+    checkpointed, and the latest date is read from it rather than from the lines.
+    """
+    per_order = cleaned.groupBy("customer_id", "order_id").agg(
+        F.max("order_date").alias("_last"), exact_sum("total_amount").alias("_revenue")
     )
-    latest = cleaned.agg(F.max("order_date").alias("latest"))
-    out = with_global_value(per_customer, latest, "_latest")
+    per_customer = materialize(per_order.groupBy("customer_id").agg(
+        F.max("_last").alias("_last"),
+        F.count("order_id").alias("orders"),
+        F.sum("_revenue").alias("_revenue"),
+    ))
+    latest = per_customer.agg(F.max("_last").alias("latest"))
+    out = with_global_value(per_customer.filter(F.col("customer_id").isNotNull()), latest, "_latest")
     return out.select(
         "customer_id",
         F.datediff("_latest", "_last").cast("int").alias("recency_days"),

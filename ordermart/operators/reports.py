@@ -23,7 +23,7 @@ from ordermart.functions.money import (
 )
 from ordermart.functions.parsing import month_start
 from ordermart.operators.cleaning import cleaned_cte
-from ordermart.operators.common import with_global_value
+from ordermart.operators.common import materialize, with_global_value
 
 DEFAULT_TREND_CATEGORIES = ("Books", "Toys", "Audio")
 DEFAULT_TREND_PAYMENT_METHODS = ("cod", "card")
@@ -191,23 +191,25 @@ def product_rank_in_category(cleaned: DataFrame, top: int = 5) -> DataFrame:
 def customer_lifetime_summary(cleaned: DataFrame) -> DataFrame:
     """Per customer: first and last order date, orders, lines, revenue and recency.
 
-    Recency is counted in days up to the latest order date anywhere in the data; that
-    single value is a one-row aggregate broadcast to every customer row.
+    Recency is counted in days up to the latest order date anywhere in the data.  Lines
+    are aggregated per customer once, with a group for lines without a customer so the
+    latest date covers every line; that table is checkpointed and the latest date is a
+    scalar subquery over it, not a second pass over the lines.
     """
     orders = _per_order(
-        cleaned.filter(F.col("customer_id").isNotNull()), ["customer_id"],
+        cleaned, ["customer_id"],
         _first=F.min("order_date"), _last=F.max("order_date"),
         _lines=F.count(F.lit(1)), _revenue=exact_sum("total_amount"),
     )
-    per_customer = orders.groupBy("customer_id").agg(
+    per_customer = materialize(orders.groupBy("customer_id").agg(
         F.min("_first").alias("first_order_date"),
         F.max("_last").alias("last_order_date"),
         F.count("order_id").alias("orders"),
         F.sum("_lines").alias("lines"),
         round_decimal(F.sum("_revenue")).alias("revenue"),
-    )
-    latest = cleaned.agg(F.max("order_date").alias("latest"))
-    out = with_global_value(per_customer, latest, "_latest")
+    ))
+    latest = per_customer.agg(F.max("last_order_date").alias("latest"))
+    out = with_global_value(per_customer.filter(F.col("customer_id").isNotNull()), latest, "_latest")
     return out.select(
         "customer_id", "first_order_date", "last_order_date", "orders", "lines", "revenue",
         F.datediff("_latest", "last_order_date").cast("int").alias("recency_days"),
