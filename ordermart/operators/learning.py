@@ -102,9 +102,10 @@ def category_revenue_forecast(cleaned: DataFrame, horizon: int = FORECAST_HORIZO
     with data, from a least-squares linear trend over the category's monthly revenue.
 
     A category with a single month is forecast flat at that month's revenue;
-    forecasts are not negative.
+    forecasts are not negative.  The monthly table (categories times months) is
+    checkpointed, so finding the last month does not recompute it.
     """
-    monthly = monthly_category_revenue(cleaned)
+    monthly = materialize(monthly_category_revenue(cleaned))
     last = monthly.agg(F.max("month").alias("last_month"))
     indexed = with_global_value(monthly, last, "_last").withColumn(
         "t", F.months_between("month", "_last").cast("double")
