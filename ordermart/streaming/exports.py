@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,7 +81,12 @@ def _batch_path(root: str, store: str, batch_id: int) -> str:
 
 
 def _init_store(spark: SparkSession, root: str, store: str, schema: T.StructType) -> None:
-    """Create a store with an empty batch -1, so it can always be read."""
+    """Create a store with an empty batch -1 (once), so it can always be read."""
+    try:
+        spark.read.schema(schema).parquet(_batch_path(root, store, -1))
+        return
+    except AnalysisException:
+        pass
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(_batch_path(root, store, -1))
 
 
