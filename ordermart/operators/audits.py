@@ -40,24 +40,21 @@ STEP_NAMES = [
 ]
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in columns])
-
-
 def classify_lines(raw: DataFrame) -> DataFrame:
     """Distinct export lines with ``_copies`` (their multiplicity) and ``reason``.
 
     Identical lines are counted with a hash aggregate (partial counts map-side).  The
-    survivor of each key comes from ``dedup_by_key`` and is matched back on all 36
-    columns; distinct lines are unique on those, so that join has no hot key even when
-    one order id holds most lines.
+    survivor of each key comes from ``dedup_by_key`` and is matched back on the whole
+    line as one struct key (NULL fields compare equal inside a struct); distinct lines
+    are unique on it, so that join has no hot key even when one order id holds most
+    lines.
     """
     counted = export_rows(raw).groupBy(*EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    survivors = dedup_by_key(counted.select(*EXPORT_COLUMNS)).withColumn("_survivor", F.lit(True))
-    s = survivors.alias("s")
-    c = counted.alias("c")
-    tagged = c.join(s, _null_safe_match(c, s, EXPORT_COLUMNS), "left").select(
-        *[F.col(f"c.{x}") for x in EXPORT_COLUMNS], F.col("c._copies"), F.col("s._survivor")
+    survivors = dedup_by_key(counted.select(*EXPORT_COLUMNS)).select(
+        F.struct(*EXPORT_COLUMNS).alias("_line"), F.lit(True).alias("_survivor")
+    )
+    tagged = counted.withColumn("_line", F.struct(*EXPORT_COLUMNS)).join(survivors, "_line", "left").select(
+        *EXPORT_COLUMNS, "_copies", "_survivor"
     )
     total = parse_number("total")
     value = parse_number("value")
