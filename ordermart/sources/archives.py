@@ -42,9 +42,10 @@ UNPACKED_SCHEMA = T.StructType(
 _OUT_COLUMNS = UNPACKED_SCHEMA.fieldNames()
 _BATCH_ROWS = 10_000
 
-# The unpacking functions run in executor Python workers; shipping them by value means
-# executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# The unpacking functions (and the package helpers they call) run in executor Python
+# workers; shipping the package's code by value means executors need not have it
+# installed.
+cloudpickle.register_pickle_by_value(sys.modules["ordermart"])
 
 
 def _member_rows(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> list[list[str | None]]:
