@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.llm import bpe, license_scan, secret_scan
+from ordermart.llm import bpe, exact_dedup, license_scan, line_dedup, secret_scan, simhash
 from ordermart.sources.tables import read_table
 
 
@@ -30,3 +30,18 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices and tags found in all documents."""
     return license_scan.license_report(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprints of all documents and their groups of near copies."""
+    return simhash.fingerprint_report(read_table(spark, tables_dir, "documents"))
+
+
+def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents with the same text, and the one of each group that stays."""
+    return exact_dedup.duplicate_groups(read_table(spark, tables_dir, "documents"))
+
+
+def clean_web_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text of all web pages without the lines that their site repeats."""
+    return line_dedup.clean_pages(read_table(spark, tables_dir, "pages"))

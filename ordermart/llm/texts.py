@@ -22,7 +22,7 @@ cloudpickle.register_pickle_by_value(sys.modules["ordermart"])
 
 # Output rows are sent on once they hold about this many values, so a batch of long
 # texts does not gather all its results in memory.
-_VALUES_PER_BATCH = 2_000_000
+_VALUES_PER_BATCH = 500_000
 
 
 def column(name: str):
