@@ -7,7 +7,7 @@ only once, the text is unique and its row passes straight through. What remains,
 copies and a few chance hits, is grouped by SHA-256.
 
 The filter has at least 32 bits a text and is split into 64-bit words. Only words with a
-repeated bit are stored. If they take less than ``BROADCAST_BYTES`` they are sent to all
+repeated bit are stored. If they take less than the bound of ``small_side`` they are sent to all
 tasks, otherwise the lookup is an ordinary join.
 
 Defined results for odd rows: a null text counts as empty. Of equal texts the row with the
@@ -20,12 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.texts import column
+from ordermart.llm.texts import column, small_side
 from ordermart.operators.common import materialize
 
 BITS_PER_TEXT = 32
-BROADCAST_BYTES = 64 * 1024 * 1024
-_WORD_BYTES = 40  # of a filter word in a join's hash table, about
 
 
 def _word(hashed: str, words: int) -> Column:
@@ -44,11 +42,10 @@ def repeated_bits(hashes: DataFrame, hashed: str, words: int) -> DataFrame:
     return repeated.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
 
 
-def maybe_repeated(rows: DataFrame, hashed: str, filter_words: DataFrame, words: int, broadcast: bool) -> DataFrame:
+def maybe_repeated(rows: DataFrame, hashed: str, filter_words: DataFrame, words: int) -> DataFrame:
     """Second pass: ``rows`` with ``maybe``, false where the text is certainly unique."""
-    looked_up = F.broadcast(filter_words) if broadcast else filter_words
     first, second = (F.getbit("bits", b) == 1 for b in _bits(hashed))
-    found = rows.withColumn("word", _word(hashed, words)).join(looked_up, "word", "left")
+    found = rows.withColumn("word", _word(hashed, words)).join(small_side(filter_words), "word", "left")
     return found.withColumn("maybe", F.coalesce(first & second, F.lit(False))).drop("word", "bits")
 
 
@@ -63,8 +60,7 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     )
     words = max(1, rows.count() * BITS_PER_TEXT // 64)
     filter_words = materialize(repeated_bits(rows, "hash", words))
-    small = filter_words.count() * _WORD_BYTES <= BROADCAST_BYTES
-    rows = maybe_repeated(rows, "hash", filter_words, words, small)
+    rows = maybe_repeated(rows, "hash", filter_words, words)
     # Distinct single rows pass; the others meet the rows of the same text.
     unique = rows.filter(~F.col("maybe")).select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"

@@ -20,12 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.llm.texts import column
+from ordermart.llm.texts import column, small_side
 from ordermart.operators.common import materialize
 
 MAX_RATIO = 0.1
 MIN_PAGES = 5
-BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _hash(line: Column) -> Column:
@@ -67,10 +66,7 @@ def drop_boilerplate_lines(
     ``dropped`` names a column to add with the number of lines taken out.
     """
     repeated = materialize(boilerplate(pages, site, text, max_ratio, min_pages))
-    size = repeated.agg(F.sum(F.size("repeated") * 8 + F.length("site") + 64)).first()[0] or 0
-    repeated = repeated.select(F.col("site").alias("\u0000site"), F.col("repeated").alias("\u0000repeated"))
-    if size <= BROADCAST_BYTES:
-        repeated = F.broadcast(repeated)
+    repeated = small_side(repeated.toDF("\u0000site", "\u0000repeated"))
     same_site = F.coalesce(column(site).cast("string"), F.lit("\u0000null")) == F.col("\u0000site")
     marked = pages.join(repeated, same_site, "left")
     lines, bad = _lines(column(text)), F.col("\u0000repeated")

@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.llm import bpe, exact_dedup, license_scan, line_dedup, secret_scan, simhash
+from ordermart.llm import bpe, exact_dedup, license_scan, line_dedup, passages, secret_scan, simhash
 from ordermart.sources.tables import read_table
 
 
@@ -45,3 +45,8 @@ def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_web_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text of all web pages without the lines that their site repeats."""
     return line_dedup.clean_pages(read_table(spark, tables_dir, "pages"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of all documents without long passages that occur more than once."""
+    return passages.passage_report(read_table(spark, tables_dir, "documents"))

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from ordermart.llm import components, exact_dedup, line_dedup, simhash
+from ordermart.llm import components, exact_dedup, line_dedup, passages, simhash, texts
 
 WORDS = [a + b for a in "abcdefghij" for b in ("an", "or", "ti", "en", "sch")]
 
@@ -117,19 +117,19 @@ def test_empty_tables(documents):
     assert line_dedup.drop_boilerplate_lines(empty).collect() == []
 
 
-@pytest.mark.parametrize("bound", [exact_dedup.BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("bound", [texts.BROADCAST_BYTES, 0])
 def test_equal_texts_keep_the_largest_id(documents, monkeypatch, bound):
-    monkeypatch.setattr(exact_dedup, "BROADCAST_BYTES", bound)
+    monkeypatch.setattr(texts, "BROADCAST_BYTES", bound)
     rng = random.Random(1)
-    texts = [None, "", "hot"] + ["hot"] * 50 + [f"t{rng.randrange(300)}" for _ in range(500)] + ["Hot", "hot "]
-    rows = exact_dedup.duplicate_groups(documents(texts)).collect()
+    given = [None, "", "hot"] + ["hot"] * 50 + [f"t{rng.randrange(300)}" for _ in range(500)] + ["Hot", "hot "]
+    rows = exact_dedup.duplicate_groups(documents(given)).collect()
     same = defaultdict(list)
-    for i, t in enumerate(texts):
+    for i, t in enumerate(given):
         same[t or ""].append(i)
-    assert len(rows) == len(texts)
+    assert len(rows) == len(given)
     for r in rows:
-        ids = same[texts[r["doc_id"]] or ""]
-        digest = hashlib.sha256((texts[r["doc_id"]] or "").encode()).hexdigest()
+        ids = same[given[r["doc_id"]] or ""]
+        digest = hashlib.sha256((given[r["doc_id"]] or "").encode()).hexdigest()
         assert tuple(r) == (r["doc_id"], max(ids), len(ids), r["doc_id"] == max(ids), digest)
 
 
@@ -161,3 +161,34 @@ def test_web_pages_as_lines(spark):
     found = {r["page_id"]: tuple(r)[1:] for r in out.collect()}
     assert found[3] == ("site.example", "own 3", 2)
     assert found[99] == (None, None, 0) and found[98] == (None, "", 0)
+
+
+def simple_removal(given: list[bytes], length: int) -> list[list[tuple[int, int]]]:
+    starts = Counter(t[i : i + length] for t in given for i in range(len(t) - length + 1))
+    runs = []
+    for t in given:
+        covered = sorted({j for i in range(len(t) - length + 1) if starts[t[i : i + length]] > 1 for j in range(i, i + length)})
+        runs.append([(a, b) for a, b in zip([c for c in covered if c - 1 not in set(covered)], [c + 1 for c in covered if c + 1 not in set(covered)])])
+    return runs
+
+
+@pytest.mark.parametrize("seed, length, segment", [(1, 400, 1 << 20), (2, 20, 64), (3, 8, 50), (4, 40, 97)])
+def test_repeated_passages_match_brute_force(documents, monkeypatch, seed, length, segment):
+    monkeypatch.setattr(passages, "_SEGMENT", segment)
+    rng = random.Random(seed)
+    words = lambda n: " ".join(rng.choice(WORDS) + rng.choice("äé ") for _ in range(n))
+    shared = [words(length // 3) for _ in range(4)]
+    given = [None, "", "ab" * length, "ab" * length + "x", words(length)]
+    for _ in range(25):
+        piece = rng.choice(shared)
+        cut = rng.randrange(len(piece) // 2)
+        given.append(words(rng.randrange(length)) + piece[cut:] + words(rng.randrange(30)) + rng.choice(["", piece, shared[0][:-cut or None]]))
+    given += [given[7], given[8]]
+    out = passages.remove_repeated_passages(documents(given), ["doc_id"], length=length)
+    rows = {r["doc_id"]: r for r in out.collect()}
+    data = [(t or "").encode() for t in given]
+    assert len(rows) == len(given)
+    for i, runs in enumerate(simple_removal(data, length)):
+        assert list(zip(rows[i]["run_starts"], rows[i]["run_ends"])) == runs, i
+        kept = b"".join(data[i][a:b] for a, b in zip([0, *(r[1] for r in runs)], [*(r[0] for r in runs), len(data[i])]))
+        assert (rows[i]["n_bytes"], bytes(rows[i]["rest"])) == (len(data[i]), kept)
