@@ -27,7 +27,7 @@ _VALUES_PER_BATCH = 500_000
 
 # Tables up to this size may be sent to every task.
 BROADCAST_BYTES = 64 * 1024 * 1024
-_ROW_BYTES = 24  # what a row of a join's hash table takes besides its values, about
+_ROW_BYTES = 48  # what a row of a join's hash table takes besides its values, about
 
 
 def column(name: str):
