@@ -97,4 +97,5 @@ def site_name(url: Column) -> Column:
 def clean_pages(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per web page: its host, its text without the host's boilerplate, and lines dropped."""
     shown = pages.select("page_id", site_name(F.col("url")).alias("host"), page_lines(F.col("html")).alias("text"))
-    return drop_boilerplate_lines(shown, "host", "text", max_ratio, min_pages, dropped="n_dropped")
+    # Reading the HTML takes most of the time, and the text is needed more than once.
+    return drop_boilerplate_lines(materialize(shown), "host", "text", max_ratio, min_pages, dropped="n_dropped")
