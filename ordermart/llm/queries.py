@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermart.llm import bpe, exact_dedup, license_scan, line_dedup, passages, secret_scan, simhash
+from ordermart.llm import bpe, exact_dedup, license_scan, line_dedup, packing, passages, secret_scan, simhash, toxicity
 from ordermart.sources.tables import read_table
 
 
@@ -50,3 +50,15 @@ def clean_web_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of all documents without long passages that occur more than once."""
     return passages.passage_report(read_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents tokenised and packed into sequences of 2048 tokens."""
+    with open(tokenizer_file("word_bpe_49k.json", tokenizers), encoding="utf-8") as f:
+        vocabulary = f.read()
+    return packing.packed_documents(read_table(spark, tables_dir, "documents"), vocabulary)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity scores of all documents, by a model learnt from two thirds of the labels."""
+    return toxicity.toxicity_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
