@@ -37,7 +37,7 @@ CLOSING_TOKEN = 0
 MAX_STEPS = 30_000
 _FILLINGS = 2
 _TRIES = 400
-_WORDS_HELD = 300_000
+_WORDS_HELD = 800_000
 _LONG_WORD = 60
 
 # A number of sequences filled alike, and how many pieces of each length one of them has.
@@ -47,31 +47,49 @@ Filling = tuple[int, dict[int, int]]
 class WordIds(dict):
     """Token ids of words, as little-endian 32-bit integers; a word is tokenised once.
 
-    The vocabulary drops white space and no token spans it, so the ids of a text are those
-    of its words. New words are tokenised together, with a mark between them.
+    The vocabulary has small letters alone, drops white space, and no token spans it, so the
+    ids of a text are those of its words in lower case. New words are tokenised together. A
+    word of letters ends with its first token that the vocabulary marks as an end; between
+    others a mark is set. A full stop or comma after letters is a word of its own.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        known = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.ends = np.zeros(max(known.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in known.items() if token.endswith("</w>")]] = True
         self.mark = "\x01"
         (self.mark_id,) = self._ids(self.mark)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
-    def text_ids(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
+    def _learn(self, words: list[str]) -> None:
+        letters = [w for w in words if w.isalpha()]
+        ids = self._ids(" ".join(letters))
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        if len(ends) == len(letters):
+            data, starts = ids.tobytes(), [0, *ends.tolist()]
+            self.update((w, data[4 * a : 4 * b]) for w, a, b in zip(letters, starts, starts[1:]))
+            words = [w for w in words if not w.isalpha()]
+        plain = [w for w in words if self.mark not in w]
+        ids = self._ids(f" {self.mark} ".join(plain))
+        parts = np.split(ids, np.flatnonzero(ids == self.mark_id))
+        self.update(zip(plain, (p[i > 0 :].tobytes() for i, p in enumerate(parts))))
+        self.update((w, self._ids(w).tobytes()) for w in words if self.mark in w)
+
+    def text_ids(self, text: bytes) -> bytes:
+        words = text.lower().decode("utf-8", "replace").replace("\n", " ").split(" ")
         new = {w for w in words if w not in self}
         if new:
             if len(self) + len(new) > _WORDS_HELD:
                 self.clear()
                 new = set(words)
-            plain = [w for w in new if self.mark not in w]
-            ids = self._ids(f" {self.mark} ".join(plain))
-            parts = np.split(ids, np.flatnonzero(ids == self.mark_id))
-            self.update(zip(plain, (p[i > 0 :].tobytes() for i, p in enumerate(parts))))
-            self.update((w, self._ids(w).tobytes()) for w in new if self.mark in w)
+            stopped = [w for w in new if w[-1:] in (".", ",") and w[:-1].isalpha()]
+            parts = new.difference(stopped).union(w[:-1] for w in stopped).union(".,")
+            self._learn([w for w in parts if w not in self])
+            self.update((w, self[w[:-1]] + self[w[-1]]) for w in stopped)
         found = b"".join(map(self.__getitem__, words))
         for word in new:
             if len(word) > _LONG_WORD:
@@ -88,7 +106,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, keep: list[str], text: str =
         closing = np.array([CLOSING_TOKEN], dtype="<u4").tobytes()
 
         def cut(data: bytes):
-            ids = words.text_ids(data.decode("utf-8", "replace")) + closing
+            ids = words.text_ids(data) + closing
             parts = [ids[i : i + 4 * size] for i in range(0, len(ids), 4 * size)]
             return [len(p) // 4 for p in parts], [zlib.crc32(p) for p in parts]
 

@@ -81,10 +81,11 @@ def test_word_ids_are_those_of_the_whole_text():
     tokenizer.encode_special_tokens = True
     words = packing.WordIds(vocabulary)
     texts = ["", " ", "It's  A test,\n\nwe'll see", "a \x01 b\x01c", "Ünï ́x é 日本 \U0001f600", "ΟΔΟΣ ΣΑΣ. İx",
-             "x" * 500 + " <|endoftext|> a b\tc\x1cd e \r\n f", "same same <|startoftext|>x"]
+             "x" * 500 + " <|endoftext|> a b\tc\x1cd e \r\n f", "same same <|startoftext|>x",
+             "I\u0307 A\u030a, B\u0301. one, two. three.. (four). five., ., . \u02b0, \u0345. \u2160. x\u0301, ⅷ"]
     for text in texts + texts:
         ids = tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(words.text_ids(text), "<u4").tolist() == ids, text
+        assert np.frombuffer(words.text_ids(text.encode()), "<u4").tolist() == ids, text
 
 
 @pytest.mark.skipif(not os.path.exists(VOCABULARY), reason="no vocabulary files")
