@@ -6,8 +6,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ordermart.llm import bpe, exact_dedup, license_scan, line_dedup, packing, passages, secret_scan, simhash, toxicity
+from ordermart.llm import bpe, exact_dedup, license_scan, line_dedup, packing, passages, secret_scan, simhash, toxicity, vector_search
 from ordermart.sources.tables import read_table
 
 
@@ -16,6 +17,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def tokenizer_vocabulary(folder: str | None = None) -> str:
+    """The vocabulary that sequences are packed by."""
+    with open(tokenizer_file("word_bpe_49k.json", folder), encoding="utf-8") as f:
+        return f.read()
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Byte-level BPE token counts of all documents, with digests of ids and decoded texts."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
@@ -54,11 +61,14 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
     """All documents tokenised and packed into sequences of 2048 tokens."""
-    with open(tokenizer_file("word_bpe_49k.json", tokenizers), encoding="utf-8") as f:
-        vocabulary = f.read()
-    return packing.packed_documents(read_table(spark, tables_dir, "documents"), vocabulary)
+    return packing.packed_documents(read_table(spark, tables_dir, "documents"), tokenizer_vocabulary(tokenizers))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity scores of all documents, by a model learnt from two thirds of the labels."""
     return toxicity.toxicity_report(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 embeddings closest to each whose id is divisible by 20."""
+    return vector_search.nearest(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
