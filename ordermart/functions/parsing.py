@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end with \z, since $ would also match before a final line break.
 # Integer text: optional sign, digits, optional fraction; the fraction is cut off.
-INTEGER_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?$"
+INTEGER_PATTERN = r"^([+-]?[0-9]+)([.][0-9]+)?\z"
 # Decimal text: optional sign, digits with an optional fraction (or a bare fraction).
-NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 # The one spelling of not-a-number the export uses.
 NAN_TEXT = "NaN"
 # Month-first dates: one- or two-digit month and day, four-digit year.

@@ -33,6 +33,8 @@ REASONS = [
     "total_mismatch",     # step 7: total differs from value minus discount
 ]
 
+COPIES_AT_ONCE = 10_000
+
 # The cleaning steps as the run log names them.
 STEP_NAMES = [
     "dedup_rows", "dedup_by_key", "drop_required", "cast_and_parse",
@@ -78,10 +80,11 @@ def quarantine_rejected_lines(raw: DataFrame) -> DataFrame:
     equal the input row count.
     """
     classified = classify_lines(raw)
-    copies = classified.filter(F.col("_copies") > 1).select(
-        *EXPORT_COLUMNS,
-        F.explode(F.array_repeat(F.lit("duplicate_row"), (F.col("_copies") - 1).cast("int"))).alias("reason"),
-    )
+    # A line may be resent any number of times: its copies are made in chunks of bounded size.
+    chunks = F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies") - 1, F.lit(COPIES_AT_ONCE).cast("bigint")))
+    chunked = classified.filter(F.col("_copies") > 1).select(*EXPORT_COLUMNS, "_copies", chunks.alias("_from"))
+    here = F.least(F.col("_copies") - F.col("_from"), F.lit(COPIES_AT_ONCE).cast("bigint")).cast("int")
+    copies = chunked.select(*EXPORT_COLUMNS, F.explode(F.array_repeat(F.lit("duplicate_row"), here)).alias("reason"))
     rejected = classified.filter(F.col("reason").isNotNull()).select(*EXPORT_COLUMNS, "reason")
     return copies.unionByName(rejected)
 

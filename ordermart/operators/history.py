@@ -130,14 +130,32 @@ def as_of(history: DataFrame, moment: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
 
 
 def effective_intervals(history: DataFrame, key: str) -> DataFrame:
-    """Versions with ``_effective_to``: their end, cut at the next version's start, so a
-    key's intervals never overlap even in damaged history (the later start wins)."""
-    w = Window.partitionBy(key).orderBy(F.col("valid_from").asc(), F.col("valid_to").asc_nulls_last())
-    next_start = F.lead("valid_from").over(w)
-    effective_to = F.when(F.col("valid_to").isNull(), next_start).otherwise(
-        F.least(F.col("valid_to"), F.coalesce(next_start, F.col("valid_to")))
+    """Versions with the time (``_effective_from`` to ``_effective_to``) in which they count.
+
+    At any moment the latest-starting version that is valid counts.  In a sound history
+    that is each version's own interval.  Where versions of a key overlap, its time is cut
+    at every start and end, and each piece goes to the version that counts there; only
+    such keys pair their versions.  Empty intervals never count.
+    """
+    end = F.coalesce(F.col("valid_to"), F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz"))
+    sound = history.filter(F.col(key).isNotNull() & (end > F.col("valid_from")))
+    before = Window.partitionBy(key).orderBy("valid_from", end).rowsBetween(Window.unboundedPreceding, -1)
+    overlapping = (
+        sound.select(key, "valid_from", F.max(end).over(before).alias("_prior_end"))
+        .filter(F.col("valid_from") < F.col("_prior_end")).select(key).distinct()
+    )
+    own = sound.join(overlapping, key, "left_anti").select(
+        *history.columns, F.col("valid_from").alias("_effective_from"), F.col("valid_to").alias("_effective_to")
+    )
+    mixed = sound.join(overlapping, key, "left_semi").select(*history.columns)
+    cuts = mixed.select(key, F.explode(F.array("valid_from", "valid_to")).alias("_effective_from"))
+    cuts = cuts.filter("_effective_from IS NOT NULL").distinct().withColumn(
+        "_effective_to", F.lead("_effective_from").over(Window.partitionBy(key).orderBy("_effective_from"))
     )
-    return history.withColumn("_effective_to", effective_to)
+    valid = (F.col("valid_from") <= F.col("_effective_from")) & (end > F.col("_effective_from"))
+    latest = F.max_by(F.struct(*history.columns), F.struct(F.col("valid_from"), end)).alias("_version")
+    pieces = mixed.join(cuts, key).filter(valid).groupBy(key, "_effective_from", "_effective_to").agg(latest)
+    return own.unionByName(pieces.select("_version.*", "_effective_from", "_effective_to"))
 
 
 def attach_version(
@@ -165,12 +183,13 @@ def attach_version(
     versions = effective_intervals(history, key).select(
         F.col(key).alias("_vkey"),
         F.col("valid_from").alias("_vfrom"),
+        F.col("_effective_from").alias("_vstart"),
         F.col("_effective_to").alias("_vto"),
         *[F.col(a).alias(f"_v_{a}") for a in attributes],
     )
     last_covered = F.col("_vto") - F.expr("INTERVAL 1 MICROSECOND")
-    closed = versions.filter(F.col("_vto").isNotNull() & (F.col("_vto") > F.col("_vfrom"))).withColumn(
-        "_vyear", F.explode(F.sequence(F.year("_vfrom"), F.year(last_covered)))
+    closed = versions.filter(F.col("_vto").isNotNull() & (F.col("_vto") > F.col("_vstart"))).withColumn(
+        "_vyear", F.explode(F.sequence(F.year("_vstart"), F.year(last_covered)))
     )
     open_ended = versions.filter(F.col("_vto").isNull())
     closed_cols = {c: f"_c{c}" for c in closed.columns}
@@ -182,14 +201,14 @@ def attach_version(
     in_closed = (
         (F.col(key) == F.col("_c_vkey"))
         & (F.year("_moment") == F.col("_c_vyear"))
-        & (F.col("_c_vfrom") <= F.col("_moment"))
+        & (F.col("_c_vstart") <= F.col("_moment"))
         & (F.col("_moment") < F.col("_c_vto"))
     )
     step = with_moment.join(closed, in_closed, "left")
     in_open = (
         F.col("_c_vkey").isNull()
         & (F.col(key) == F.col("_o_vkey"))
-        & (F.col("_o_vfrom") <= F.col("_moment"))
+        & (F.col("_o_vstart") <= F.col("_moment"))
     )
     joined = step.join(open_ended, in_open, "left")
     return joined.select(
@@ -237,15 +256,17 @@ def integrity_problems(history: DataFrame, key: str, table_name: str) -> DataFra
 
 def dimension_orphans(facts: DataFrame, key: str, dimension_keys: DataFrame, name: str) -> DataFrame:
     """One row for a dimension: fact rows whose non-NULL key has no dimension row, the
-    distinct such keys, and fact rows with a NULL key."""
+    distinct such keys, and fact rows with a NULL key.  Rows are counted per key before the
+    join, so a key with very many rows meets its dimension row once."""
     known = dimension_keys.select(F.col(dimension_keys.columns[0]).alias(key)).distinct().withColumn("_known", F.lit(True))
-    flagged = facts.select(key).join(known, key, "left")
+    counts = facts.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).join(known, key, "left")
     missing = F.col(key).isNotNull() & F.col("_known").isNull()
-    return flagged.agg(
+    rows = lambda which: F.coalesce(F.sum(F.when(which, F.col("_rows"))), F.lit(0)).cast("bigint")
+    return counts.agg(
         F.lit(name).alias("dimension"),
-        F.count_if(missing).cast("bigint").alias("missing_rows"),
-        F.count_distinct(F.when(missing, F.col(key))).alias("missing_keys"),
-        F.count_if(F.col(key).isNull()).cast("bigint").alias("null_keys"),
+        rows(missing).alias("missing_rows"),
+        F.count_if(missing).cast("bigint").alias("missing_keys"),
+        rows(F.col(key).isNull()).alias("null_keys"),
     )
 
 

@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from ordermart.functions.money import (
     exact_count,
     exact_sum,
+    large_sum,
     mean_of_parts,
     round_decimal,
     rounded_mean,
     rounded_sum,
+    total_of,
 )
 from ordermart.functions.parsing import month_start
 from ordermart.operators.cleaning import cleaned_cte
@@ -49,25 +51,25 @@ def monthly_summary(cleaned: DataFrame) -> DataFrame:
     keys = ["category", "payment_method", "month"]
     orders = _per_order(
         cleaned.withColumn("month", month_start("order_date")), keys,
-        _revenue=exact_sum("total_amount"),
-        _qty=exact_sum("quantity"), _qty_n=exact_count("quantity"),
-        _price=exact_sum("unit_price"), _price_n=exact_count("unit_price"),
+        _revenue=exact_sum("total_amount"), _large=large_sum("total_amount"),
+        _qty=exact_sum("quantity"), _qty_n=exact_count("quantity"), _qty_large=large_sum("quantity"),
+        _price=exact_sum("unit_price"), _price_n=exact_count("unit_price"), _price_large=large_sum("unit_price"),
     )
     return orders.groupBy(*keys).agg(
         F.count("order_id").alias("orders_count"),
-        round_decimal(F.sum("_revenue")).alias("total_revenue"),
-        mean_of_parts(F.sum("_qty"), F.sum("_qty_n")).alias("avg_quantity"),
-        mean_of_parts(F.sum("_price"), F.sum("_price_n")).alias("avg_unit_price"),
+        total_of(F.sum("_revenue"), F.sum("_large")).alias("total_revenue"),
+        mean_of_parts(F.sum("_qty"), F.sum("_qty_n"), F.sum("_qty_large")).alias("avg_quantity"),
+        mean_of_parts(F.sum("_price"), F.sum("_price_n"), F.sum("_price_large")).alias("avg_unit_price"),
     )
 
 
 def _orders_lines_revenue(df: DataFrame, groups: list) -> DataFrame:
     """Distinct orders, lines and revenue per group, in two aggregation steps."""
-    orders = _per_order(df, groups, _lines=F.count(F.lit(1)), _revenue=exact_sum("total_amount"))
+    orders = _per_order(df, groups, _lines=F.count(F.lit(1)), _revenue=exact_sum("total_amount"), _large=large_sum("total_amount"))
     return orders.groupBy(*groups).agg(
         F.count("order_id").alias("orders"),
         F.sum("_lines").alias("lines"),
-        round_decimal(F.sum("_revenue")).alias("revenue"),
+        total_of(F.sum("_revenue"), F.sum("_large")).alias("revenue"),
     )
 
 
@@ -110,7 +112,7 @@ def filtered_trend(
 
 def customer_demographics(cleaned: DataFrame) -> DataFrame:
     """Customers, orders and revenue by gender and ten-year age band, as recorded per line."""
-    band = (F.floor(F.col("age") / 10) * 10).cast("int")
+    band = (F.floor(F.col("age") / 10).cast("double") * 10).try_cast("int")
     return (
         cleaned.filter(F.col("customer_id").isNotNull())
         .groupBy("gender", F.when(F.col("age").isNotNull() & ~F.isnan("age"), band).alias("age_band"))
@@ -134,18 +136,13 @@ def top_customers_by_revenue(cleaned: DataFrame, k: int = 10) -> DataFrame:
     that keeps ``k`` rows per partition, so no partition is ever sorted in full.
     """
     orders = _per_order(cleaned.filter(F.col("customer_id").isNotNull()), ["customer_id"],
-                        _revenue=exact_sum("total_amount"))
+                        _revenue=exact_sum("total_amount"), _large=large_sum("total_amount"))
     per_customer = orders.groupBy("customer_id").agg(
-        F.sum("_revenue").alias("_exact"), F.count("order_id").alias("orders")
-    )
-    top = per_customer.orderBy(F.col("_exact").desc_nulls_last(), F.col("customer_id").asc()).limit(k)
-    w = Window.orderBy(F.col("_exact").desc_nulls_last(), F.col("customer_id").asc())
-    return top.select(
-        F.row_number().over(w).cast("int").alias("rank"),
-        "customer_id",
-        "orders",
-        round_decimal(F.col("_exact")).alias("revenue"),
+        total_of(F.sum("_revenue"), F.sum("_large")).alias("revenue"), F.count("order_id").alias("orders")
     )
+    order = [F.col("revenue").desc_nulls_last(), F.col("customer_id").asc()]
+    top = per_customer.orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "customer_id", "orders", "revenue")
 
 
 def category_month_over_month(cleaned: DataFrame) -> DataFrame:
@@ -199,14 +196,14 @@ def customer_lifetime_summary(cleaned: DataFrame) -> DataFrame:
     orders = _per_order(
         cleaned, ["customer_id"],
         _first=F.min("order_date"), _last=F.max("order_date"),
-        _lines=F.count(F.lit(1)), _revenue=exact_sum("total_amount"),
+        _lines=F.count(F.lit(1)), _revenue=exact_sum("total_amount"), _large=large_sum("total_amount"),
     )
     per_customer = materialize(orders.groupBy("customer_id").agg(
         F.min("_first").alias("first_order_date"),
         F.max("_last").alias("last_order_date"),
         F.count("order_id").alias("orders"),
         F.sum("_lines").alias("lines"),
-        round_decimal(F.sum("_revenue")).alias("revenue"),
+        total_of(F.sum("_revenue"), F.sum("_large")).alias("revenue"),
     ))
     latest = per_customer.agg(F.max("last_order_date").alias("latest"))
     out = with_global_value(per_customer.filter(F.col("customer_id").isNotNull()), latest, "_latest")
@@ -563,10 +560,24 @@ GROUP BY 1, 2 HAVING count(*) >= 20
 """)
 
 
-def _spark_sql_mean(c: str) -> str:
+def _spark_sql_sums(c: str) -> tuple[str, str]:
+    """The exact sum of a column's values, and the sum of those too large for it."""
     exact = f"try_cast({c} AS decimal(38,10))"
-    s, k = f"sum({exact})", f"count({exact})"
-    return f"CASE WHEN {k} > 0 THEN signum({s}) * CAST((abs({s}) * 200 + {k}) div ({k} * 2) AS double) / 100 END"
+    return f"sum({exact})", f"sum(CASE WHEN {exact} IS NULL AND NOT isnan({c}) THEN {c} END)"
+
+
+def _spark_sql_total(c: str) -> str:
+    s, large = _spark_sql_sums(c)
+    total = f"CAST(round({s}, 2) AS double)"
+    return f"CASE WHEN {large} IS NULL THEN {total} ELSE coalesce({total}, 0) + {large} END"
+
+
+def _spark_sql_mean(c: str) -> str:
+    (s, large), k = _spark_sql_sums(c), f"count(CASE WHEN NOT isnan({c}) THEN {c} END)"
+    n, d = f"(abs({s}) * 200 + {k})", f"({k} * 2)"
+    exact = f"signum({s}) * CAST(({n} - {n} % {d}) / {d} AS double) / 100"
+    return f"""CASE WHEN {k} > 0 THEN CASE WHEN {large} IS NULL THEN {exact}
+            ELSE (coalesce(CAST({s} AS double), 0) + {large}) / {k} END END"""
 
 
 def monthly_summary_statement(view: str) -> str:
@@ -574,7 +585,7 @@ def monthly_summary_statement(view: str) -> str:
     return f"""
 SELECT category, payment_method, trunc(order_date, 'MM') AS month,
        count(DISTINCT order_id) AS orders_count,
-       CAST(round(sum(try_cast(total_amount AS decimal(38,10))), 2) AS double) AS total_revenue,
+       {_spark_sql_total('total_amount')} AS total_revenue,
        {_spark_sql_mean('quantity')} AS avg_quantity,
        {_spark_sql_mean('unit_price')} AS avg_unit_price
 FROM {view}

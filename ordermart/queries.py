@@ -135,7 +135,10 @@ def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagship report: distinct orders, revenue and mean quantity and price per category, payment method and month."""
-    return reports.monthly_summary(_cleaned(spark, tables_dir))
+    root, name = run_folder(spark, "monthly_summary"), f"monthly_summary_{run_tag()}"
+    tables.write_parquet(reports.monthly_summary(_cleaned(spark, tables_dir)), f"{root}/summary")
+    tables.overwrite_table(spark.read.parquet(f"{root}/summary"), name, f"{root}/{name}")
+    return spark.table(name)
 
 
 def distinct_order_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -282,7 +285,7 @@ def fact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact with customer, product, date and location attributes attached."""
-    cleaned = _cleaned(spark, tables_dir)
+    cleaned = _staged_cleaned(spark, tables_dir, run_folder(spark, "star_join"))
     return model.star_join(
         model.fact_orders(cleaned),
         model.dim_customers(cleaned),
@@ -324,30 +327,41 @@ def reconciliation_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- history: merges and checks of the versioned dimensions ---------------------------
 
+def _published(spark: SparkSession, merged: DataFrame, table: str) -> DataFrame:
+    """Write a merged dimension as the mart's new version, switch to it, and read it back."""
+    root, prefix = run_folder(spark, table), f"merged_{run_tag()}_"
+    mart_load.publish_table(spark, merged, table, root, prefix)
+    return mart_load.read_mart_table(spark, table, prefix).select(*merged.columns)
+
+
 def scd2_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The customer history merged with the current batch (pure; see the load jobs)."""
+    """The customer history merged with the current batch and published."""
     batch = model.customer_batch(_cleaned(spark, tables_dir))
     target = read_table(spark, tables_dir, "customer_history")
-    return history.scd2_merge(target, batch, "customer_id", CUSTOMER_ATTRIBUTES, merge_scope="customer_since")
+    merged = history.scd2_merge(target, batch, "customer_id", CUSTOMER_ATTRIBUTES, merge_scope="customer_since")
+    return _published(spark, merged, "dim_customers")
 
 
 def scd2_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product history merged with the current batch (type 2, scoped by category)."""
     batch = model.dim_products(_cleaned(spark, tables_dir))
     target = read_table(spark, tables_dir, "product_history")
-    return history.scd2_merge(target, batch, "item_id", PRODUCT_ATTRIBUTES, merge_scope="category")
+    merged = history.scd2_merge(target, batch, "item_id", PRODUCT_ATTRIBUTES, merge_scope="category")
+    return _published(spark, merged, "dim_products")
 
 
 def upsert_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The location dimension with the batch's zips replaced or added."""
     batch = model.location_batch(_cleaned(spark, tables_dir))
-    return history.upsert_by_key(read_table(spark, tables_dir, "location_current"), batch, "zip")
+    merged = history.upsert_by_key(read_table(spark, tables_dir, "location_current"), batch, "zip")
+    return _published(spark, merged, "dim_location")
 
 
 def merge_dates_by_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The date dimension merged with observed dates, scoped by month name."""
     batch = model.dim_date(_cleaned(spark, tables_dir))
-    return history.merge_by_scope(read_table(spark, tables_dir, "date_current"), batch, "date", "month")
+    merged = history.merge_by_scope(read_table(spark, tables_dir, "date_current"), batch, "date", "month")
+    return _published(spark, merged, "dim_date")
 
 
 def customer_change_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -389,7 +403,7 @@ def location_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_dimension_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact lines whose customer, product or date has no current dimension row."""
-    facts = model.fact_orders(_cleaned(spark, tables_dir))
+    facts = model.fact_orders(_staged_cleaned(spark, tables_dir, run_folder(spark, "fact_dimension_orphans")))
     open_customers = read_table(spark, tables_dir, "customer_history").filter(F.col("valid_to").isNull())
     open_products = read_table(spark, tables_dir, "product_history").filter(F.col("valid_to").isNull())
     dates = read_table(spark, tables_dir, "date_current")

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
 import sys
 import zipfile
 import zlib
@@ -51,6 +52,7 @@ cloudpickle.register_pickle_by_value(sys.modules["ordermart"])
 def _member_rows(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> list[list[str | None]]:
     with zf.open(info) as raw:
         text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
+        csv.field_size_limit(2**31 - 1)  # the default refuses fields over 128 KB
         reader = csv.reader(text)
         header = next(reader, None)
         if header is None:
@@ -72,7 +74,8 @@ def _unpack_one(archive_id: int, content: bytes) -> Iterator[list]:
         zf = zipfile.ZipFile(io.BytesIO(content))
         members = [m for m in zf.infolist() if not m.is_dir() and m.filename.lower().endswith(".csv")]
         read = [(m.filename, _member_rows(zf, m)) for m in members]
-    except (zipfile.BadZipFile, zlib.error, EOFError, UnicodeDecodeError, csv.Error, OSError, ValueError):
+    except (zipfile.BadZipFile, zlib.error, EOFError, UnicodeDecodeError, csv.Error, OSError, ValueError,
+            RuntimeError, lzma.LZMAError):  # RuntimeError: encrypted, or an unknown compression
         yield [archive_id, None, "unreadable"] + [None] * len(EXPORT_COLUMNS)
         return
     if not members:

@@ -37,13 +37,14 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = No
 
     Column names are the header texts unchanged (or ``columns`` when given); values
     come back exactly as written, including spaces, tabs, quotes, commas and line
-    breaks; NULL stays NULL and ``''`` stays ``''``.
+    breaks; NULL stays NULL and ``''`` stays ``''``.  A file whose header differs from the
+    names fails the read, since its values would land in the wrong columns.
     """
     names = columns if columns is not None else header_names(spark, path)
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     return (
         spark.read.schema(schema)
-        .options(header=True, multiLine=True, nullValue=NULL_MARKER, encoding="UTF-8", **_COMMON)
+        .options(header=True, multiLine=True, enforceSchema=False, nullValue=NULL_MARKER, encoding="UTF-8", **_COMMON)
         .csv(path)
     )
 

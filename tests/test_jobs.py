@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ def test_partitioned_round_trip_keeps_empty_text_and_zeros(spark, scratch):
     back = tables.read_partitioned(spark, f"{scratch}/products", products.schema, "category")
     assert sorted(r.category for r in back.collect()) == ["", "Toys"]
     plan = back.filter(F.col("category") == "Toys")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(category" in plan or "PartitionFilters" in plan
+    assert re.search(r"PartitionFilters: \[[^]]*category#\d+[^]]* = Toys", plan), plan
 
 
 def test_full_refresh_twice_and_incremental_append(spark, scratch):
