@@ -34,7 +34,7 @@ from ordermart.operators.common import materialize
 
 SEQUENCE_TOKENS = 2048
 CLOSING_TOKEN = 0
-MAX_STEPS = 30_000
+MAX_STEPS = 4_000
 _FILLINGS = 2
 _TRIES = 400
 _WORDS_HELD = 800_000
