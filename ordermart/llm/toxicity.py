@@ -61,20 +61,20 @@ def text_words(data: bytes) -> set[str]:
     return set(_NOT_WORDS.sub(" ", data.decode("utf-8", "replace").lower()).split())
 
 
-def fit_weights(texts: np.ndarray, swapped: np.ndarray, toxic: np.ndarray, swap_weight: float = SWAP_WEIGHT) -> tuple[np.ndarray, float]:
+def fit_weights(texts: np.ndarray, changes: np.ndarray, toxic: np.ndarray, swap_weight: float = SWAP_WEIGHT) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise log loss, plus ``swap_weight`` times the mean squared
     change of a text's score (before the logistic function) when its identity terms change.
 
-    Rows of ``texts`` and ``swapped`` are the same texts; columns say which features they have.
+    A row of ``texts`` has 1 for each feature of the text. ``changes`` has a row for each text
+    with identity terms: 1 for a feature that swapping them removes, -1 for one that it adds.
     """
-    change = (texts - swapped)[np.any(texts != swapped, axis=1)]
     weights, bias = np.zeros(texts.shape[1], np.float32), float(np.log(toxic.mean() / (1 - toxic.mean())))
     mean, square, rate = np.zeros(len(weights) + 1), np.zeros(len(weights) + 1), 0.05
     for step in range(1, _STEPS + 1):
         error = 1 / (1 + np.exp(-np.clip(texts @ weights + bias, -30, 30))) - toxic
         slope = np.append(texts.T @ error.astype(np.float32) / len(texts) + _SHRINK * weights, error.mean())
-        if len(change):
-            slope[:-1] += 2 * swap_weight * (change.T @ (change @ weights)) / len(change)
+        if len(changes):
+            slope[:-1] += 2 * swap_weight * (changes.T @ (changes @ weights)) / len(changes)
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         move = rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
         weights, bias = (weights - move[:-1]).astype(np.float32), bias - move[-1]
@@ -101,19 +101,28 @@ def fit(labelled: DataFrame, toxic: str = "toxic", text: str = "text", order: st
     known = {name: i for i, name in enumerate(sorted({r["name"] for r in chosen.select("name").collect()} | identity))}
 
     def read():
+        def bits(words: set[str]) -> bytes:
+            has = np.zeros(len(known), dtype=bool)
+            has[[known[f] for f in word_features(words) if f in known]] = True
+            return np.packbits(has).tobytes()
+
         def rows(data: bytes):
             words = text_words(data)
-            other = {_SWAP.get(w, w) for w in words}
-            return [sorted(known[f] for f in word_features(w) if f in known) for w in (words, other)]
+            own, other = bits(words), bits({_SWAP.get(w, w) for w in words})
+            return own, other if other != own else None
 
         return rows
 
-    fields = [T.StructField(n, T.ArrayType(T.IntegerType())) for n in ("own", "other")]
+    def matrix(packed: list[bytes]) -> np.ndarray:
+        flat = np.frombuffer(b"".join(packed), np.uint8).reshape(len(packed), -(-len(known) // 8))
+        return np.unpackbits(flat, axis=1, count=len(known)).astype(np.float32)
+
+    fields = [T.StructField(n, T.BinaryType()) for n in ("own", "other")]
     rows = map_texts(some, "text", read, fields, ["toxic"]).collect()
-    own, other = (np.zeros((len(rows), len(known)), np.float32) for _ in range(2))
-    for i, row in enumerate(rows):
-        own[i, row["own"]] = other[i, row["other"]] = 1
-    weights, bias = fit_weights(own, other, np.array([r["toxic"] for r in rows], np.float32))
+    swapped = [r for r in rows if r["other"] is not None]
+    changes = matrix([r["own"] for r in swapped])
+    changes -= matrix([r["other"] for r in swapped])
+    weights, bias = fit_weights(matrix([r["own"] for r in rows]), changes, np.array([r["toxic"] for r in rows], np.float32))
     learnt = {name: float(weights[i]) for name, i in known.items() if abs(weights[i]) > 1e-3}
 
     def score(data: bytes) -> float:
