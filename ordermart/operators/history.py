@@ -92,6 +92,24 @@ def scd2_merge(
     return closed.unionByName(kept_open).unionByName(opened)
 
 
+def without_outdated(
+    batch: DataFrame, target: DataFrame, key: str, lines: DataFrame, stored_lines: DataFrame, moment: str = "order_date"
+) -> DataFrame:
+    """``batch`` without the keys that it knows only from older lines than those stored.
+
+    Late files bring old lines, whose attributes must not replace newer ones. A key is left out
+    if it has an open version in ``target`` and its latest ``moment`` in ``lines`` is earlier
+    than in ``stored_lines`` (NULL is earliest). Both sides are reduced to one row per key
+    before they meet, so a frequent key costs no more than others.
+    """
+    arrived = lines.groupBy(key).agg(F.max(moment).alias("_arrived"))
+    stored = stored_lines.groupBy(key).agg(F.max(moment).alias("_stored"))
+    newer_stored = F.col("_stored").isNotNull() & (F.col("_arrived").isNull() | (F.col("_arrived") < F.col("_stored")))
+    outdated = arrived.join(stored, key).filter(newer_stored)
+    open_keys = target.filter(F.col("valid_to").isNull()).select(key)
+    return batch.join(outdated.join(open_keys, key, "left_semi").select(key), key, "left_anti")
+
+
 def upsert_by_key(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Batch rows replace or add rows by key; target rows the batch does not mention stay."""
     return batch.unionByName(target.join(batch.select(key), key, "left_anti"))

@@ -4,7 +4,8 @@ Each mart table lives under a destination folder and is registered in the sessio
 catalog under ``<prefix><table>``; the catalog entry points at the table's current
 folder.  Dimensions are rewritten into a new folder and the entry is switched only
 after the write succeeds (``publish``), so a failed load leaves the previous version
-in place.  The fact is append-only in one fixed folder.
+in place.  The fact is append-only: each load adds a folder (``load=<name>``) to it, and
+a load repeated under its own name replaces what its first attempt left.
 
 * ``full_refresh_load`` empties all five tables and loads them from the cleaned rows;
 * ``incremental_load`` merges the cleaned rows into what is loaded: type 2 history
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,7 @@ from ordermart.columns import (
     PRODUCT_ATTRIBUTES,
 )
 from ordermart.operators import history, model
+from ordermart.operators.cleaning import cleaned_orders_sql
 from ordermart.sinks.tables import read_partitioned, write_partitioned
 
 _VALIDITY = [T.StructField("valid_from", T.TimestampNTZType()), T.StructField("valid_to", T.TimestampNTZType())]
@@ -118,11 +121,18 @@ def fact_location(root: str) -> str:
     return f"{root.rstrip('/')}/fact_orders/data"
 
 
-def append_fact(spark: SparkSession, fact: DataFrame, root: str, prefix: str = "mart_") -> None:
-    """Append fact rows in place (no key is enforced: a replayed batch is duplicated)."""
+def append_fact(
+    spark: SparkSession, fact: DataFrame, root: str, prefix: str = "mart_", load: str | None = None
+) -> None:
+    """Append fact rows; earlier loads are never rewritten.
+
+    No key is enforced, so a replayed batch is duplicated, unless both attempts name the same
+    ``load``: the later one then takes the place of the earlier.
+    """
     location = fact_location(root)
     schema = MART_SCHEMAS["fact_orders"]
-    write_partitioned(fact.select(*schema.fieldNames()), location, "month", CLUSTER_KEYS["fact_orders"], mode="append")
+    folder = f"{location}/load={load or 'batch-' + uuid.uuid4().hex}"
+    write_partitioned(fact.select(*schema.fieldNames()), folder, "month", CLUSTER_KEYS["fact_orders"])
     _register(spark, prefix + "fact_orders", location, schema)
 
 
@@ -162,21 +172,31 @@ def full_refresh_load(
 
 def incremental_load(
     spark: SparkSession, cleaned: DataFrame, root: str, load_ts: dt.datetime, prefix: str = "mart_",
-    full_extract: bool = True,
+    full_extract: bool = True, replace_months: bool | None = None, load: str | None = None,
 ) -> None:
     """Merge ``cleaned`` into the loaded mart.
 
     With ``full_extract`` (the batch is the whole export) the declared merge scopes
     apply: customers by ``customer_since``, products by ``category``, dates by month
     name.  For partial batches the merges use the key alone, because a scope would
-    retire or delete every unmentioned key of a scope the batch touches.
+    retire or delete every unmentioned key of a scope the batch touches, and customers and
+    products keep their open version where the stored fact holds later orders of theirs.
+    ``replace_months`` sets the dates' scope apart from the others; ``load`` names the load
+    in the fact, so that it can be repeated (see ``append_fact``).
     """
+    known_customers = read_mart_table(spark, "dim_customers", prefix)
+    known_products = read_mart_table(spark, "dim_products", prefix)
+    customer_batch, product_batch = model.customer_batch(cleaned), model.dim_products(cleaned)
+    if not full_extract:
+        stored = read_mart_table(spark, "fact_orders", prefix)
+        customer_batch = history.without_outdated(customer_batch, known_customers, "customer_id", cleaned, stored)
+        product_batch = history.without_outdated(product_batch, known_products, "item_id", cleaned, stored)
     customers = history.scd2_merge(
-        read_mart_table(spark, "dim_customers", prefix), model.customer_batch(cleaned), "customer_id",
+        known_customers, customer_batch, "customer_id",
         CUSTOMER_ATTRIBUTES, load_ts, merge_scope="customer_since" if full_extract else None,
     )
     products = history.scd2_merge(
-        read_mart_table(spark, "dim_products", prefix), model.dim_products(cleaned), "item_id",
+        known_products, product_batch, "item_id",
         PRODUCT_ATTRIBUTES, load_ts, merge_scope="category" if full_extract else None,
     )
     locations = history.upsert_by_key(read_mart_table(spark, "dim_location", prefix), model.dim_location(cleaned), "zip")
@@ -184,13 +204,25 @@ def incremental_load(
     dates_now = read_mart_table(spark, "dim_date", prefix)
     dates = (
         history.merge_by_scope(dates_now, date_batch, "date", "month")
-        if full_extract else history.upsert_by_key(dates_now, date_batch, "date")
+        if (full_extract if replace_months is None else replace_months) else history.upsert_by_key(dates_now, date_batch, "date")
     )
     publish_table(spark, customers, "dim_customers", root, prefix)
     publish_table(spark, products, "dim_products", root, prefix)
     publish_table(spark, locations, "dim_location", root, prefix)
     publish_table(spark, dates, "dim_date", root, prefix)
-    append_fact(spark, model.fact_orders(cleaned), root, prefix)
+    append_fact(spark, model.fact_orders(cleaned), root, prefix, load)
+
+
+def mart_rows(spark: SparkSession, tables: list[str], prefix: str = "mart_") -> DataFrame:
+    """The rows of several mart tables in one DataFrame, led by ``table_name``; columns that a
+    table lacks are NULL."""
+    rows = [read_mart_table(spark, t, prefix).select(F.lit(t).alias("table_name"), "*") for t in tables]
+    validity = {f.name for f in _VALIDITY}
+    last_versioned = [t for t in tables if validity <= set(MART_SCHEMAS[t].fieldNames())][-1:]
+    names = dict.fromkeys(
+        n for t in tables for n in MART_SCHEMAS[t].fieldNames() if t in last_versioned or n not in validity
+    )
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows).select("table_name", *names)
 
 
 def star_join_from_mart(spark: SparkSession, prefix: str = "mart_") -> DataFrame:
@@ -205,3 +237,42 @@ def star_join_from_mart(spark: SparkSession, prefix: str = "mart_") -> DataFrame
         read_mart_table(spark, "dim_date", prefix),
         read_mart_table(spark, "dim_location", prefix),
     )
+
+
+def _two_batch_sql(cut_off: str = "2021-04-01", load_ts: str = "2021-10-15") -> str:
+    landed_early = f"coalesce(landed_at < TIMESTAMP '{cut_off}', false)"
+
+    def versions(key: str, attributes: list[str], shown: str) -> str:
+        latest = {
+            batch: model.latest_row_sql(key, attributes, "order_date", f"{batch}_lines") for batch in ("early", "late")
+        }
+        differs = " OR ".join(f"o.{a} IS DISTINCT FROM n.{a}" for a in attributes)
+        last = f"(SELECT coalesce(max(order_date), DATE '0001-01-01') FROM %s_lines l WHERE l.{key} = o.{key})"
+        replaced = f"n.{key} IS NOT NULL AND ({differs}) AND {last % 'late'} >= {last % 'early'}"
+        pair = f"({latest['early']}) o %s JOIN ({latest['late']}) n ON o.{key} = n.{key}"
+        return f"""
+SELECT {shown % {'side': 'o'}}, TIMESTAMP '{cut_off}' AS valid_from,
+       CASE WHEN {replaced} THEN TIMESTAMP '{load_ts}' END AS valid_to
+FROM {pair % 'LEFT'}
+UNION ALL
+SELECT {shown % {'side': 'n'}}, TIMESTAMP '{load_ts}', NULL
+FROM {pair % 'RIGHT'} WHERE o.{key} IS NULL OR ({replaced})"""
+
+    customer = ["customer_id", *CUSTOMER_ATTRIBUTES]
+    customers = ", ".join(["'dim_customers'", *(f"%(side)s.{c}" for c in customer), "NULL, NULL, NULL"])
+    products = ", ".join(["'dim_products'", *("NULL" for _ in customer), "%(side)s.item_id, %(side)s.sku, %(side)s.category"])
+    month = "CAST(date_trunc('month', customer_since) AS DATE) AS customer_since_month"
+    return f"""
+WITH early_raw AS (SELECT * FROM order_lines_raw WHERE {landed_early}),
+late_raw AS (SELECT * FROM order_lines_raw WHERE NOT {landed_early}),
+early_lines AS MATERIALIZED (SELECT *, {month} FROM ({cleaned_orders_sql('early_raw')})),
+late_lines AS MATERIALIZED (SELECT *, {month} FROM ({cleaned_orders_sql('late_raw')}))
+{versions('customer_id', CUSTOMER_ATTRIBUTES, customers)}
+UNION ALL
+{versions('item_id', PRODUCT_ATTRIBUTES, products)}
+"""
+
+
+# The customer and product histories after loading the files landed before April 2021 and
+# merging the others, in DuckDB SQL over ``order_lines_raw``.
+TWO_BATCH_HISTORY_SQL = _two_batch_sql()

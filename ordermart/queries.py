@@ -10,6 +10,8 @@ wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -534,6 +536,41 @@ def resume_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resume_load.resume_fact_load(spark, read_order_lines(spark, tables_dir), runs_path, root, prefix)
 
 
+def mart_load_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the export files not yet loaded into a loaded mart; all five tables read back.
+
+    The mart starts from the given dimension tables and the lines of the files that
+    ``load_runs`` lists as loaded.
+    """
+    root, prefix = run_folder(spark, "mart_load_incremental"), f"mart_{run_tag()}_"
+    raw, runs = read_order_lines(spark, tables_dir), read_table(spark, tables_dir, "load_runs")
+    runs.write.parquet(f"{root}/load_runs")
+    given = {"dim_customers": "customer_history", "dim_products": "product_history",
+             "dim_location": "location_current", "dim_date": "date_current"}
+    for table, source in given.items():
+        mart_load.publish_table(spark, read_table(spark, tables_dir, source), table, root, prefix)
+    loaded = raw.join(incremental.loaded_files(runs), "source_file", "left_semi")
+    mart_load.append_fact(spark, model.fact_orders(cleaning.clean_orders(loaded)), root, prefix)
+    resume_load.load_new_files(spark, raw, f"{root}/load_runs", root, DEFAULT_LOAD_TS, prefix)
+    return mart_load.mart_rows(spark, ["fact_orders", *mart_load.DIMENSIONS], prefix)
+
+
+def pipeline_two_batch_load(
+    spark: SparkSession, tables_dir: str, cut_off: dt.datetime = dt.datetime(2021, 4, 1), load_ts: dt.datetime = DEFAULT_LOAD_TS
+) -> DataFrame:
+    """Load the mart from the files landed before ``cut_off``, merge the rest as a partial
+    batch, and return the stored customer and product histories."""
+    root, prefix = run_folder(spark, "pipeline_two_batch_load"), f"mart_{run_tag()}_"
+    raw = read_order_lines(spark, tables_dir)
+    early = F.coalesce(F.col("landed_at") < F.lit(cut_off).cast("timestamp_ntz"), F.lit(False))
+    for name, lines in (("first", raw.filter(early)), ("rest", raw.filter(~early))):
+        tables.write_parquet(cleaning.clean_orders(lines), f"{root}/{name}")
+    first, rest = (spark.read.schema(CLEANED_SCHEMA).parquet(f"{root}/{name}") for name in ("first", "rest"))
+    mart_load.full_refresh_load(spark, first, root, cut_off, prefix)
+    mart_load.incremental_load(spark, rest, root, load_ts, prefix, full_extract=False)
+    return mart_load.mart_rows(spark, ["dim_customers", "dim_products"], prefix)
+
+
 # --- sources ---------------------------------------------------------------------------
 
 def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from ordermart import queries as q
 from ordermart.operators import audits, cleaning, history, model, reports
-from ordermart.plans import resume_load
+from ordermart.plans import mart_load, resume_load
 from ordermart.sources import incremental
 from ordermart.testing import diff_rows
 
@@ -84,6 +84,7 @@ CASES = {
     "append_fact": (q.append_fact, model.FACT_TWICE_SQL),
     "full_refresh_load": (q.full_refresh_load, model.FACT_ORDERS_SQL),
     "resume_fact_load": (q.resume_fact_load, resume_load.RESUME_FACT_LOAD_SQL),
+    "pipeline_two_batch_load": (q.pipeline_two_batch_load, mart_load.TWO_BATCH_HISTORY_SQL),
 }
 
 
