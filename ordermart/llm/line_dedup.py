@@ -1,8 +1,9 @@
 """Dropping lines that a site repeats on many of its pages: menus, notices, footers.
 
 A line is boilerplate on a site when more than ``max_ratio`` of the site's pages have it,
-and at least ``min_pages`` of them. Pages with the same text count as one page, so a page
-that was fetched a thousand times does not make its own lines look like boilerplate.
+and at least ``min_pages`` of them: by default two, as a line on one page is not repeated.
+Pages with the same text count as one page, so a page that was fetched a thousand times does
+not make its own lines look like boilerplate.
 
 Pages are never taken apart and put together again. The boilerplate lines of each site,
 as hashes, are joined to the site's pages, and each page's text is filtered in place. A
@@ -24,7 +25,7 @@ from ordermart.llm.texts import column, small_side
 from ordermart.operators.common import materialize
 
 MAX_RATIO = 0.1
-MIN_PAGES = 5
+MIN_PAGES = 2
 
 
 def _hash(line: Column) -> Column:

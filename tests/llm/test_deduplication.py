@@ -151,7 +151,14 @@ def test_boilerplate_is_relative_to_the_site(spark, documents):
     assert len(texts) == 95
     assert texts[0] == "story 0\n\nAll  rights\r\nlast 0" and texts[59] == "story 59\n\n\r\nlast 59"
     assert texts[70] == "copied line\nsame page"
-    assert texts[1001] == f"{menu}\nonly 1" and texts[2000] is None
+    assert texts[1001] == "only 1" and texts[2000] is None
+
+
+def test_small_sites_lose_their_footer_alone(documents):
+    pages = [f"story {i}\nmore of {i}\nAll rights reserved" for i in range(3)]
+    small, single = documents(pages, "small"), documents([(10, "one page\nAll rights reserved")], "single")
+    texts = {r["doc_id"]: r["text"] for r in line_dedup.drop_boilerplate_lines(small.unionByName(single)).collect()}
+    assert texts == {i: f"story {i}\nmore of {i}" for i in range(3)} | {10: "one page\nAll rights reserved"}
 
 
 def test_web_pages_as_lines(spark):
