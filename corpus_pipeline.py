@@ -20,6 +20,12 @@ from ordermart.llm.queries import tokenizer_vocabulary
 from ordermart.session import run_folder
 from ordermart.sources.tables import read_table
 
+# Sources hold hundreds of texts or more. An ordinary line is in one or two texts of a source;
+# notices and stock phrases are in 0.5 to 13 % of them. Near copies mostly come in pairs, so a
+# line counts as repeated from three texts on; otherwise both copies would lose their text.
+SOURCE_RATIO = 0.003
+SOURCE_TEXTS = 3
+
 
 def _counted(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars`` brought up to date after their texts changed."""
@@ -33,7 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the lines that their source repeats."""
-    return _counted(line_dedup.drop_boilerplate_lines(docs, "source", "text"))
+    return _counted(line_dedup.drop_boilerplate_lines(docs, "source", "text", SOURCE_RATIO, SOURCE_TEXTS))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -12,6 +12,14 @@ import corpus_pipeline
 PLAIN = "the house tree river walk green table music letter summer bread window road story".split()
 
 
+def test_lines_in_few_texts_of_a_large_source_go(spark, documents):
+    own = [f"opening {i}\nmiddle {i}\nend {i}" for i in range(600)]
+    texts = [f"{t}\nAll rights reserved" if i % 100 == 0 else t for i, t in enumerate(own)]
+    near_copy = own[7] + " changed"
+    kept = corpus_pipeline.drop_boilerplate(spark, documents([*texts, near_copy]), "")
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == dict(enumerate([*own, near_copy]))
+
+
 @pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="no vocabulary files")
 def test_stages_keep_clean_documents(spark, documents, scratch):
     rng = random.Random(12)
