@@ -6,7 +6,9 @@ unbroken string of key characters is measured with a sliding window. The Shannon
 the window's characters tells random keys from words and numbers. It is kept up to date by
 counts as the window moves, so a string of any length is read once. Hexadecimal strings
 have fewer characters to choose from, so they have a lower threshold. Strings on the
-allow-list (plain words, numbers, UUIDs, placeholders) are never reported by their entropy.
+allow-list (plain words, numbers, UUIDs) are never reported by their entropy. A placeholder
+word such as ``example`` excuses only its own part of a string, up to the next separator; what
+stands before and after it is measured like any other string.
 
 Spans count code points, the end exclusive. Null texts count as empty and have no spans.
 Repeated rows stay repeated, and columns other than the text do not matter.
@@ -38,11 +40,13 @@ WINDOW = 20
 MIN_BITS = {"hex": 3.0, "base64": 3.85}
 ALLOWED = (
     r"[A-Za-z]?[a-z/_=-]+|[A-Z/_=-]+"  # words in one case, paths and rules
-    r"|([A-Z]?[a-z]+[/_=-]*|[A-Z]+[/_=-]+)+[0-9]{0,4}"  # names of joined words
+    # Names of joined words. Possessive, or long words would be split in every possible way.
+    r"|([A-Z]?[a-z]++[/_=-]*+|[A-Z]++[/_=-]++)++[0-9]{0,4}"
     r"|[0-9+/_=-]+"  # numbers and dates
     r"|[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"  # UUIDs
-    r"|.*(?i:example|placeholder|your[_-]).*"
 )
+PART = r"[^+/_=-]+[+/_=-]?"
+PLACEHOLDER = r"(?i:example|placeholder|your[_-])"
 
 SPAN = T.StructType(
     [T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]
@@ -76,6 +80,19 @@ def random_spans(string: str, window: int = WINDOW, min_bits: float = MIN_BITS["
         yield start, end
 
 
+def measured_parts(string: str) -> Iterator[tuple[int, int]]:
+    """The stretches of a string between its placeholders, those too short for a window left out."""
+    start, placeholder = 0, re.compile(PLACEHOLDER)
+    if placeholder.search(string):
+        for part in re.finditer(PART, string):
+            if placeholder.search(part[0]):
+                if part.start() - 1 - start >= WINDOW:
+                    yield start, part.start() - 1
+                start = part.end()
+    if len(string) - start >= WINDOW:
+        yield start, len(string)
+
+
 def scanner() -> Callable[[str], list[tuple[int, int, int]]]:
     """A function from a text to its secrets: (start, number of the kind, end), in order."""
     assign, access = re.compile(ASSIGN, re.IGNORECASE | re.ASCII), re.compile(ACCESS)
@@ -87,9 +104,13 @@ def scanner() -> Callable[[str], list[tuple[int, int, int]]]:
         found += [(m.start(), 1, m.end()) for m in access.finditer(text) if len(m[0]) >= 20]
         found += [(m.start(), 2, m.end()) for m in hexes.finditer(text)]
         for m in candidate.finditer(text):
-            if not allowed.fullmatch(m[0]):
-                bits = MIN_BITS["hex" if all_hex.fullmatch(m[0]) else "base64"]
-                found += [(m.start() + a, 3, m.start() + b) for a, b in random_spans(m[0], WINDOW, bits)]
+            if allowed.fullmatch(m[0]):
+                continue
+            for start, end in measured_parts(m[0]):
+                part, at = m[0][start:end], m.start() + start
+                if not allowed.fullmatch(part):
+                    bits = MIN_BITS["hex" if all_hex.fullmatch(part) else "base64"]
+                    found += [(at + a, 3, at + b) for a, b in random_spans(part, WINDOW, bits)]
         return sorted(found)
 
     return scan
