@@ -15,8 +15,9 @@ a load repeated under its own name replaces what its first attempt left.
 Tables are partitioned as declared (fact and dates by ``month``, customers by
 ``customer_since_month``, products by ``category``, locations by ``region``) and
 clustered by their key inside each partition.  ``read_mart_table`` reads a table back
-exactly (declared schema and column order, ``''`` restored in text partition
-columns); ``spark.table`` also works but lists the partition column last.
+exactly (declared schema and column order, ``''`` and NULL as written in text partition
+columns); ``spark.table`` also works, but lists the partition column last and shows ``''``
+in it as ``_``.
 """
 
 from __future__ import annotations

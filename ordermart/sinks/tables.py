@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,17 @@ def append_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+# Spark stores an empty string partition value like NULL. Values of underscores alone, none
+# included, are therefore stored with one more.
+
+def _folder_value(name: str) -> Column:
+    return F.regexp_replace(name, r"\A(_*)\z", "$1_")
+
+
+def _text_value(name: str) -> Column:
+    return F.regexp_replace(name, r"\A_(_*)\z", "$1")
+
+
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -56,6 +67,8 @@ def write_partitioned(
     parallelism, stated explicitly so that adaptive execution does not fold a table
     with hundreds of partition values into a single writing task.
     """
+    if isinstance(df.schema[partition_by].dataType, T.StringType):
+        df = df.withColumn(partition_by, _folder_value(partition_by))
     keys = [partition_by, *cluster_by]
     writers = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     laid_out = df.repartitionByRange(writers, *[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(*keys)
@@ -66,10 +79,9 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, parti
     """Read a folder written by ``write_partitioned`` back with its declared schema.
 
     The declared schema stops partition values from being re-typed (``'007'`` stays
-    text).  Spark stores an empty string partition value like NULL; the mart's string
-    columns are never NULL (text is normalised to ``''``), so NULL is read back as ``''``.
+    text), and ``''`` and NULL come back as they were written.
     """
     df = spark.read.schema(schema).parquet(path)
     if isinstance(schema[partition_by].dataType, T.StringType):
-        df = df.withColumn(partition_by, F.coalesce(F.col(partition_by), F.lit("")))
+        df = df.withColumn(partition_by, _text_value(partition_by))
     return df.select(*schema.fieldNames())

@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from tests_support import duck
+
 
 def _data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -48,14 +49,6 @@ def odd_tables() -> str:
     return candidate if os.path.isdir(candidate) else odd
 
 
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for f in sorted(os.listdir(tables_dir)):
-        if f.endswith(".parquet"):
-            con.sql(f"CREATE VIEW {f[:-len('.parquet')]} AS SELECT * FROM '{tables_dir}/{f}'")
-    return con
-
-
 @pytest.fixture(scope="session")
 def small_duck(small_tables):
     return duck(small_tables)

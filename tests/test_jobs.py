@@ -47,6 +47,14 @@ def test_partitioned_round_trip_keeps_empty_text_and_zeros(spark, scratch):
     assert re.search(r"PartitionFilters: \[[^]]*category#\d+[^]]* = Toys", plan), plan
 
 
+def test_partition_text_comes_back_as_written(spark, scratch):
+    regions = [None, "", "_", "__", "East", "a_", "\n", "007"]
+    df = spark.createDataFrame(list(enumerate(regions)), "id int, region string")
+    tables.write_partitioned(df, f"{scratch}/regions", "region", ["id"])
+    back = tables.read_partitioned(spark, f"{scratch}/regions", df.schema, "region")
+    assert dict(back.collect()) == dict(enumerate(regions))
+
+
 def test_full_refresh_twice_and_incremental_append(spark, scratch):
     cleaned = cleaning.clean_orders(raw_frame(spark, [line(), line(item_id="8")]))
     load_ts = dt.datetime(2021, 10, 15)

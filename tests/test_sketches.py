@@ -8,9 +8,7 @@ import pytest
 
 from ordermart import queries as q
 from ordermart.operators.cleaning import cleaned_cte
-from tests_support import sample_dir
-
-from conftest import duck
+from tests_support import duck, sample_dir
 
 
 @pytest.fixture(scope="module")
