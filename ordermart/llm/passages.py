@@ -195,9 +195,9 @@ def repeated_starts(keyed: DataFrame, text: str = "text", length: int = LENGTH)
 def remove_repeated_passages(docs: DataFrame, keep: list[str], doc_id: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
     """``keep``, ``n_bytes``, ``removed`` (starts and ends of the removed runs) and ``rest``,
     the bytes left of each text. ``rest`` may cut a character in two."""
-    key = F.concat_ws(":", column(doc_id), F.xxhash64(column(text)), F.length(column(text)))
-    keyed = docs.withColumn("key", key)
-    repeated = repeated_starts(keyed.select("key", column(text).alias("text")), "text", length)
+    key, starts, ends = (f"\u0000{n}" for n in ("key", "starts", "ends"))  # no other column has such a name
+    keyed = docs.withColumn(key, F.concat_ws(":", column(doc_id), F.xxhash64(column(text)), F.length(column(text))))
+    repeated = repeated_starts(keyed.select(column(key).alias("key"), column(text).alias("text")), "text", length)
 
     def remove():
         def cut(data: bytes, starts: np.ndarray | None, ends: np.ndarray | None):
@@ -210,7 +210,8 @@ def remove_repeated_passages(docs: DataFrame, keep: list[str], doc_id: str = "do
         return cut
 
     fields = [T.StructField("n_bytes", T.LongType()), *_lists("run_starts", "run_ends"), T.StructField("rest", T.BinaryType())]
-    return map_texts(keyed.join(small_side(repeated), "key", "left"), text, remove, fields, keep, also=["starts", "ends"])
+    found = keyed.join(small_side(repeated.toDF(key, starts, ends)), key, "left")
+    return map_texts(found, text, remove, fields, keep, also=[starts, ends])
 
 
 def passage_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.llm import bpe, exact_dedup, license_scan, line_dedup, packing, passages, secret_scan, simhash, toxicity, vector_search
+from ordermart.llm import bpe, exact_dedup, license_scan, line_dedup, packing, passages, secret_scan, sentence_pieces, simhash, toxicity, vector_search
 from ordermart.sources.tables import read_table
 
 
@@ -29,6 +29,12 @@ def encoded_documents(spark: SparkSession, tables_dir: str, tokenizers: str | No
     return bpe.token_digests(read_table(spark, tables_dir, "documents"), ranks)
 
 
+def documents_in_pieces(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece token counts of all documents, with digests of ids and decoded texts."""
+    model = sentence_pieces.read_model(tokenizer_file("piece_bpe_32k.model", tokenizers))
+    return sentence_pieces.piece_digests(read_table(spark, tables_dir, "documents"), model)
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials found in all documents, by shape and by entropy."""
     return secret_scan.secret_report(read_table(spark, tables_dir, "documents"))

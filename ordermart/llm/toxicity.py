@@ -159,5 +159,6 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those predicted toxic, learnt from the labels of the others' kind."""
     model = fit(training_texts(docs, labels))
-    whole = docs.withColumn("\u0000read", column("text"))
-    return score_texts(whole, model, docs.columns, "\u0000read").filter("predicted = 0").select(*[column(c) for c in docs.columns])
+    score = T.StructField("\u0000score", T.DoubleType())  # docs may have a score of their own
+    scored = map_texts(docs, "text", lambda: lambda data: (model(data),), [score], docs.columns)
+    return scored.filter(column(score.name) < THRESHOLD).drop(score.name)

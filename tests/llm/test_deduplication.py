@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ordermart.llm import components, exact_dedup, line_dedup, passages, simhash, texts
 
@@ -199,3 +200,14 @@ def test_repeated_passages_match_brute_force(documents, monkeypatch, seed, lengt
         assert list(zip(rows[i]["run_starts"], rows[i]["run_ends"])) == runs, i
         kept = b"".join(data[i][a:b] for a, b in zip([0, *(r[1] for r in runs)], [*(r[0] for r in runs), len(data[i])]))
         assert (rows[i]["n_bytes"], bytes(rows[i]["rest"])) == (len(data[i]), kept)
+
+
+def test_passages_beside_columns_of_clashing_names(documents):
+    text = "x" * 30 + "shared passage of some length" * 2
+    docs = documents([text + "1", text + "2", "other"])
+    for name in ("starts", "ends", "key", "run_starts", "removed", "rank"):
+        docs = docs.withColumn(name, F.lit("own"))
+    keep = ["doc_id", "starts", "ends", "key"]
+    rows = passages.remove_repeated_passages(docs, keep, length=40).collect()
+    assert {(r["doc_id"], bytes(r["rest"]), r["starts"], r["ends"], r["key"]) for r in rows} == {
+        (0, b"1", "own", "own", "own"), (1, b"2", "own", "own", "own"), (2, b"other", "own", "own", "own")}

@@ -55,6 +55,14 @@ def test_odd_rows(spark, documents):
     assert sorted(map(str, texts)) == ["", "None", "None", "tree"]
 
 
+def test_a_score_of_the_documents_own_stays(spark):
+    docs, labels = labelled(spark)
+    rated = docs.selectExpr("*", "-1.5 AS score", "'no' AS predicted")
+    kept = toxicity.drop_toxic(rated, labels)
+    assert kept.columns == rated.columns
+    assert kept.select("score", "predicted").distinct().collect() == rated.select("score", "predicted").distinct().collect()
+
+
 def test_without_labels_nothing_is_toxic(spark, documents):
     docs, labels = labelled(spark, 8)
     assert {r["score"] for r in toxicity.toxicity_report(docs, labels.limit(0)).collect()} == {0.0}
