@@ -20,6 +20,21 @@ def test_lines_in_few_texts_of_a_large_source_go(spark, documents):
     assert {r["doc_id"]: r["text"] for r in kept.collect()} == dict(enumerate([*own, near_copy]))
 
 
+@pytest.mark.parametrize("size", [300, 5000])
+def test_near_copies_keep_their_text_and_notices_go(spark, documents, size):
+    rng = random.Random(size)
+    line = lambda: " ".join(rng.choice(PLAIN) + rng.choice(["", "s", "ly", "ed"]) for _ in range(9))
+    own = {i: f"{line()}\n{line()}" for i in range(size)}
+    report = [line() for _ in range(30)]
+    copies = {10_000 + i: "\n".join([*report[:i], f"edited {i}", *report[i:]]) for i in range(5)}
+    notice = "All rights reserved"
+    given = {i: f"{t}\n{notice}" if i % 50 == 0 else t for i, t in (own | copies).items()}
+    kept = corpus_pipeline.drop_boilerplate(spark, documents(list(given.items())), "")
+    assert {r["doc_id"]: r["text"] for r in kept.collect()} == own | copies
+    left = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_near_copies(spark, kept, "").collect()}
+    assert left[10_000] == copies[10_000] and len(left) < size + 5
+
+
 @pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="no vocabulary files")
 def test_stages_keep_clean_documents(spark, documents, scratch):
     rng = random.Random(12)
