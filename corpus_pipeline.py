@@ -21,10 +21,12 @@ from ordermart.session import run_folder
 from ordermart.sources.tables import read_table
 
 # Sources hold hundreds of texts or more. An ordinary line is in one or two texts of a source;
-# notices and stock phrases are in 0.5 to 13 % of them. Near copies mostly come in pairs, so a
-# line counts as repeated from three texts on; otherwise both copies would lose their text.
+# notices and stock phrases are in 0.5 to 13 % of them. A line counts as repeated from three texts
+# on. Near copies, which the next stage removes, share most of their lines; so only texts that
+# keep half of their characters without the repeated lines speak for dropping one.
 SOURCE_RATIO = 0.003
 SOURCE_TEXTS = 3
+OWN_SHARE = 0.5
 
 
 def _counted(docs: DataFrame) -> DataFrame:
@@ -39,7 +41,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the lines that their source repeats."""
-    return _counted(line_dedup.drop_boilerplate_lines(docs, "source", "text", SOURCE_RATIO, SOURCE_TEXTS))
+    cleaned = line_dedup.drop_boilerplate_lines(docs, "source", "text", SOURCE_RATIO, SOURCE_TEXTS, own_share=OWN_SHARE)
+    return _counted(cleaned)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
