@@ -65,3 +65,9 @@ def parse_mdy_date(c: str | Column) -> Column:
 def month_start(c: str | Column) -> Column:
     """First day of the date's month, as a date (NULL stays NULL)."""
     return F.trunc(_col(c), "month")
+
+
+def age_band(c: str) -> Column:
+    """The ten-year band an age falls into, by its first year; NULL for NaN and huge ages."""
+    band = (F.floor(F.col(c) / 10).cast("double") * 10).try_cast("int")
+    return F.when(F.col(c).isNotNull() & ~F.isnan(c), band)

@@ -229,11 +229,11 @@ def uppercase_codes(df: DataFrame, columns: Sequence[str] = ("state",)) -> DataF
     return df.withColumns({c: F.upper(F.col(c)) for c in columns})
 
 
-def typed_export(df: DataFrame) -> DataFrame:
+def typed_export(df: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Steps 4 and the reordering: type every column and name it as the cleaned table does.
 
     One projection builds the 36 typed, renamed columns in cleaned-table order (without
-    ``free_products``).
+    ``free_products``). The columns ``also`` follow them unchanged.
     """
     exprs = {}
     for c in EXPORT_COLUMNS:
@@ -246,7 +246,7 @@ def typed_export(df: DataFrame) -> DataFrame:
         else:
             e = F.col(c)
         exprs[RENAMES.get(c, c)] = e
-    return df.select(*[exprs[c].alias(c) for c in CLEANED_COLUMNS if c != "free_products"])
+    return df.select(*[exprs[c].alias(c) for c in CLEANED_COLUMNS if c != "free_products"], *also)
 
 
 def required_present(columns: Sequence[str] = REQUIRED_COLUMNS) -> Column:
@@ -259,15 +259,16 @@ def clean_orders(raw: DataFrame) -> DataFrame:
     return clean_deduplicated(dedup_by_key(export_rows(raw)))
 
 
-def clean_deduplicated(lines: DataFrame) -> DataFrame:
+def clean_deduplicated(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Steps 3 to 8 on lines already unique per key: validate, type, derive, reconcile
-    and normalise.  Streaming jobs deduplicate by arrival and then call this."""
+    and normalise.  Streaming jobs deduplicate by arrival and then call this.  The columns
+    ``also``, none of them text, are kept after the 37 of the cleaned table."""
     lines = lines.filter(required_present())
-    typed = typed_export(lines).filter(F.col("order_id").isNotNull())
+    typed = typed_export(lines, also).filter(F.col("order_id").isNotNull())
     typed = derive_free_products(typed)
     typed = typed.filter(reconciles(F.col("total_amount"), F.col("line_value"), F.col("discount_amount")))
     typed = uppercase_codes(normalize_strings(typed))
-    return typed.select(*CLEANED_COLUMNS)
+    return typed.select(*CLEANED_COLUMNS, *also)
 
 
 def after_required(raw: DataFrame) -> DataFrame:
@@ -355,7 +356,7 @@ export AS (
   SELECT * EXCLUDE (survivor_rank) FROM ranked WHERE survivor_rank = 1 AND {REQUIRED_SQL}
 ), typed AS (
   SELECT
-    {_TYPED_SQL}
+    {_TYPED_SQL}, landed_at
   FROM required
 ), derived AS (
   SELECT *, CASE WHEN unit_price <> 0 THEN quantity - line_value / unit_price END AS free_products
@@ -369,12 +370,14 @@ export AS (
 CLEANING_STAGES_SQL = cleaning_stages_sql()
 
 
-def cleaned_orders_sql(source: str = "order_lines_raw", survivor_order: str = SURVIVOR_ORDER_SQL) -> str:
-    """The cleaned rows of ``source`` as one DuckDB statement."""
+def cleaned_orders_sql(
+    source: str = "order_lines_raw", survivor_order: str = SURVIVOR_ORDER_SQL, also: Sequence[str] = ()
+) -> str:
+    """The cleaned rows of ``source`` as one DuckDB statement (``also`` may add ``landed_at``)."""
     return f"""
 WITH {cleaning_stages_sql(source, survivor_order)}
 SELECT
-    {_FINAL_SQL}
+    {", ".join([_FINAL_SQL, *also])}
 FROM reconciled
 """
 

@@ -23,8 +23,8 @@ from ordermart.functions.money import (
     rounded_sum,
     total_of,
 )
-from ordermart.functions.parsing import month_start
-from ordermart.operators.cleaning import cleaned_cte
+from ordermart.functions.parsing import age_band, month_start
+from ordermart.operators.cleaning import clean_deduplicated, cleaned_cte, cleaned_orders_sql, dedup_by_key, export_rows
 from ordermart.operators.common import materialize, with_global_value
 
 DEFAULT_TREND_CATEGORIES = ("Books", "Toys", "Audio")
@@ -112,10 +112,9 @@ def filtered_trend(
 
 def customer_demographics(cleaned: DataFrame) -> DataFrame:
     """Customers, orders and revenue by gender and ten-year age band, as recorded per line."""
-    band = (F.floor(F.col("age") / 10).cast("double") * 10).try_cast("int")
     return (
         cleaned.filter(F.col("customer_id").isNotNull())
-        .groupBy("gender", F.when(F.col("age").isNotNull() & ~F.isnan("age"), band).alias("age_band"))
+        .groupBy("gender", age_band("age").alias("age_band"))
         .agg(
             F.count_distinct("customer_id").alias("customers"),
             F.count_distinct("order_id").alias("orders"),
@@ -176,7 +175,7 @@ def product_rank_in_category(cleaned: DataFrame, top: int = 5) -> DataFrame:
         cleaned.filter(F.col("item_id").isNotNull())
         .groupBy("category", "item_id")
         .agg(
-            exact_sum("quantity").cast("double").alias("units"),
+            total_of(exact_sum("quantity"), large_sum("quantity"), 10).alias("units"),
             rounded_sum("total_amount").alias("revenue"),
         )
     )
@@ -218,14 +217,15 @@ def payment_method_share(cleaned: DataFrame) -> DataFrame:
     per_method = (
         _dated(cleaned)
         .groupBy(month_start("order_date").alias("month"), "payment_method")
-        .agg(exact_sum("total_amount").alias("_exact"))
+        .agg(exact_sum("total_amount").alias("_exact"), large_sum("total_amount").alias("_large"))
     )
-    month_total = F.sum("_exact").over(Window.partitionBy("month"))
+    month = Window.partitionBy("month")
+    month_total = total_of(F.sum("_exact").over(month), F.sum("_large").over(month), 10)
     return per_method.select(
         "month",
         "payment_method",
-        round_decimal(F.col("_exact")).alias("revenue"),
-        F.when(month_total != 0, F.col("_exact").cast("double") / month_total.cast("double")).alias("share"),
+        total_of(F.col("_exact"), F.col("_large")).alias("revenue"),
+        F.when(month_total != 0, total_of(F.col("_exact"), F.col("_large"), 10) / month_total).alias("share"),
     )
 
 
@@ -309,16 +309,18 @@ def rolling_7day_revenue(cleaned: DataFrame, days: int = 7) -> DataFrame:
     summed there, then kept only for days that had rows.  This is a distributed
     aggregate instead of a window over one global partition.
     """
-    daily = _dated(cleaned).groupBy("order_date").agg(exact_sum("total_amount").alias("_exact"))
+    daily = _dated(cleaned).groupBy("order_date")
+    daily = daily.agg(exact_sum("total_amount").alias("_exact"), large_sum("total_amount").alias("_large"))
     spread = daily.select(
         F.explode(F.sequence(F.col("order_date"), F.date_add("order_date", days - 1))).alias("order_date"),
         F.col("_exact").alias("_part"),
+        F.col("_large").alias("_large_part"),
     )
-    window_sums = spread.groupBy("order_date").agg(F.sum("_part").alias("_window"))
+    window_sums = spread.groupBy("order_date").agg(total_of(F.sum("_part"), F.sum("_large_part")).alias("revenue_7d"))
     return daily.join(window_sums, "order_date").select(
         "order_date",
-        round_decimal(F.col("_exact")).alias("revenue"),
-        round_decimal(F.col("_window")).alias("revenue_7d"),
+        total_of(F.col("_exact"), F.col("_large")).alias("revenue"),
+        "revenue_7d",
     )
 
 
@@ -365,6 +367,22 @@ def market_basket_pairs(
     return counts.filter(F.col("orders") >= min_orders)
 
 
+def refund_rate_by_segment(raw: DataFrame) -> DataFrame:
+    """Lines and refunded lines by gender, age band and category.
+
+    Cleaning keeps one copy of a line, often not its ``refund`` copy.  So refunds are looked up
+    among all raw copies by the line's raw key before the other copies go.
+    """
+    refund = F.lower(F.trim("status", F.lit(" \t"))) == "refund"
+    refunds = raw.filter(refund).select("order_id", "item_id", F.lit(True).alias("_refunded")).distinct()
+    lines = dedup_by_key(export_rows(raw)).join(refunds, ["order_id", "item_id"], "left")
+    segments = ["gender", age_band("age").alias("age_band"), "category"]
+    counts = clean_deduplicated(lines, ["_refunded"]).groupBy(*segments).agg(
+        F.count("*").alias("lines"), F.count("_refunded").alias("refunded_lines")
+    )
+    return counts.withColumn("refund_rate", F.col("refunded_lines") / F.col("lines"))
+
+
 # --- The reports stated in SQL (DuckDB dialect) over ``order_lines_raw`` --------------
 # Money sums are exact decimal sums rounded half-up; means use integer cents and
 # exact half-up integer division.  These check the Spark plans above.
@@ -598,3 +616,12 @@ def summary_over_sql_view(cleaned: DataFrame, view: str = "cleaned_orders") -> D
     summary as a SQL statement over that name; the view stays for later queries."""
     cleaned.createOrReplaceTempView(view)
     return cleaned.sparkSession.sql(monthly_summary_statement(view))
+
+# The mark of a refunded line travels where cleaning carries ``landed_at`` along.
+_REFUNDS = "SELECT order_id, item_id FROM order_lines_raw WHERE lower(trim(status, ' ' || chr(9))) = 'refund'"
+_MARKED = f"(SELECT * REPLACE (coalesce((order_id, item_id) IN ({_REFUNDS}), false) AS landed_at) FROM order_lines_raw)"
+REFUND_RATE_BY_SEGMENT_SQL = f"""
+SELECT gender, CASE WHEN NOT isnan(age) THEN TRY_CAST(floor(age / 10) * 10 AS INTEGER) END AS age_band, category,
+       count(*) AS lines, count(*) FILTER (landed_at) AS refunded_lines, count(*) FILTER (landed_at) / count(*) AS refund_rate
+FROM ({cleaned_orders_sql(_MARKED, also=["landed_at"])}) GROUP BY 1, 2, 3
+"""

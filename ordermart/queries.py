@@ -11,6 +11,7 @@ wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,12 @@ from ordermart.columns import (
     PRODUCT_ATTRIBUTES,
 )
 from ordermart.functions.parsing import parse_number
-from ordermart.operators import audits, cleaning, history, learning, model, reports, sketches
+from ordermart.operators import audits, cleaning, cube, history, learning, model, people, profile, rebuild, reports, sketches
 from ordermart.operators.history import DEFAULT_LOAD_TS
-from ordermart.plans import cleaning_job, mart_load, resume_load
+from ordermart.plans import archive_load, cleaning_job, mart_load, resume_load
 from ordermart.session import run_folder, run_tag
 from ordermart.sinks import tables
-from ordermart.sources import archives, incremental
+from ordermart.sources import archives, files, incremental
 from ordermart.sources.tables import read_order_lines, read_table, table_path
 
 
@@ -297,6 +298,16 @@ def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, customers, lines and revenue for every choice of dashboard filters."""
+    return cube.dashboard_cube(_cleaned(spark, tables_dir))
+
+
+def refund_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of refunded lines by gender, age band and category."""
+    return reports.refund_rate_by_segment(read_order_lines(spark, tables_dir))
+
+
 # --- audits of the cleaning job ------------------------------------------------------
 
 def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,6 +338,11 @@ def reconciliation_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.reconciliation_failures(read_order_lines(spark, tables_dir))
 
 
+def export_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing, blank, invalid, distinct and most frequent values of every export column."""
+    return profile.column_profile(read_order_lines(spark, tables_dir))
+
+
 # --- history: merges and checks of the versioned dimensions ---------------------------
 
 def _published(spark: SparkSession, merged: DataFrame, table: str) -> DataFrame:
@@ -344,6 +360,17 @@ def scd2_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published(spark, merged, "dim_customers")
 
 
+def rebuild_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer dimension with its whole history, rebuilt from all exports and published."""
+    lines = rebuild.first_landed_lines(read_order_lines(spark, tables_dir))
+    return _published(spark, rebuild.customer_versions(lines), "dim_customers")
+
+
+def customer_identity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids that belong to one person, by shared social security number or e-mail."""
+    return people.identity_groups(_cleaned(spark, tables_dir))
+
+
 def scd2_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The product history merged with the current batch (type 2, scoped by category)."""
     batch = model.dim_products(_cleaned(spark, tables_dir))
@@ -571,6 +598,28 @@ def pipeline_two_batch_load(
     return mart_load.mart_rows(spark, ["dim_customers", "dim_products"], prefix)
 
 
+def archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the archives' lines that the stored fact lacks, and return them."""
+    root, prefix = run_folder(spark, "archive_backfill"), f"mart_{run_tag()}_"
+    mart_load.append_fact(spark, model.fact_orders(_cleaned(spark, tables_dir)), root, prefix)
+    return archive_load.backfill_archives(spark, read_table(spark, tables_dir, "export_archives"), root, prefix)[0]
+
+
+def cleaned_table_export(
+    spark: SparkSession, tables_dir: str, target: str | None = None, fmt: str = "csv", options: dict[str, object] | None = None
+) -> DataFrame:
+    """The cleaned table written to ``target`` in the caller's format, and read back."""
+    target = target or f"{run_folder(spark, 'cleaned_table_export')}/cleaned"
+    files.export_table(_cleaned(spark, tables_dir), target, fmt, options)
+    return files.read_exported(spark, target, CLEANED_SCHEMA, fmt, options)
+
+
+def deidentified_orders(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
+    """Cleaned lines without personal data.  Tokens are the same in every run with one
+    ``secret``; without it each run draws its own."""
+    return people.deidentify(_cleaned(spark, tables_dir), secret or secrets.token_bytes(32))
+
+
 # --- sources ---------------------------------------------------------------------------
 
 def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:

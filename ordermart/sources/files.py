@@ -10,6 +10,10 @@ read task; export files are many and small, so the read stays parallel across fi
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,20 +68,78 @@ def normalize_header(name: str) -> str:
     return name.strip().lower().replace(".", "").replace(" ", "_")
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[tuple[list[str], list[str]]]:
+    """The different headers of a folder's CSV files, each with the files that have it.
+
+    Headers are read by the tasks, as the first line of each file; the driver gets one row
+    for each different header, which a folder has few of, with its file names.
+    """
+    text = spark.read.option("recursiveFileLookup", True).text(path)
+    placed = text.select("value", F.monotonically_increasing_id().alias("at"), F.col("_metadata.file_path").alias("file"))
+    first = placed.groupBy("file").agg(F.min_by("value", "at").alias("header"))
+    headers = first.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    return [(next(csv.reader([r["header"].lstrip("\ufeff")]), []), [unquote(f) for f in r["files"]]) for r in headers]
+
+
+def read_csv_by_header(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """All CSV files of a folder as text, each value under the name that its own file's header
+    gives it (``normalize_header``), with ``source_file`` and ``landed_at``.
+
+    Files are read together where their headers agree.  Neither the order of files nor that of
+    columns matters.  A column that a file lacks is NULL in its rows, others are left out, and of
+    repeated names the first counts.  Values come back exactly as written.
+    """
+    parts = []
+    for header, files in files_by_header(spark, path):
+        names = [normalize_header(h) for h in header]
+        schema = T.StructType([T.StructField(f"_{i}", T.StringType()) for i in range(len(names))])
+        rows = spark.read.schema(schema).options(header=True, multiLine=True, nullValue=NULL_MARKER, encoding="UTF-8", **_COMMON).csv(files)
+        named = [(F.col(f"_{names.index(c)}") if c in names else F.lit(None).cast("string")).alias(c) for c in columns]
+        parts.append(rows.select(
+            *named,
+            F.col("_metadata.file_name").alias("source_file"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+        ))
+    if not parts:
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "source_file"]]
+                                                      + [T.StructField("landed_at", T.TimestampNTZType())]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
     """Export files as written by the shop (36 headers such as ``Name Prefix`` or
-    ``Phone No. ``) as landed lines: the 36 export columns as text, matched by
-    normalised header name (absent ones NULL), plus ``source_file`` (the file name) and
-    ``landed_at`` (the file's modification time, in the session time zone)."""
-    headers = header_names(spark, path)
-    by_name = {normalize_header(h): h for h in headers}
-    df = read_csv_text(spark, path, headers)
-    columns = [
-        (F.col(f"`{by_name[c]}`") if c in by_name else F.lit(None).cast("string")).alias(c)
-        for c in EXPORT_COLUMNS
-    ]
-    return df.select(
-        *columns,
-        F.col("_metadata.file_name").alias("source_file"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-    )
+    ``Phone No. ``) as landed lines: the 36 export columns as text, matched by each file's own
+    header (absent ones NULL), plus ``source_file`` (the file name) and ``landed_at`` (the
+    file's modification time, in the session time zone)."""
+    return read_csv_by_header(spark, path, EXPORT_COLUMNS)
+
+
+# How a table is handed out unless the caller says otherwise.
+CSV_EXPORT = {"header": True, "sep": ";", "compression": "gzip"}
+
+
+def export_table(df: DataFrame, target: str, fmt: str = "csv", options: dict[str, object] | None = None) -> None:
+    """Write ``df`` to ``target`` for outside consumers, replacing what it held.
+
+    ``options`` reach the writer unchanged and come after those that keep CSV values whole.
+    Without them CSV has a header row, ``;`` between values and gzip compression.
+    """
+    writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        writer = writer.options(**{**_COMMON, "encoding": "UTF-8", **(CSV_EXPORT if options is None else options)})
+    else:
+        writer = writer.options(**(options or {}))
+    writer.save(target)
+
+
+def read_exported(
+    spark: SparkSession, target: str, schema: T.StructType, fmt: str = "csv", options: dict[str, object] | None = None
+) -> DataFrame:
+    """Read what ``export_table`` wrote with the same format and options, with declared types."""
+    reader = spark.read.schema(schema).format(fmt)
+    if fmt == "csv":
+        whole = {**_COMMON, "multiLine": True, "lineSep": "\n", "nullValue": NULL_MARKER, "encoding": "UTF-8"}
+        reader = reader.options(**{**whole, **(CSV_EXPORT if options is None else options)})
+    else:
+        reader = reader.options(**(options or {}))
+    return reader.load(target)

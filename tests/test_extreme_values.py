@@ -28,6 +28,14 @@ def test_huge_amounts_stay_in_sums_and_means(spark):
     assert sums(None) == (None, None)
 
 
+def test_huge_amounts_stay_in_reports(spark):
+    rows = [(dt.date(2021, 5, d), m, 1, "Toys", a, a) for d, m, a in ((1, "cod", 2e28), (2, "cod", 5.0), (2, "card", 2e28))]
+    lines = spark.createDataFrame(rows, "order_date date, payment_method string, item_id long, category string, total_amount double, quantity double")
+    assert {tuple(r)[1:] for r in reports.payment_method_share(lines).collect()} == {("cod", 2e28, 0.5), ("card", 2e28, 0.5)}
+    assert [tuple(r)[1:] for r in reports.rolling_7day_revenue(lines).sort("order_date").collect()] == [(2e28, 2e28), (2e28, 4e28)]
+    assert reports.product_rank_in_category(lines).first()["units"] == 4e28
+
+
 def cleaned_rows(spark, rows):
     return spark.createDataFrame(rows, "customer_id long, order_id long, gender string, age double, total_amount double")
 

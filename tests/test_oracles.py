@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from ordermart import queries as q
-from ordermart.operators import audits, cleaning, history, model, reports
+from ordermart.operators import audits, cleaning, cube, history, model, people, profile, rebuild, reports
 from ordermart.plans import mart_load, resume_load
 from ordermart.sources import incremental
 from ordermart.testing import diff_rows
@@ -84,6 +84,12 @@ CASES = {
     "append_fact": (q.append_fact, model.FACT_TWICE_SQL),
     "full_refresh_load": (q.full_refresh_load, model.FACT_ORDERS_SQL),
     "resume_fact_load": (q.resume_fact_load, resume_load.RESUME_FACT_LOAD_SQL),
+    "rebuild_customer_history": (q.rebuild_customer_history, rebuild.CUSTOMER_VERSIONS_SQL),
+    "dashboard_cube": (q.dashboard_cube, cube.DASHBOARD_CUBE_SQL),
+    "customer_identity_groups": (q.customer_identity_groups, people.IDENTITY_GROUPS_SQL),
+    "export_column_profile": (q.export_column_profile, profile.COLUMN_PROFILE_SQL),
+    "cleaned_table_export": (q.cleaned_table_export, cleaning.CLEANED_ORDERS_SQL),
+    "refund_rate_by_segment": (q.refund_rate_by_segment, reports.REFUND_RATE_BY_SEGMENT_SQL),
     "pipeline_two_batch_load": (q.pipeline_two_batch_load, mart_load.TWO_BATCH_HISTORY_SQL),
 }
 
