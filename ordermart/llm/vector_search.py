@@ -8,8 +8,9 @@ of comparing everything.
 
 Every block of queries meets every block of vectors, and Spark merges the best of each pair.
 
-Vectors that are null, or hold a null, NaN, infinite or huge component, take no part. So do
-rows without an id. Shorter vectors count as if zeros followed. Rows that repeat an id are
+Vectors that are null, or hold a null, NaN or infinite component, take no part. So do rows
+without an id. Blocks with huge components are compared without cells, in whole numbers of any
+length; scores beyond 64 bits count as the largest or smallest such number. Shorter vectors count as if zeros followed. Rows that repeat an id are
 found each, but as a query the id is asked once. An empty table gives an empty result, and
 other columns do not matter.
 """
@@ -27,10 +28,11 @@ from ordermart.llm import texts
 
 SCALE = 64
 CELLS = 32
-_LARGEST = float(2**19)  # of a component before scaling; products of larger ones may not fit
+_LARGEST = float(2**25)  # of a scaled component; sums of products of larger ones may not fit 64 bits
+_SCORES = 2**63 - 1
 _QUERIES_AT_ONCE = 64
 _READ_AT_ONCE = 256
-_BLOCK = "ids array<long>, width int, low long, step long, cells binary, exact binary"
+_BLOCK = "ids array<long>, width int, low long, step long, cells binary, exact binary, huge boolean"
 
 
 def _pack_blocks(scale: int, cells: int):
@@ -41,22 +43,31 @@ def _pack_blocks(scale: int, cells: int):
             ids, vectors = batch.column(0), batch.column(1)
             sizes = np.asarray(vectors.value_lengths())
             width = max(1, int(sizes.max()))
-            exact = np.zeros((len(sizes), width), dtype=np.int32)
-            exact[np.arange(width) < sizes[:, None]] = np.floor(scale * np.asarray(vectors.flatten()).astype(np.float64))
-            low, high = int(exact.min()), int(exact.max())
+            exact = np.zeros((len(sizes), width))
+            most = np.finfo(np.float64).max / scale
+            exact[np.arange(width) < sizes[:, None]] = np.floor(scale * np.clip(np.asarray(vectors.flatten()).astype(np.float64), -most, most))
+            huge = bool((np.abs(exact) >= _LARGEST).any())
+            small = np.zeros((len(sizes), width), np.int32) if huge else exact.astype(np.int32)
+            low, high = int(small.min()), int(small.max())
             step = (high - low) // cells + 1
-            block = [ids.to_pylist()], [width], [low], [step], [((exact - low) // step).astype(np.uint8).tobytes()], [exact.tobytes()]
-            kinds = pa.list_(pa.int64()), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary()
-            names = ["ids", "width", "low", "step", "cells", "exact"]
+            kept = exact if huge else small
+            block = [ids.to_pylist()], [width], [low], [step], [((small - low) // step).astype(np.uint8).tobytes()], [kept.tobytes()], [huge]
+            kinds = pa.list_(pa.int64()), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.bool_()
+            names = ["ids", "width", "low", "step", "cells", "exact", "huge"]
             yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(block, kinds)], names=names)
 
     return run
 
 
+def usable(vectors: DataFrame, vec_id: str, embedding: str) -> DataFrame:
+    """The rows with an id and a vector of finite components."""
+    finite = F.forall(texts.column(embedding), lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    return vectors.filter(texts.column(vec_id).isNotNull() & texts.column(embedding).isNotNull() & finite)
+
+
 def vector_blocks(vectors: DataFrame, vec_id: str, embedding: str, scale: int = SCALE, cells: int = CELLS) -> DataFrame:
     """Blocks of vectors, each component ``x`` as floor(``scale`` * x), and their cells."""
-    fits = F.forall(texts.column(embedding), lambda x: x.isNotNull() & (F.abs(x) < _LARGEST))
-    good = vectors.filter(texts.column(vec_id).isNotNull() & texts.column(embedding).isNotNull() & fits)
+    good = usable(vectors, vec_id, embedding)
     both = good.select(texts.column(vec_id).cast("long"), texts.column(embedding).cast("array<double>"))
     return both.mapInArrow(_pack_blocks(scale, cells), _BLOCK)
 
@@ -80,8 +91,13 @@ def best_in_block(query: np.ndarray, query_id: int, middle: np.ndarray, off: flo
         if len(scores) == k and middle[near[at]] + off < scores[-1]:
             break
         read = near[at : at + _READ_AT_ONCE]
-        scores, found = np.append(scores, exact[read].astype(np.int64) @ query), np.append(found, ids[read])
-        best = np.lexsort((found, -scores))[:k]
+        if exact.dtype == object or query.dtype == object:
+            products = [sum(int(a) * int(b) for a, b in zip(vector, query)) for vector in exact[read]]
+            products = np.array([max(-_SCORES - 1, min(_SCORES, p)) for p in products], np.int64)
+        else:
+            products = exact[read].astype(np.int64) @ query
+        scores, found = np.append(scores, products), np.append(found, ids[read])
+        best = np.lexsort((found, ~scores))[:k]  # ~ reverses the order of all 64-bit numbers
         scores, found = scores[best], found[best]
     return scores, found
 
@@ -91,10 +107,12 @@ def _search_pairs(k: int):
         for batch in batches:
             for row in range(batch.num_rows):
                 value = lambda name: batch.column(name)[row].as_py()
-                held = lambda name, width: np.frombuffer(value(name), "<i4").reshape(-1, value(width))
-                queries, exact = held("q_exact", "q_width"), held("exact", "width")
+                held = lambda of: np.frombuffer(value(f"{of}exact"), "<f8" if value(f"{of}huge") else "<i4").reshape(-1, value(f"{of}width"))
+                queries, exact = held("q_"), held("")
                 width = min(queries.shape[1], exact.shape[1])  # what goes beyond meets zeros
-                queries, exact = queries[:, :width].astype(np.int64), exact[:, :width]
+                huge = value("q_huge") or value("huge")
+                kind = object if huge else np.int64
+                queries, exact = queries[:, :width].astype(kind), exact[:, :width].astype(kind if huge else np.int32)
                 cells = np.frombuffer(value("cells"), np.uint8).reshape(len(exact), -1)[:, :width]
                 half = (value("step") - 1) / 2
                 middles = cells * float(value("step")) + (value("low") + half)
@@ -102,9 +120,9 @@ def _search_pairs(k: int):
                 out: list[tuple[int, int, int]] = []
                 for at in range(0, len(queries), _QUERIES_AT_ONCE):
                     some = queries[at : at + _QUERIES_AT_ONCE]
-                    bounds = some.astype(np.float64) @ middles.T
+                    bounds = np.zeros((len(some), len(exact))) if huge else some.astype(np.float64) @ middles.T
                     for i, query in enumerate(some):
-                        off = half * float(np.abs(query).sum()) + 1e-6 * (1 + float(np.abs(bounds[i]).max()))
+                        off = np.inf if huge else half * float(np.abs(query).sum()) + 1e-6 * (1 + float(np.abs(bounds[i]).max()))
                         asked = int(query_ids[at + i])
                         out += ((asked, int(v), int(s)) for s, v in zip(*best_in_block(query, asked, bounds[i], off, ids, exact, k)))
                 columns = [pa.array([r[j] for r in out], pa.int64()) for j in range(3)]
@@ -124,8 +142,8 @@ def nearest(
 ) -> DataFrame:
     """For each row where ``asked`` holds, the ``k`` other rows with the highest scores:
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Ties go to the smaller id."""
-    queries = vector_blocks(vectors.filter(asked).dropDuplicates([vec_id]), vec_id, embedding, scale, cells)
-    queries = queries.select(*[F.col(c).alias(f"q_{c}") for c in ("ids", "width", "exact")])
+    queries = vector_blocks(usable(vectors, vec_id, embedding).filter(asked).dropDuplicates([vec_id]), vec_id, embedding, scale, cells)
+    queries = queries.select(*[F.col(c).alias(f"q_{c}") for c in ("ids", "width", "exact", "huge")])
     # Blocks of a stated query set against blocks of all rows: the pairs are the work itself.
     pairs = vector_blocks(vectors, vec_id, embedding, scale, cells).crossJoin(queries)
     found = pairs.mapInArrow(_search_pairs(k), "query_id long, vec_id long, score long")

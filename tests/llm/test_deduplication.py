@@ -12,7 +12,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from ordermart.llm import components, exact_dedup, line_dedup, passages, simhash, texts
+from ordermart.llm import exact_dedup, line_dedup, passages, simhash, texts
+from ordermart.operators import components
 
 WORDS = [a + b for a in "abcdefghij" for b in ("an", "or", "ti", "en", "sch")]
 

@@ -37,6 +37,18 @@ def test_same_as_comparing_everything(spark, scale_of):
     assert sorted(map(tuple, found.collect())) == everything(rows, lambda i: i % 20 == 0, 20)
 
 
+def test_huge_components_take_part(spark):
+    rng = random.Random(4)
+    rows = [(i, [rng.choice([1.0, -1.0]) * rng.choice([0.5, 3.0, 600_000.0, 2.0**22]) for _ in range(4)], 0) for i in range(60)]
+    rows += [(20, None, 0), (20, [math.nan], 0)]  # beside a good vector of this id
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    found = vector_search.nearest(df, F.col("vec_id") % 20 == 0, k=7)
+    assert sorted(map(tuple, found.collect())) == everything(rows, lambda i: i % 20 == 0, 7)
+    extreme = spark.createDataFrame([(0, [3e38, 3e38], 0), (1, [3e38, 1.0], 0), (2, [-3e38, 0.0], 0)], SCHEMA)
+    scores = [r["score"] for r in vector_search.nearest(extreme, F.col("vec_id") == 0).sort("rank").collect()]
+    assert scores == [2**63 - 1, -(2**63)]
+
+
 def test_few_and_no_rows(spark):
     df = spark.createDataFrame([(0, [1.0], 0), (1, [2.0], 0), (2, [-1.0], 0)], SCHEMA)
     assert list(map(tuple, vector_search.nearest(df, F.col("vec_id") == 0).sort("rank").collect())) == [(0, 1, 1, 8192), (0, 2, 2, -4096)]
