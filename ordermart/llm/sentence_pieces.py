@@ -6,9 +6,9 @@ is merged, its new neighbours enter the agenda, and so on until no pair is left.
 without a piece become one id for each of their bytes.
 
 No piece of such a vocabulary goes on beyond the end of a word, so words are merged one by
-one and each different word once a task. In every Arrow batch the ids of each text are compared
-with those of the sentencepiece library, and a difference fails the job. The library also
-normalises texts and decodes ids.
+one and each different word once a task. As the texts of an Arrow batch bring new words, their ids
+are compared with those of the sentencepiece library, and a difference fails the job. The library
+also normalises texts and decodes ids.
 
 The model file is read once, where the job starts, and travels with the tasks.
 
@@ -19,7 +19,6 @@ U+FFFD. Repeated rows stay repeated; other columns do not matter.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
@@ -33,8 +32,8 @@ from ordermart.llm.texts import map_texts
 
 SPACE = "▁"  # stands for a space in pieces
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-# A task remembers the ids of this many words, none longer than this.
-_WORDS_KEPT, _LONGEST_KEPT = 300_000, 100
+_CHARS_KEPT = 8_000_000  # in words that a task remembers, about
+_SHORT = 100  # characters; in short words it is faster to look through the agenda than to sort it
 
 
 def read_model(path: str) -> bytes:
@@ -43,6 +42,21 @@ def read_model(path: str) -> bytes:
         return f.read()
 
 
+def merge_short(text: str, scores: dict[str, float]) -> list[str]:
+    """Like ``merge_pairs``, with the agenda as a plain list of the score at each place."""
+    symbols, none = list(text), float("-inf")
+    agenda = [scores.get(a + b, none) for a, b in zip(text, text[1:])]
+    while agenda and (best := max(agenda)) > none:
+        i = agenda.index(best)
+        symbols[i] += symbols.pop(i + 1)
+        del agenda[i]
+        if i:
+            agenda[i - 1] = scores.get(symbols[i - 1] + symbols[i], none)
+        if i < len(agenda):
+            agenda[i] = scores.get(symbols[i] + symbols[i + 1], none)
+    return symbols
+
+
 def merge_pairs(text: str, scores: dict[str, float]) -> list[str]:
     """The pieces of a text after merging pairs of neighbours in the order of their scores."""
     symbols: list[str | None] = list(text)
@@ -64,52 +78,57 @@ def merge_pairs(text: str, scores: dict[str, float]) -> list[str]:
     return [s for s in symbols if s is not None]
 
 
-class WordIds(dict):
-    """The ids of each word, as little-endian 32-bit integers, found when first asked for."""
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, "<i4").tobytes()
+
+
+class TextEncoder:
+    """The ids of texts, as little-endian 32-bit integers, by a model's pieces and scores."""
 
     def __init__(self, library: sentencepiece.SentencePieceProcessor):
         special = lambda i: library.is_byte(i) or library.is_control(i) or library.is_unknown(i)
-        self.ids = {library.id_to_piece(i): i for i in range(library.get_piece_size()) if not special(i)}
-        self.scores = {piece: library.get_score(i) for piece, i in self.ids.items()}
-        self.of_byte = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.splits = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-
-    def __missing__(self, word: str) -> bytes:
-        found: list[int] = []
-        for piece in merge_pairs(word, self.scores):
-            found += [self.ids[piece]] if piece in self.ids else [self.of_byte[b] for b in piece.encode()]
-        ids = np.array(found, "<i4").tobytes()
-        if len(word) <= _LONGEST_KEPT:
-            if len(self) >= _WORDS_KEPT:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def of_text(self, normalised: str) -> bytes:
-        words = _WORD.findall(normalised) if self.splits else [normalised]
-        return b"".join([self[w] for w in words])
-
-
-def text_encoder(library: sentencepiece.SentencePieceProcessor) -> Callable[[bytes], np.ndarray]:
-    """A function from a text in UTF-8 to its ids, each result compared with the library's."""
-    words = WordIds(library)
-    first, last = (np.array([i], "<i4").tobytes() for i in (library.bos_id(), library.eos_id()))
-
-    def ids(data: bytes) -> np.ndarray:
-        text = data.decode("utf-8", "replace")
-        found = np.frombuffer(first + words.of_text(library.normalize(text)) + last, "<i4")
-        if not np.array_equal(found, library.encode_as_numpy(text, add_bos=True, add_eos=True)):
-            raise ValueError("this model does not merge its pieces by score alone")
-        return found
-
-    return ids
+        pieces = {library.id_to_piece(i): i for i in range(library.get_piece_size()) if not special(i)}
+        self.library = library
+        self.scores = {piece: library.get_score(i) for piece, i in pieces.items()}
+        self.ids = {piece: _packed([i]) for piece, i in pieces.items()}
+        self.of_byte = [_packed([library.piece_to_id(f"<0x{b:02X}>")]) for b in range(256)]
+        self.ends = _packed([library.bos_id()]), _packed([library.eos_id()])
+        self.known = {a: library.encode_as_numpy(a).tobytes() for a in ("", "a")}
+        if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
+            raise ValueError("this model has pieces of several words")
+        self.words: dict[str, bytes] = {}
+        self.chars = 0
+
+    def _merge(self, word: str) -> bytes:
+        pieces = (merge_short if len(word) <= _SHORT else merge_pairs)(word, self.scores)
+        return b"".join([self.ids.get(p) or b"".join([self.of_byte[b] for b in p.encode()]) for p in pieces])
+
+    def _learn(self, words: list[str]) -> None:
+        self.words.update((w, self._merge(w)) for w in words)
+        self.chars += sum(map(len, words))
+        # Words that begin with a space are compared in one text, but spaces alone would join the next.
+        apart = [w for w in words if w[0] != SPACE or w[-1] == SPACE]
+        for group in ([w for w in words if w[0] == SPACE != w[-1]], *([w] for w in apart)):
+            text = "".join(group)
+            before = "a" if text[:1] == SPACE else ""  # else the library adds a space of its own
+            found = self.known[before] + b"".join([self.words[w] for w in group])
+            if self.library.encode_as_numpy(before + text).tobytes() != found:
+                raise ValueError("this model does not merge its pieces by score alone")
+
+    def __call__(self, text: bytes) -> np.ndarray:
+        words = _WORD.findall(self.library.normalize(text.decode("utf-8", "replace")))
+        if self.chars > _CHARS_KEPT:
+            self.words, self.chars = {}, 0
+        if new := list(set(words).difference(self.words)):
+            self._learn(new)
+        return np.frombuffer(b"".join([self.ends[0], *[self.words[w] for w in words], self.ends[1]]), "<i4")
 
 
 def encode(docs: DataFrame, model: bytes, keep: list[str], text: str = "text") -> DataFrame:
     """``keep`` and ``token_ids``, the ids of each whole text between begin and end ids."""
 
     def prepare():
-        ids = text_encoder(sentencepiece.SentencePieceProcessor(model_proto=model))
+        ids = TextEncoder(sentencepiece.SentencePieceProcessor(model_proto=model))
         return lambda data: (ids(data),)
 
     return map_texts(docs, text, prepare, [T.StructField("token_ids", T.ArrayType(T.IntegerType()))], keep)
@@ -138,7 +157,7 @@ def piece_digests(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: s
 
     def prepare():
         library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        ids = text_encoder(library)
+        ids = TextEncoder(library)
 
         def digests(data: bytes):
             found = ids(data)

@@ -18,10 +18,11 @@ ODD = [None, "", " ", "\n\n  \t", "it's  two   words\n\n \nx ", "ünïcode 日
 
 def test_best_pair_merges_first_and_leftmost_of_equal_ones():
     scores = {"ab": -1.0, "bc": 0.0, "aa": -2.0, "bcd": -5.0}
-    assert sentence_pieces.merge_pairs("abcab", scores) == ["a", "bc", "ab"]
-    assert sentence_pieces.merge_pairs("aaa", scores) == ["aa", "a"]
-    assert sentence_pieces.merge_pairs("xbcd", scores) == ["x", "bcd"]
-    assert sentence_pieces.merge_pairs("", scores) == []
+    for merge in (sentence_pieces.merge_pairs, sentence_pieces.merge_short):
+        assert merge("abcab", scores) == ["a", "bc", "ab"]
+        assert merge("aaa", scores) == ["aa", "a"]
+        assert merge("xbcd", scores) == ["x", "bcd"]
+        assert merge("", scores) == []
 
 
 @pytest.mark.skipif(not os.path.exists(MODEL), reason="no vocabulary files")
@@ -46,8 +47,9 @@ def test_ids_and_texts_are_those_of_the_library(documents):
 def test_empty_table_and_forgotten_words(documents, monkeypatch):
     model = sentence_pieces.read_model(MODEL)
     assert sentence_pieces.piece_digests(documents(["x"]).limit(0), model).collect() == []
-    monkeypatch.setattr(sentence_pieces, "_WORDS_KEPT", 3)
+    monkeypatch.setattr(sentence_pieces, "_CHARS_KEPT", 3)
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
-    encode = sentence_pieces.text_encoder(library)
+    encode = sentence_pieces.TextEncoder(library)
     text = "one two three four five one two " * 3
-    assert encode(text.encode()).tolist() == library.encode(text, add_bos=True, add_eos=True)
+    for _ in range(2):
+        assert encode(text.encode()).tolist() == library.encode(text, add_bos=True, add_eos=True)
