@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.columns import DEDUP_KEY, EXPORT_COLUMNS, REQUIRED_COLUMNS
@@ -290,3 +290,21 @@ WHERE NOT coalesce(abs(total_amount - (line_value - discount_amount)) < 1e-6, fa
 
 
 RECONCILIATION_FAILURES_SQL = _failures_sql()
+
+
+def partition_pruning(stored: DataFrame, partition: str) -> DataFrame:
+    """Per value of a stored table's partition column, what a read filtered on it opens.
+
+    Such a read opens all files of that partition and no others, so its rows and files are
+    counted by file path, for all values in one pass. The counts come from the files'
+    footers; no column is read.
+    """
+    files = stored.groupBy(partition, F.col("_metadata.file_path").alias("path")).agg(F.count(F.lit(1)).alias("rows"))
+    read = files.groupBy(partition).agg(F.sum("rows").alias("rows_read"), F.count(F.lit(1)).alias("files_read"))
+    # one row per partition value, so totals over all of them are small
+    everything = Window.partitionBy(F.lit(0))
+    return read.select(
+        partition,
+        F.sum("rows_read").over(everything).alias("rows_total"), "rows_read",
+        F.sum("files_read").over(everything).alias("files_total"), "files_read",
+    )

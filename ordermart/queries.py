@@ -514,6 +514,15 @@ def partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_partitioned(spark, f"{root}/fact_orders", schema, "month")
 
 
+def fact_partition_pruning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, the rows and files that a read of the stored fact filtered on it opens."""
+    root = run_folder(spark, "fact_partition_pruning_report")
+    fact, path = model.fact_orders(_cleaned(spark, tables_dir)), f"{root}/fact_orders"
+    tables.write_partitioned(fact, path, PARTITION_COLUMNS["fact_orders"], mart_load.CLUSTER_KEYS["fact_orders"])
+    stored = tables.read_partitioned(spark, path, mart_load.MART_SCHEMAS["fact_orders"], "month")
+    return audits.partition_pruning(stored, "month")
+
+
 def clustered_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers partitioned by joining month and ordered by customer id; read back."""
     path = f"{run_folder(spark, 'clustered_write')}/dim_customers"

@@ -5,17 +5,14 @@ columns plus ``source_file`` and ``landed_at``).  The file source picks new file
 in modification-time order, and every job keeps its progress in a checkpoint folder,
 so a stopped job restarts where it left off and no file is processed twice.
 
-Two kinds of jobs:
-
-* stateless or natively stateful ones (``ingest_new_files``, ``late_line_monitor``) use
-  Spark's file sink or a streaming aggregation with the state store;
-* jobs whose rule is "keep the first arrival, ordered by landing and then by content"
-  (``clean_stream``, ``dedup_stream``, ``file_audit_stream``) run each micro-batch with
-  ``foreachBatch``: the batch is reduced to its best row per key, rows whose key was
-  kept by an earlier batch are dropped with an anti-join against a key store, and the
-  batch's output is written to a folder named after the batch id.  A replayed batch
-  overwrites its own folder and only reads earlier batches, so results are exactly
-  once even when a batch is retried.
+Jobs whose rule is "keep the first arrival" (``clean_stream``, ``dedup_stream``) hold the first
+line of each key in Spark's state store. A batch looks up and changes only the keys that it
+brings, so its cost does not grow with what was processed before. Each batch writes the lines
+that became first to a folder named after the batch id; a replayed batch overwrites its own folder.
+
+A line can still lose its place to one of a later batch: copies that landed at the same instant
+may be split over two batches, and a file may be picked up late. The later batch then notes the
+key as replaced, and readers leave out what earlier batches wrote for it.
 """
 
 from __future__ import annotations
@@ -24,20 +21,28 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.columns import CLEANED_SCHEMA, DEDUP_KEY, EXPORT_COLUMNS, RAW_SCHEMA
-from ordermart.functions.money import exact_sum, round_decimal
+from ordermart.functions.money import exact_sum, large_sum, rounded_sum, total_of
 from ordermart.functions.parsing import month_start, parse_mdy_date
 from ordermart.operators.audits import unusable_line
-from ordermart.operators.cleaning import clean_deduplicated, dedup_by_key
+from ordermart.operators.cleaning import clean_deduplicated
 
 # Files older than this relative to the newest seen file are still picked up: exports
 # can be resent or land very late.
 MAX_FILE_AGE = "36500d"
 BATCH_COLUMN = "batch_id"
+REPLACES = "replaces_earlier"
+# State on local disk with only a batch's changes uploaded, so that neither memory nor the cost
+# of a batch depends on how many keys were seen.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def export_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -48,9 +53,16 @@ def export_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger:
     return reader.parquet(landing_dir)
 
 
-def _drain(writer, checkpoint: str) -> None:
+def _drain(spark: SparkSession, writer, checkpoint: str) -> None:
     """Run a stream until every file present at start is processed, then stop."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    before = {name: spark.conf.get(name, None) for name in STATE_STORE}
+    for name, value in STATE_STORE.items():
+        spark.conf.set(name, value)
+    try:  # a query keeps the settings that it was started with
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -67,7 +79,7 @@ def ingest_new_files(
     see only committed batches and a restarted job neither skips nor repeats a file.
     """
     stream = export_stream(spark, landing_dir, max_files_per_trigger)
-    _drain(stream.writeStream.format("parquet").option("path", store).outputMode("append"), checkpoint)
+    _drain(spark, stream.writeStream.format("parquet").option("path", store).outputMode("append"), checkpoint)
 
 
 def read_raw_store(spark: SparkSession, store: str) -> DataFrame:
@@ -90,57 +102,84 @@ def _init_store(spark: SparkSession, root: str, store: str, schema: T.StructType
     spark.createDataFrame([], schema).write.mode("overwrite").parquet(_batch_path(root, store, -1))
 
 
-def _earlier(spark: SparkSession, root: str, store: str, schema: T.StructType, batch_id: int) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (partition pruning on the batch id)."""
-    full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    df = spark.read.schema(full).parquet(f"{root}/{store}")
-    return df.filter(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
+def _with_batch(schema: T.StructType) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
 
 
 def read_store(spark: SparkSession, root: str, store: str, schema: T.StructType) -> DataFrame:
     """Everything a store holds, without the batch id."""
-    full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-    return spark.read.schema(full).parquet(f"{root}/{store}").drop(BATCH_COLUMN)
+    return spark.read.schema(_with_batch(schema)).parquet(f"{root}/{store}").drop(BATCH_COLUMN)
 
 
-def _null_safe_anti(df: DataFrame, seen: DataFrame, columns: Sequence[str]) -> DataFrame:
-    s = seen.select(*[F.col(c).alias(f"_seen_{c}") for c in columns])
-    cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_seen_{c}")) for c in columns])
-    return df.join(s, cond, "left_anti")
+def _versions(spark: SparkSession, root: str, store: str, schema: T.StructType, keys: Sequence[str], how: str) -> DataFrame:
+    """Rows of a store that no later batch replaced (``left_anti``), or those replaced (``left_semi``)."""
+    rows = spark.read.schema(_with_batch(schema)).parquet(f"{root}/{store}")
+    key_schema = T.StructType([schema[k] for k in keys])
+    replaced = spark.read.schema(_with_batch(key_schema)).parquet(f"{root}/replaced")
+    replaced = replaced.withColumnsRenamed({c: f"_replaced_{c}" for c in replaced.columns})
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_replaced_{k}")) for k in keys])
+    later = F.col(f"_replaced_{BATCH_COLUMN}") > F.col(BATCH_COLUMN)
+    return rows.join(replaced, same & later, how).drop(BATCH_COLUMN)
 
 
 def _write_batch(df: DataFrame, root: str, store: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(_batch_path(root, store, batch_id))
 
 
-def _run_batches(
+# --- keeping the first arrival of each key ----------------------------------------------
+
+def first_arrivals(lines: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Of a stream of lines, each batch's new first line per key (nulls equal).
+
+    The first line is the one with the smallest ``landed_at`` and then ``order`` columns, which are
+    text, nulls last. They are compared as one array of bytes, in which a byte that no text holds
+    stands for null: an ordering over dozens of separate columns runs far slower. ``REPLACES`` tells
+    whether an earlier batch had already given another line for the key. Keys whose first line
+    stays as it was give nothing, so repeated lines add nothing.
+
+    All rows of a batch carry that batch's own time, which a replay repeats. Kept beside the
+    first line, it tells whether the line came with the present batch.
+    """
+    batch_time, no_text = F.current_timestamp(), F.lit(b"\xff")
+    texts = F.array(*[F.coalesce(F.col(c).cast("binary"), no_text) for c in order])
+    first = F.struct(F.col("landed_at").isNull().alias("undated"), "landed_at", texts.alias("texts"), batch_time.alias("batch_time"))
+    state = lines.select(*keys, first.alias("_first"), batch_time.alias("_batch_time")).groupBy(*keys).agg(
+        F.min("_first").alias("_first"), F.min("_batch_time").alias("_opened"), F.max("_batch_time").alias("_touched")
+    )
+    return state.filter(F.col("_first.batch_time") == F.col("_touched")).select(
+        *keys,
+        F.col("_first.landed_at").alias("landed_at"),
+        *[F.nullif(F.col("_first.texts")[i], no_text).cast("string").alias(c) for i, c in enumerate(order)],
+        (F.col("_opened") != F.col("_touched")).alias(REPLACES),
+    )
+
+
+def _keep_first(
     spark: SparkSession,
     landing_dir: str,
+    root: str,
     checkpoint: str,
+    keys: Sequence[str],
+    order: Sequence[str],
     step: Callable[[DataFrame, int], None],
     max_files_per_trigger: int | None,
 ) -> None:
-    stream = export_stream(spark, landing_dir, max_files_per_trigger)
-    _drain(stream.writeStream.foreachBatch(step), checkpoint)
+    """Run ``step`` on each batch's first arrivals, written once so that state is read once."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        staged = f"{root}/_batch"
+        batch.write.mode("overwrite").parquet(staged)
+        step(batch.sparkSession.read.schema(batch.schema).parquet(staged), batch_id)
 
+    stream = first_arrivals(export_stream(spark, landing_dir, max_files_per_trigger), keys, order)
+    _drain(spark, stream.writeStream.outputMode("update").foreachBatch(run), checkpoint)
 
-# --- streaming cleaning, keeping the first-landed copy of each order line ---------------
-
-KEY_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in DEDUP_KEY])
-MONTH_ORDER_SCHEMA = T.StructType([T.StructField("month", T.DateType()), T.StructField("order_id", T.LongType())])
-MONTH_INCREMENT_SCHEMA = T.StructType([
-    T.StructField("month", T.DateType()),
-    T.StructField("new_orders", T.LongType()),
-    T.StructField("lines", T.LongType()),
-    T.StructField("revenue_exact", T.DecimalType(38, 10)),
-])
 
+# --- streaming cleaning, keeping the first-landed copy of each order line ---------------
 
-def arrival_order(df: DataFrame) -> list[Column]:
-    """First landing wins; among equal landing times, the first by the other 34 export
-    columns in table order, ascending, NULLs last."""
-    rest = [c for c in EXPORT_COLUMNS if c not in DEDUP_KEY]
-    return [F.col("landed_at").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in rest]
+# The export's own key text, kept beside the cleaned row: cleaning can give two keys one order id.
+RAW_KEY = ["raw_order_id", "raw_item_id"]
+KEYED_CLEANED_SCHEMA = T.StructType(CLEANED_SCHEMA.fields + [T.StructField(c, T.BinaryType()) for c in RAW_KEY])
+RAW_KEY_SCHEMA = T.StructType([KEYED_CLEANED_SCHEMA[c] for c in RAW_KEY])
 
 
 def clean_stream(
@@ -154,66 +193,61 @@ def clean_stream(
     """Clean export lines as files land, keeping the first-landed copy of each
     ``(order_id, item_id)`` key; optionally keep monthly revenue up to date.
 
-    Stores under ``root``: ``keys`` (keys already kept), ``cleaned`` (cleaned rows), and
-    with ``monthly`` also ``month_orders`` (order ids counted per month) and
-    ``month_increments`` (what each batch added per month).
+    Among copies landed at the same instant, the first by the other 34 export columns in table
+    order stays, nulls last. Stores under ``root``: ``cleaned`` (cleaned rows), ``replaced`` (keys
+    whose earlier row no longer counts), and with ``monthly`` the totals of ``monthly_revenue``.
     """
-    _init_store(spark, root, "keys", KEY_SCHEMA)
-    _init_store(spark, root, "cleaned", CLEANED_SCHEMA)
+    _init_store(spark, root, "cleaned", KEYED_CLEANED_SCHEMA)
+    _init_store(spark, root, "replaced", RAW_KEY_SCHEMA)
+
+    def step(lines: DataFrame, batch_id: int) -> None:
+        keyed = lines.withColumns({new: F.col(old).cast("binary") for new, old in zip(RAW_KEY, DEDUP_KEY)})
+        _write_batch(keyed.filter(REPLACES).select(*RAW_KEY), root, "replaced", batch_id)
+        _write_batch(clean_deduplicated(keyed, RAW_KEY), root, "cleaned", batch_id)
+
+    order = [c for c in EXPORT_COLUMNS if c not in DEDUP_KEY]
+    _keep_first(spark, landing_dir, root, checkpoint, DEDUP_KEY, order, step, max_files_per_trigger)
     if monthly:
-        _init_store(spark, root, "month_orders", MONTH_ORDER_SCHEMA)
-        _init_store(spark, root, "month_increments", MONTH_INCREMENT_SCHEMA)
+        _update_months(spark, root, checkpoint)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        best = dedup_by_key(batch.select(*EXPORT_COLUMNS, "landed_at"), DEDUP_KEY, arrival_order(batch))
-        seen = _earlier(s, root, "keys", KEY_SCHEMA, batch_id)
-        kept = _null_safe_anti(best, seen, DEDUP_KEY)
-        kept_path = _batch_path(root, "_kept", batch_id)
-        kept.write.mode("overwrite").parquet(kept_path)
-        kept = s.read.parquet(kept_path)
-        _write_batch(kept.select(*DEDUP_KEY), root, "keys", batch_id)
-        cleaned = clean_deduplicated(kept.select(*EXPORT_COLUMNS))
-        _write_batch(cleaned, root, "cleaned", batch_id)
-        if monthly:
-            _update_months(s, root, batch_id)
-
-    _run_batches(spark, landing_dir, checkpoint, step, max_files_per_trigger)
-
-
-def _update_months(spark: SparkSession, root: str, batch_id: int) -> None:
-    """Add the batch's cleaned rows to the monthly totals: lines and exact revenue add
-    up; orders count only order ids not yet counted in that month."""
-    rows = spark.read.schema(CLEANED_SCHEMA).parquet(_batch_path(root, "cleaned", batch_id))
-    dated = rows.filter(F.col("order_date").isNotNull()).withColumn("month", month_start("order_date"))
-    pairs = dated.select("month", "order_id").distinct()
-    new_pairs = _null_safe_anti(pairs, _earlier(spark, root, "month_orders", MONTH_ORDER_SCHEMA, batch_id), ["month", "order_id"])
-    _write_batch(new_pairs, root, "month_orders", batch_id)
-    written = spark.read.schema(MONTH_ORDER_SCHEMA).parquet(_batch_path(root, "month_orders", batch_id))
-    orders = written.groupBy("month").agg(F.count(F.lit(1)).alias("new_orders"))
-    sums = dated.groupBy("month").agg(F.count(F.lit(1)).alias("lines"), exact_sum("total_amount").alias("revenue_exact"))
-    increments = sums.join(orders, "month", "full_outer").select(
-        "month",
-        F.coalesce("new_orders", F.lit(0)).cast("bigint").alias("new_orders"),
-        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-        F.col("revenue_exact").cast("decimal(38,10)").alias("revenue_exact"),
+
+def _dated(cleaned: DataFrame) -> DataFrame:
+    return cleaned.filter(F.col("order_date").isNotNull()).withColumn("month", month_start("order_date"))
+
+
+def _update_months(spark: SparkSession, root: str, checkpoint: str) -> None:
+    """Add newly cleaned rows to the totals of their months, which the state store holds."""
+    def publish(store: str) -> Callable[[DataFrame, int], None]:
+        return lambda totals, batch_id: totals.write.mode("overwrite").parquet(f"{root}/{store}")
+
+    cleaned = spark.readStream.schema(_with_batch(KEYED_CLEANED_SCHEMA)).option("maxFileAge", MAX_FILE_AGE).parquet(f"{root}/cleaned")
+    sums = _dated(cleaned).groupBy("month").agg(
+        F.count(F.lit(1)).alias("lines"), exact_sum("total_amount").alias("exact"), large_sum("total_amount").alias("large")
     )
-    _write_batch(increments, root, "month_increments", batch_id)
+    orders = _dated(cleaned).select("month", "order_id").dropDuplicates().groupBy("month").agg(F.count(F.lit(1)).alias("orders"))
+    for store, totals in (("month_sums", sums), ("month_orders", orders)):
+        _drain(spark, totals.writeStream.outputMode("complete").foreachBatch(publish(store)), f"{checkpoint}_{store}")
 
 
 def cleaned_rows(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned store of ``clean_stream``."""
-    return read_store(spark, root, "cleaned", CLEANED_SCHEMA)
+    return _versions(spark, root, "cleaned", KEYED_CLEANED_SCHEMA, RAW_KEY, "left_anti").drop(*RAW_KEY)
 
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Current monthly totals of ``clean_stream``: orders, lines and revenue per month."""
-    increments = read_store(spark, root, "month_increments", MONTH_INCREMENT_SCHEMA)
-    return increments.groupBy("month").agg(
-        F.sum("new_orders").alias("orders"),
-        F.sum("lines").alias("lines"),
-        round_decimal(F.sum("revenue_exact")).alias("revenue"),
+    """Current monthly totals of ``clean_stream``: orders, lines and revenue per month.
+
+    The running totals also count rows that a later batch replaced. Months with such a row,
+    normally none, are added up anew from the cleaned store.
+    """
+    replaced = _versions(spark, root, "cleaned", KEYED_CLEANED_SCHEMA, RAW_KEY, "left_semi")
+    stale = _dated(replaced).select("month").distinct()
+    running = spark.read.parquet(f"{root}/month_sums").join(spark.read.parquet(f"{root}/month_orders"), "month")
+    anew = _dated(cleaned_rows(spark, root)).join(stale, "month", "left_semi").groupBy("month").agg(
+        F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"), rounded_sum("total_amount").alias("revenue")
     )
+    kept = running.join(stale, "month", "left_anti")
+    return kept.select("month", "orders", "lines", total_of(F.col("exact"), F.col("large")).alias("revenue")).unionByName(anew)
 
 
 # --- streaming deduplication of whole lines ----------------------------------------------
@@ -227,19 +261,17 @@ def dedup_stream(
     """Keep the first arrival of every distinct export line (all 36 columns), with the
     file and landing time of its earliest copy (ties to the smallest file name)."""
     _init_store(spark, root, "lines", LINE_SCHEMA)
-    order = [F.col("landed_at").asc_nulls_last(), F.col("source_file").asc_nulls_last()]
+    _init_store(spark, root, "replaced", T.StructType([LINE_SCHEMA[c] for c in EXPORT_COLUMNS]))
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        best = dedup_by_key(batch.select(*LINE_SCHEMA.fieldNames()), EXPORT_COLUMNS, order)
-        seen = _earlier(s, root, "lines", LINE_SCHEMA, batch_id).select(*EXPORT_COLUMNS)
-        _write_batch(_null_safe_anti(best, seen, EXPORT_COLUMNS), root, "lines", batch_id)
+    def step(lines: DataFrame, batch_id: int) -> None:
+        _write_batch(lines.filter(REPLACES).select(*EXPORT_COLUMNS), root, "replaced", batch_id)
+        _write_batch(lines.select(*LINE_SCHEMA.fieldNames()), root, "lines", batch_id)
 
-    _run_batches(spark, landing_dir, checkpoint, step, max_files_per_trigger)
+    _keep_first(spark, landing_dir, root, checkpoint, EXPORT_COLUMNS, ["source_file"], step, max_files_per_trigger)
 
 
 def distinct_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_store(spark, root, "lines", LINE_SCHEMA)
+    return _versions(spark, root, "lines", LINE_SCHEMA, EXPORT_COLUMNS, "left_anti")
 
 
 # --- per-file audit ------------------------------------------------------------------------
@@ -269,7 +301,8 @@ def file_audit_stream(
         )
         _write_batch(audit, root, "files", batch_id)
 
-    _run_batches(spark, landing_dir, checkpoint, step, max_files_per_trigger)
+    stream = export_stream(spark, landing_dir, max_files_per_trigger)
+    _drain(spark, stream.writeStream.foreachBatch(step), checkpoint)
 
 
 def file_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -295,7 +328,7 @@ def late_line_monitor(
     def publish(result: DataFrame, batch_id: int) -> None:
         result.write.mode("overwrite").parquet(output)
 
-    _drain(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
+    _drain(spark, counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint)
 
 
 def late_lines(spark: SparkSession, output: str) -> DataFrame:

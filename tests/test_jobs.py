@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from ordermart.columns import CLEANED_SCHEMA
-from ordermart.operators import cleaning, model
+from ordermart.operators import audits, cleaning, model
 from ordermart.plans import cleaning_job, mart_load
 from ordermart.sinks import tables
 from ordermart.sources.tables import table_path
@@ -47,6 +47,23 @@ def test_partitioned_round_trip_keeps_empty_text_and_zeros(spark, scratch):
     assert re.search(r"PartitionFilters: \[[^]]*category#\d+[^]]* = Toys", plan), plan
 
 
+def test_pruning_report_counts_what_filtered_reads_open(spark, scratch):
+    months = ["2020-10"] * 5 + ["2020-11"] * 3 + ["", None]
+    df = spark.createDataFrame(list(enumerate(months)), "id int, month string")
+    tables.write_partitioned(df, f"{scratch}/fact", "month", ["id"])
+    tables.write_partitioned(df.filter("id < 2"), f"{scratch}/fact", "month", ["id"], mode="append")
+    stored = tables.read_partitioned(spark, f"{scratch}/fact", df.schema, "month")
+    report = {r.month: r for r in audits.partition_pruning(stored, "month").collect()}
+    assert {m: r.rows_read for m, r in report.items()} == {"2020-10": 7, "2020-11": 3, "": 1, None: 1}
+    for month, r in report.items():
+        read = stored.filter(F.col("month").eqNullSafe(F.lit(month)))
+        plan = read._jdf.queryExecution().executedPlan()
+        plan.executeCollect()
+        scan = plan.collectLeaves().head()
+        opened = scan.metrics().get("numFiles").get().value()
+        assert (r.files_read, r.rows_total, r.files_total) == (opened, 12, sum(x.files_read for x in report.values()))
+
+
 def test_partition_text_comes_back_as_written(spark, scratch):
     regions = [None, "", "_", "__", "East", "a_", "\n", "007"]
     df = spark.createDataFrame(list(enumerate(regions)), "id int, region string")

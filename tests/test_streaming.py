@@ -86,3 +86,36 @@ def test_stream_equals_batch_cleaning_without_repeats(spark, scratch):
     batch = cleaning.clean_orders(raw_frame(spark, rows))
     assert sorted(map(tuple, exports.cleaned_rows(spark, f"{scratch}/out").collect()), key=str) == \
         sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_a_tie_split_over_two_batches_keeps_the_first_by_content(spark, scratch):
+    landing, root, ckpt = f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ckpt"
+    os.makedirs(landing.replace("file:", ""), exist_ok=True)
+    at = dt.datetime(2021, 1, 1, 1)
+    _land(spark, landing, "a", [line(landed_at=at, status="refund"), line(landed_at=at, item_id="8", status="refund")], at)
+    exports.clean_stream(spark, landing, root, ckpt)
+    # item 7 gets a smaller copy that moved to another month; item 8 gets a greater one
+    _land(spark, landing, "b", [line(landed_at=at, status="canceled", order_date="1/5/2021"),
+                                line(landed_at=at, item_id="8", status="void")], at)
+    exports.clean_stream(spark, landing, root, ckpt)
+    kept = sorted((r.item_id, r.status, r.order_date.month) for r in exports.cleaned_rows(spark, root).collect())
+    assert [(k[0], k[2]) for k in kept] == [(7, 1), (8, 10)]
+    first = cleaning.clean_orders(raw_frame(spark, [
+        line(status="refund"), line(item_id="8", status="refund"),
+        line(status="canceled", order_date="1/5/2021"), line(item_id="8", status="void"),
+    ]))
+    assert kept == sorted((r.item_id, r.status, r.order_date.month) for r in first.collect())
+    by_month = {r.month.month: (r.orders, r.lines) for r in exports.monthly_revenue(spark, root).collect()}
+    assert by_month == {1: (1, 1), 10: (1, 1)}
+
+
+def test_a_later_batch_reads_no_earlier_output(spark, scratch):
+    landing, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    os.makedirs(landing.replace("file:", ""), exist_ok=True)
+    first, second, resend = _files(spark, scratch)
+    _land(spark, landing, *first)
+    exports.dedup_stream(spark, landing, f"{scratch}/one", ckpt)
+    _land(spark, landing, *second)
+    _land(spark, landing, *resend)
+    exports.dedup_stream(spark, landing, f"{scratch}/two", ckpt)
+    assert {r.source_file for r in exports.distinct_lines(spark, f"{scratch}/two").collect()} == {"f2"}
