@@ -342,15 +342,17 @@ _STRING_CLEANED = {
 _FINAL_SQL = ",\n    ".join(_sql_final_column(c, _STRING_CLEANED) for c in CLEANED_COLUMNS)
 
 
-def cleaning_stages_sql(source: str = "order_lines_raw", survivor_order: str = SURVIVOR_ORDER_SQL) -> str:
+def cleaning_stages_sql(
+    source: str = "order_lines_raw", survivor_order: str = SURVIVOR_ORDER_SQL, key: str = "order_id, item_id"
+) -> str:
     """The cleaning stages over ``source`` as DuckDB common table expressions, ending in
     ``derived`` (after step 6) and ``reconciled`` (after step 7).  ``survivor_order``
-    picks the row kept per key (it may use ``landed_at``)."""
+    picks the row kept per ``key`` (both may use ``landed_at``)."""
     return f"""
 export AS (
   SELECT {EXPORT_LIST_SQL}, landed_at FROM {source}
 ), ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY order_id, item_id ORDER BY {survivor_order}) AS survivor_rank
+  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {survivor_order}) AS survivor_rank
   FROM export
 ), required AS (
   SELECT * EXCLUDE (survivor_rank) FROM ranked WHERE survivor_rank = 1 AND {REQUIRED_SQL}
@@ -371,11 +373,12 @@ CLEANING_STAGES_SQL = cleaning_stages_sql()
 
 
 def cleaned_orders_sql(
-    source: str = "order_lines_raw", survivor_order: str = SURVIVOR_ORDER_SQL, also: Sequence[str] = ()
+    source: str = "order_lines_raw", survivor_order: str = SURVIVOR_ORDER_SQL, also: Sequence[str] = (),
+    key: str = "order_id, item_id",
 ) -> str:
     """The cleaned rows of ``source`` as one DuckDB statement (``also`` may add ``landed_at``)."""
     return f"""
-WITH {cleaning_stages_sql(source, survivor_order)}
+WITH {cleaning_stages_sql(source, survivor_order, key)}
 SELECT
     {", ".join([_FINAL_SQL, *also])}
 FROM reconciled

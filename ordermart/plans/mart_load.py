@@ -100,7 +100,7 @@ def read_mart_table(spark: SparkSession, table: str, prefix: str = "mart_") -> D
     return read_partitioned(spark, location, MART_SCHEMAS[table], PARTITION_COLUMNS[table])
 
 
-def _register(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
+def register_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
     """Point catalog entry ``name`` at ``location`` (mart tables are read by location
     with their declared schema, so no partition listing is needed here)."""
     if spark.catalog.tableExists(name):
@@ -114,7 +114,7 @@ def publish_table(spark: SparkSession, df: DataFrame, table: str, root: str, pre
     location = f"{root.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
     schema = MART_SCHEMAS[table]
     write_partitioned(df.select(*schema.fieldNames()), location, PARTITION_COLUMNS[table], CLUSTER_KEYS[table])
-    _register(spark, prefix + table, location, schema)
+    register_table(spark, prefix + table, location, schema)
     return location
 
 
@@ -134,7 +134,7 @@ def append_fact(
     schema = MART_SCHEMAS["fact_orders"]
     folder = f"{location}/load={load or 'batch-' + uuid.uuid4().hex}"
     write_partitioned(fact.select(*schema.fieldNames()), folder, "month", CLUSTER_KEYS["fact_orders"])
-    _register(spark, prefix + "fact_orders", location, schema)
+    register_table(spark, prefix + "fact_orders", location, schema)
 
 
 def empty_mart(spark: SparkSession, root: str, prefix: str = "mart_") -> None:
@@ -143,10 +143,10 @@ def empty_mart(spark: SparkSession, root: str, prefix: str = "mart_") -> None:
         location = f"{root.rstrip('/')}/{table}/v-{uuid.uuid4().hex}"
         empty = spark.createDataFrame([], MART_SCHEMAS[table])
         empty.write.partitionBy(PARTITION_COLUMNS[table]).parquet(location)
-        _register(spark, prefix + table, location, MART_SCHEMAS[table])
+        register_table(spark, prefix + table, location, MART_SCHEMAS[table])
     schema = MART_SCHEMAS["fact_orders"]
     spark.createDataFrame([], schema).write.mode("overwrite").partitionBy("month").parquet(fact_location(root))
-    _register(spark, prefix + "fact_orders", fact_location(root), schema)
+    register_table(spark, prefix + "fact_orders", fact_location(root), schema)
 
 
 def _versioned(df: DataFrame, load_ts: dt.datetime) -> DataFrame:

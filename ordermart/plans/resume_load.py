@@ -33,15 +33,15 @@ def pending_fact_rows(raw: DataFrame, load_runs: DataFrame) -> DataFrame:
     return model.fact_orders(cleaning.clean_orders(pending_lines(raw, load_runs)))
 
 
-def new_runs(raw: DataFrame, load_runs: DataFrame) -> DataFrame:
-    """One succeeded ``fact_orders`` run per pending file, numbered after the last run."""
-    files = pending_files(raw, load_runs)
+def new_runs(raw: DataFrame, load_runs: DataFrame, target: str = FACT_TARGET) -> DataFrame:
+    """One succeeded run for ``target`` per pending file, numbered after the last run."""
+    files = pending_files(raw, load_runs, target)
     last = load_runs.agg(F.coalesce(F.max("run_id"), F.lit(0)).alias("last"))
     now = F.current_timestamp().cast("timestamp_ntz")
     numbered = with_global_value(files, last, "_last")
     return numbered.select(
         (F.col("_last") + 1 + F.monotonically_increasing_id()).alias("run_id"),
-        F.lit(FACT_TARGET).alias("target"),
+        F.lit(target).alias("target"),
         "source_file",
         now.alias("started_at"),
         now.alias("finished_at"),

@@ -25,9 +25,25 @@ from ordermart.columns import (
     PRODUCT_ATTRIBUTES,
 )
 from ordermart.functions.parsing import parse_number
-from ordermart.operators import audits, cleaning, cube, history, learning, model, people, profile, rebuild, reports, sketches
+from ordermart.operators import (
+    audits,
+    cleaning,
+    cube,
+    history,
+    learning,
+    model,
+    people,
+    profile,
+    rebuild,
+    reports,
+    sketches,
+    snapshots,
+    spellings,
+    training,
+)
+from ordermart.operators.common import materialize
 from ordermart.operators.history import DEFAULT_LOAD_TS
-from ordermart.plans import archive_load, cleaning_job, mart_load, resume_load
+from ordermart.plans import archive_load, cleaning_job, load_repair, mart_load, resume_load, retention, summary_refresh
 from ordermart.session import run_folder, run_tag
 from ordermart.sinks import tables
 from ordermart.sources import archives, files, incremental
@@ -308,6 +324,13 @@ def refund_rate_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.refund_rate_by_segment(read_order_lines(spark, tables_dir))
 
 
+def customer_monthly_snapshot(
+    spark: SparkSession, tables_dir: str, last_month: dt.date = snapshots.DEFAULT_LAST_MONTH
+) -> DataFrame:
+    """Orders, revenue and state of every customer in every month since the first order."""
+    return snapshots.customer_monthly_snapshot(_cleaned(spark, tables_dir), last_month)
+
+
 # --- audits of the cleaning job ------------------------------------------------------
 
 def quarantine_rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -623,6 +646,55 @@ def cleaned_table_export(
     return files.read_exported(spark, target, CLEANED_SCHEMA, fmt, options)
 
 
+def repair_double_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the fact as the load log's runs appended it, repair it, and return the removed rows."""
+    root, name = run_folder(spark, "repair_double_loads"), f"traced_fact_{run_tag()}"
+    raw = read_order_lines(spark, tables_dir)
+    stored = load_repair.lines_of_runs(raw, read_table(spark, tables_dir, "load_runs"))
+    load_repair.write_traced_fact(spark, stored, name, root, "loaded")
+    return load_repair.repair_double_loads(spark, raw, name, root, "repaired")
+
+
+def refresh_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the summary of the files logged as published, refresh it with all files, and
+    return the figures that changed."""
+    root, name = run_folder(spark, "refresh_monthly_summary"), f"monthly_summary_{run_tag()}"
+    raw, runs = read_order_lines(spark, tables_dir), read_table(spark, tables_dir, "load_runs")
+    runs.write.parquet(f"{root}/load_runs")
+    published = reports.monthly_summary(cleaning.clean_orders(summary_refresh.published_lines(raw, runs)))
+    summary_refresh.write_summary(spark, published, name, root)
+    return summary_refresh.refresh_monthly_summary(spark, raw, f"{root}/load_runs", name, root)
+
+
+def standard_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One spelling for each category, payment method, status and place; the cleaned table is
+    stored with it."""
+    root, name = run_folder(spark, "standard_spellings"), f"cleaned_orders_{run_tag()}"
+    cleaned = _staged_cleaned(spark, tables_dir, root)
+    tables.write_parquet(spellings.standard_spellings(cleaned), f"{root}/spellings")
+    found = spark.read.parquet(f"{root}/spellings")
+    tables.overwrite_table(spellings.with_standard_spellings(cleaned, found), name, f"{root}/{name}")
+    return found
+
+
+def expire_personal_data(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = retention.DEFAULT_AS_OF, max_days: int = retention.DEFAULT_MAX_DAYS
+) -> DataFrame:
+    """Store the raw lines, the cleaned table and the customer history without the personal data
+    of customers who no longer order, and return the raw lines."""
+    root, tag = run_folder(spark, "expire_personal_data"), run_tag()
+    raw = read_order_lines(spark, tables_dir)
+    expired = materialize(retention.expired_customers(raw, as_of, max_days))
+    stored = {
+        "raw_orders": retention.expire_raw_lines(raw, expired, as_of, max_days),
+        "cleaned_orders": retention.expire_cleaned_lines(_cleaned(spark, tables_dir), expired, as_of, max_days),
+        "customer_history": retention.expire_history(read_table(spark, tables_dir, "customer_history"), expired),
+    }
+    for name, rows in stored.items():
+        tables.overwrite_table(rows, f"{name}_{tag}", f"{root}/{name}")
+    return spark.table(f"raw_orders_{tag}")
+
+
 def deidentified_orders(spark: SparkSession, tables_dir: str, secret: bytes | None = None) -> DataFrame:
     """Cleaned lines without personal data.  Tokens are the same in every run with one
     ``secret``; without it each run draws its own."""
@@ -659,6 +731,11 @@ def refund_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learning.refund_propensity_model(cleaning.clean_orders(raw), raw)
 
 
+def refund_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines with their refund label and what was known of customer and item when ordered."""
+    return training.refund_training_set(read_order_lines(spark, tables_dir))
+
+
 def mart_star_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the mart from empty, then join the stored fact to its current dimensions."""
     root, prefix = run_folder(spark, "mart_star_join"), f"mart_{run_tag()}_"

@@ -6,8 +6,21 @@ from __future__ import annotations
 import pytest
 
 from ordermart import queries as q
-from ordermart.operators import audits, cleaning, cube, history, model, people, profile, rebuild, reports
-from ordermart.plans import mart_load, resume_load
+from ordermart.operators import (
+    audits,
+    cleaning,
+    cube,
+    history,
+    model,
+    people,
+    profile,
+    rebuild,
+    reports,
+    snapshots,
+    spellings,
+    training,
+)
+from ordermart.plans import load_repair, mart_load, resume_load, retention, summary_refresh
 from ordermart.sources import incremental
 from ordermart.testing import diff_rows
 
@@ -90,6 +103,12 @@ CASES = {
     "export_column_profile": (q.export_column_profile, profile.COLUMN_PROFILE_SQL),
     "cleaned_table_export": (q.cleaned_table_export, cleaning.CLEANED_ORDERS_SQL),
     "refund_rate_by_segment": (q.refund_rate_by_segment, reports.REFUND_RATE_BY_SEGMENT_SQL),
+    "customer_monthly_snapshot": (q.customer_monthly_snapshot, snapshots.CUSTOMER_MONTHLY_SNAPSHOT_SQL),
+    "standard_spellings": (q.standard_spellings, spellings.STANDARD_SPELLINGS_SQL),
+    "refund_training_set": (q.refund_training_set, training.REFUND_TRAINING_SET_SQL),
+    "repair_double_loads": (q.repair_double_loads, load_repair.REPAIR_DOUBLE_LOADS_SQL),
+    "refresh_monthly_summary": (q.refresh_monthly_summary, summary_refresh.SUMMARY_CHANGES_SQL),
+    "expire_personal_data": (q.expire_personal_data, retention.EXPIRED_LINES_SQL),
     "pipeline_two_batch_load": (q.pipeline_two_batch_load, mart_load.TWO_BATCH_HISTORY_SQL),
 }
 
