@@ -3,8 +3,8 @@
 Spark's CSV reader does not open ZIP archives, so archives (stored as binary values,
 one per row) are unpacked by ``mapInPandas`` on the executors: each archive is opened
 by one task, archives are spread over tasks, and the rows come back as an ordinary
-DataFrame.  Work grows with the number of archives; one archive is held in memory by
-its task, as its binary value already is.
+DataFrame.  Work grows with the number of archives.  A task holds one packed archive, which is
+a single value already, and a batch of rows, never all rows that are inside.
 
 Every member whose name ends in ``.csv`` (any case) is read with its header row;
 headers are normalised to the export's column names (trimmed, lower-cased, dots
@@ -49,31 +49,27 @@ _BATCH_ROWS = 10_000
 cloudpickle.register_pickle_by_value(sys.modules["ordermart"])
 
 
-def _member_rows(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> list[list[str | None]]:
+def _member_rows(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> Iterator[list[str | None]]:
     with zf.open(info) as raw:
         text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
         csv.field_size_limit(2**31 - 1)  # the default refuses fields over 128 KB
         reader = csv.reader(text)
-        header = next(reader, None)
-        if header is None:
-            return []
-        positions = {normalize_header(h): i for i, h in enumerate(header)}
+        positions = {normalize_header(h): i for i, h in enumerate(next(reader, []))}
         index = [positions.get(c) for c in EXPORT_COLUMNS]
-        rows = []
         for fields in reader:
-            if not fields:
-                continue
-            rows.append([
-                (fields[i] or None) if i is not None and i < len(fields) else None for i in index
-            ])
-        return rows
+            if fields:
+                yield [(fields[i] or None) if i is not None and i < len(fields) else None for i in index]
 
 
 def _unpack_one(archive_id: int, content: bytes) -> Iterator[list]:
+    """The archive's rows, read twice: damage may show at the very end, and an unreadable archive
+    must give no rows, yet its rows are too many to hold back."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         members = [m for m in zf.infolist() if not m.is_dir() and m.filename.lower().endswith(".csv")]
-        read = [(m.filename, _member_rows(zf, m)) for m in members]
+        for m in members:
+            for _ in _member_rows(zf, m):
+                pass
     except (zipfile.BadZipFile, zlib.error, EOFError, UnicodeDecodeError, csv.Error, OSError, ValueError,
             RuntimeError, lzma.LZMAError):  # RuntimeError: encrypted, or an unknown compression
         yield [archive_id, None, "unreadable"] + [None] * len(EXPORT_COLUMNS)
@@ -81,9 +77,9 @@ def _unpack_one(archive_id: int, content: bytes) -> Iterator[list]:
     if not members:
         yield [archive_id, None, "no_csv"] + [None] * len(EXPORT_COLUMNS)
         return
-    for name, rows in read:
-        for row in rows:
-            yield [archive_id, name, None] + row
+    for m in members:
+        for row in _member_rows(zf, m):
+            yield [archive_id, m.filename, None] + row
 
 
 def _unpack_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

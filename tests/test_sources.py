@@ -69,6 +69,17 @@ def test_zip_scan_reads_every_csv_member_and_reports_bad_archives(spark):
     assert problems == [(2, "no_csv"), (3, "unreadable")]
 
 
+def test_an_archive_damaged_at_its_end_gives_no_rows(spark):
+    rows = b"order_id,sku\n" + b"".join(b"%d,made up\n" % i for i in range(20_000))
+    packed = _zip({"first.csv": rows, "second.csv": rows})
+    at = packed.rindex(b"PK\x01\x02", 0, packed.rindex(b"PK\x01\x02")) - 20  # the end of the second member's data
+    damaged = packed[:at] + bytes([packed[at] ^ 255]) + packed[at + 1:]
+    given = spark.createDataFrame([(1, packed), (2, damaged)], "archive_id long, content binary")
+    unpacked = archives.unpack_archives(given)
+    found = {(r.archive_id, r.problem): r["count"] for r in unpacked.groupBy("archive_id", "problem").count().collect()}
+    assert found == {(1, None): 40_000, (2, "unreadable"): 1}
+
+
 def test_header_normalisation():
     assert [normalize_header(h) for h in HEADERS] == [
         c if c != "phone_no" else "phone_no" for c in
