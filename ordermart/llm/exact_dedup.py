@@ -4,7 +4,8 @@ Most texts occur once, so they need not meet others. Two passes of Bloom filteri
 them. The first pass sets two bits for each text's hash and keeps the bits that were set
 more than once. The second pass looks up every text's bits in that filter: if one was set
 only once, the text is unique and its row passes straight through. What remains, the true
-copies and a few chance hits, is grouped by SHA-256.
+copies and a few chance hits, is grouped by SHA-256. The groups of frequent texts are sent to
+all tasks, so the copies of a text that fills a third of the table stay where they are.
 
 The filter has at least 32 bits a text and is split into 64-bit words. Only words with a
 repeated bit are stored. If they take less than the bound of ``small_side`` they are sent to all
@@ -24,6 +25,8 @@ from ordermart.llm.texts import column, small_side
 from ordermart.operators.common import materialize
 
 BITS_PER_TEXT = 32
+# A text is frequent if it takes more than one in this many rows, so fewer texts than that are.
+FREQUENT_TEXTS = 100_000
 
 
 def _word(hashed: str, words: int) -> Column:
@@ -58,7 +61,8 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         .withColumn("hash", F.xxhash64("text_sha256"))
         .withColumn("row", F.monotonically_increasing_id())
     )
-    words = max(1, rows.count() * BITS_PER_TEXT // 64)
+    total = rows.count()
+    words = max(1, total * BITS_PER_TEXT // 64)
     filter_words = materialize(repeated_bits(rows, "hash", words))
     rows = maybe_repeated(rows, "hash", filter_words, words)
     # Distinct single rows pass; the others meet the rows of the same text.
@@ -67,8 +71,10 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     )
     again = rows.filter("maybe")
     last = F.max(F.struct(F.col("id").isNotNull(), "id", "row")).alias("last")
-    groups = again.groupBy("text_sha256").agg(last, F.count("*").alias("group_size"))
-    copies = again.join(groups, "text_sha256").select(
+    groups = materialize(again.groupBy("text_sha256").agg(last, F.count("*").alias("group_size")))
+    frequent = F.broadcast(groups.filter(F.col("group_size") * FREQUENT_TEXTS > total))
+    others = again.join(frequent, "text_sha256", "left_anti").join(groups, "text_sha256")
+    copies = again.join(frequent, "text_sha256").unionByName(others).select(
         "id", F.col("last.id").alias("keep_id"), "group_size", (F.col("row") == F.col("last.row")).alias("kept"), "text_sha256"
     )
     return unique.unionByName(copies).withColumnRenamed("id", doc_id)

@@ -119,9 +119,10 @@ def test_empty_tables(documents):
     assert line_dedup.drop_boilerplate_lines(empty).collect() == []
 
 
-@pytest.mark.parametrize("bound", [texts.BROADCAST_BYTES, 0])
-def test_equal_texts_keep_the_largest_id(documents, monkeypatch, bound):
+@pytest.mark.parametrize("bound, frequent", [(texts.BROADCAST_BYTES, exact_dedup.FREQUENT_TEXTS), (0, 20), (0, 1)])
+def test_equal_texts_keep_the_largest_id(documents, monkeypatch, bound, frequent):
     monkeypatch.setattr(texts, "BROADCAST_BYTES", bound)
+    monkeypatch.setattr(exact_dedup, "FREQUENT_TEXTS", frequent)  # all, one and none of the texts
     rng = random.Random(1)
     given = [None, "", "hot"] + ["hot"] * 50 + [f"t{rng.randrange(300)}" for _ in range(500)] + ["Hot", "hot "]
     rows = exact_dedup.duplicate_groups(documents(given)).collect()
