@@ -101,12 +101,15 @@ def read_mart_table(spark: SparkSession, table: str, prefix: str = "mart_") -> D
 
 
 def register_table(spark: SparkSession, name: str, location: str, schema: T.StructType) -> None:
-    """Point catalog entry ``name`` at ``location`` (mart tables are read by location
-    with their declared schema, so no partition listing is needed here)."""
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-    else:
-        spark.catalog.createTable(name, path=location, source="parquet", schema=schema)
+    """Point catalog entry ``name`` at ``location``.
+
+    Mart tables are read by location with their declared schema, so no partition listing is
+    needed here. A new entry therefore starts at a folder that doesn't exist: Spark would list
+    every partition of a full one.
+    """
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path=f"{location}-unlisted", source="parquet", schema=schema)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
 
 
 def publish_table(spark: SparkSession, df: DataFrame, table: str, root: str, prefix: str = "mart_") -> str:
