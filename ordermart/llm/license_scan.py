@@ -47,9 +47,10 @@ TAG = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)")
 
 # What a licence asks for, by the start of its label; the longest start counts.
 TERMS = {
-    "mit": 0.1, "isc": 0.1, "bsd": 0.1, "unlicense": 0.1, "cc0": 0.1, "apache": 0.2, "cc-by": 0.2,
-    "mpl": 0.5, "lgpl": 0.5, "epl": 0.5, "cc-by-sa": 0.6, "gpl": 0.7, "agpl": 0.8,
-    "cc-by-nc": 0.9, "cc-by-nd": 0.9, "proprietary": 1.0,
+    "0bsd": 0.1, "bsd": 0.1, "bsl": 0.1, "cc0": 0.1, "isc": 0.1, "mit": 0.1, "ncsa": 0.1, "postgresql": 0.1,
+    "psf": 0.1, "unlicense": 0.1, "wtfpl": 0.1, "zlib": 0.1, "apache": 0.2, "artistic": 0.2, "cc-by": 0.2,
+    "cddl": 0.5, "epl": 0.5, "lgpl": 0.5, "mpl": 0.5, "cc-by-sa": 0.6, "eupl": 0.7, "gpl": 0.7, "agpl": 0.8,
+    "busl": 0.9, "cc-by-nc": 0.9, "cc-by-nd": 0.9, "sspl": 0.9, "proprietary": 1.0,
 }
 UNKNOWN_TERMS = 0.5
 EXCEPTION_FACTOR = 0.7
