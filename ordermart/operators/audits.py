@@ -18,10 +18,12 @@ from ordermart.functions.parsing import parse_integer, parse_mdy_date, parse_num
 from ordermart.operators.cleaning import (
     dedup_by_key,
     export_rows,
+    first_by_key,
     reconciles,
     required_present,
     typed_export,
 )
+from ordermart.operators.common import split_repeated
 
 # Rejection reasons, in the order of the cleaning steps that apply them.
 REASONS = [
@@ -42,22 +44,30 @@ STEP_NAMES = [
 ]
 
 
+def _counted_lines(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct export lines with ``_copies`` (their multiplicity): those alone with their key,
+    which stay where they are, and all others, from a hash aggregate (partial counts map-side)."""
+    single, others = split_repeated(export_rows(raw), DEDUP_KEY)
+    counted = others.groupBy(*EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    return single.withColumn("_copies", F.lit(1).cast("bigint")), counted
+
+
 def classify_lines(raw: DataFrame) -> DataFrame:
     """Distinct export lines with ``_copies`` (their multiplicity) and ``reason``.
 
-    Identical lines are counted with a hash aggregate (partial counts map-side).  The
-    survivor of each key comes from ``dedup_by_key`` and is matched back on the whole
+    A line alone with its key survives.  Among the others the survivor of each key comes from ``first_by_key`` and is matched back on the whole
     line as one struct key (NULL fields compare equal inside a struct); distinct lines
     are unique on it, so that join has no hot key even when one order id holds most
     lines.
     """
-    counted = export_rows(raw).groupBy(*EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    survivors = dedup_by_key(counted.select(*EXPORT_COLUMNS)).select(
+    single, counted = _counted_lines(raw)
+    survivors = first_by_key(counted.select(*EXPORT_COLUMNS)).select(
         F.struct(*EXPORT_COLUMNS).alias("_line"), F.lit(True).alias("_survivor")
     )
     tagged = counted.withColumn("_line", F.struct(*EXPORT_COLUMNS)).join(survivors, "_line", "left").select(
         *EXPORT_COLUMNS, "_copies", "_survivor"
     )
+    tagged = single.withColumn("_survivor", F.lit(True)).unionByName(tagged)
     total = parse_number("total")
     value = parse_number("value")
     discount = parse_number("discount_amount")
