@@ -102,14 +102,14 @@ def quarantine_rejected_lines(raw: DataFrame) -> DataFrame:
 def cleaning_audit_counts(raw: DataFrame) -> DataFrame:
     """Rows into and out of each of the eight cleaning steps, for the run log.
 
-    No join: identical lines are counted once with a hash aggregate; the input and
-    distinct line counts come from that table as scalar subqueries (its exchange is
-    reused), and one pass over the key survivors counts what steps 3, 5 and 7 remove
-    (step 2 removes the distinct lines that do not survive).
+    Only lines that may share their key are grouped; the input and distinct line counts
+    come from scalar subqueries, and one pass over the key survivors counts what steps 3, 5
+    and 7 remove (step 2 removes the distinct lines that do not survive).
     """
-    counted = export_rows(raw).groupBy(*EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    single, others = _counted_lines(raw)
+    counted = single.unionByName(others)
     order = [F.col(c).asc_nulls_last() for c in EXPORT_COLUMNS if c not in DEDUP_KEY]
-    survivors = dedup_by_key(counted, DEDUP_KEY, order)
+    survivors = single.unionByName(first_by_key(others, DEDUP_KEY, order))
     required_null = reduce(lambda a, b: a | b, [F.col(x).isNull() for x in REQUIRED_COLUMNS])
     missing = required_null | ~F.coalesce(required_present(), F.lit(False))
     invalid = ~missing & parse_integer("order_id").isNull()

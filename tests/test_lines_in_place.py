@@ -28,3 +28,12 @@ def _moved(df) -> int:
 
 def test_single_lines_are_classified_in_place(single_lines):
     assert tuple(_moved(audits.classify_lines(single_lines))) == (0, LINES)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("report", [audits.cleaning_audit_counts])
+def test_counts_group_only_possible_repeats(single_lines, report):
+    assert "getbit" in _plan(report(single_lines)).lower()
