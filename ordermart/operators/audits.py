@@ -146,7 +146,8 @@ def duplicate_line_report(raw: DataFrame) -> DataFrame:
     """Keys (raw order and item text) delivered more than once: copies, distinct
     versions and the distinct statuses among them."""
     keyed = export_rows(raw).filter(F.col("order_id").isNotNull() & F.col("item_id").isNotNull())
-    versions = keyed.groupBy(*EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    _, repeated = split_repeated(keyed, DEDUP_KEY)
+    versions = repeated.groupBy(*EXPORT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy(*DEDUP_KEY)
         .agg(

@@ -34,6 +34,6 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("report", [audits.cleaning_audit_counts])
+@pytest.mark.parametrize("report", [audits.cleaning_audit_counts, audits.duplicate_line_report])
 def test_counts_group_only_possible_repeats(single_lines, report):
     assert "getbit" in _plan(report(single_lines)).lower()
