@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermart.columns import EXPORT_COLUMNS
-from ordermart.operators import audits
+from ordermart.operators import audits, cleaning
 from rows import line, raw_frame
 
 LINES, PARTS = 400, 4
@@ -30,6 +30,10 @@ def test_single_lines_are_classified_in_place(single_lines):
     assert tuple(_moved(audits.classify_lines(single_lines))) == (0, LINES)
 
 
+def test_single_keys_are_cleaned_in_place(single_lines):
+    assert tuple(_moved(cleaning.dedup_by_key(single_lines))) == (0, LINES)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
@@ -37,3 +41,13 @@ def _plan(df) -> str:
 @pytest.mark.parametrize("report", [audits.cleaning_audit_counts, audits.duplicate_line_report])
 def test_counts_group_only_possible_repeats(single_lines, report):
     assert "getbit" in _plan(report(single_lines)).lower()
+
+
+def test_null_keys_and_copies_meet(spark):
+    rows = [line(order_id=None), line(order_id=None, status="void"), line(item_id="8"), line(item_id="8"), line(item_id="9")]
+    lines = cleaning.export_rows(raw_frame(spark, rows).repartition(3))
+    assert sorted((r.order_id or "", r.item_id, r.status) for r in cleaning.dedup_by_key(lines).collect()) == [
+        ("", "7", "complete"), ("12", "8", "complete"), ("12", "9", "complete")]
+    assert cleaning.dedup_rows(lines).count() == 4
+    steps = {r.name: (r.rows_in, r.rows_out) for r in audits.cleaning_audit_counts(lines).collect()}
+    assert steps["dedup_rows"] == (5, 4) and steps["dedup_by_key"] == (4, 3)
