@@ -30,6 +30,10 @@ def test_single_lines_are_classified_in_place(single_lines):
     assert tuple(_moved(audits.classify_lines(single_lines))) == (0, LINES)
 
 
+def test_single_lines_are_deduplicated_in_place(single_lines):
+    assert tuple(_moved(cleaning.dedup_rows(single_lines))) == (0, LINES)
+
+
 def test_single_keys_are_cleaned_in_place(single_lines):
     assert tuple(_moved(cleaning.dedup_by_key(single_lines))) == (0, LINES)
 
