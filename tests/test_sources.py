@@ -6,10 +6,11 @@ import csv
 import io
 import zipfile
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordermart.columns import EXPORT_COLUMNS
-from ordermart.sources import archives
+from ordermart.sources import archives, files
 from ordermart.sources.files import normalize_header, read_csv_text, write_csv
 from rows import BASE
 
@@ -109,3 +110,11 @@ def test_cleaning_job_reads_shop_csv_files(spark, scratch):
     assert len(raw) == 3 and {r.source_file for r in raw} == {"orders_20201004T10.csv"}
     assert all(r.landed_at is not None and r.phone == BASE["phone_no"] for r in raw)
     assert sorted(r.item_id for r in result.cleaned.collect()) == [7, 8]
+
+
+def test_large_csv_writes_are_split_into_files(spark, scratch):
+    lines = files.LINES_PER_FILE * 2 + 1
+    files.write_csv(spark.range(0, lines, 1, 1).select(F.col("id").cast("string")), f"{scratch}/csv")
+    back = files.read_csv_text(spark, f"{scratch}/csv")
+    sizes = back.groupBy(F.input_file_name().alias("file")).count().collect()
+    assert len(sizes) == 3 and sum(r["count"] for r in sizes) == lines
