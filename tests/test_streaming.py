@@ -119,3 +119,12 @@ def test_a_later_batch_reads_no_earlier_output(spark, scratch):
     _land(spark, landing, *resend)
     exports.dedup_stream(spark, landing, f"{scratch}/two", ckpt)
     assert {r.source_file for r in exports.distinct_lines(spark, f"{scratch}/two").collect()} == {"f2"}
+
+
+def test_first_arrivals_are_written_once(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/out"
+    os.makedirs(landing.replace("file:", ""), exist_ok=True)
+    _land(spark, landing, *_files(spark, scratch)[0])
+    exports.dedup_stream(spark, landing, root, f"{scratch}/ckpt")
+    assert set(os.listdir(root.replace("file:", ""))) == {"lines", "replaced"}
+    assert exports.distinct_lines(spark, root).count() == 2
