@@ -21,6 +21,9 @@ from ordermart.operators.cleaning import cleaned_cte
 from ordermart.operators.common import materialize
 
 FILTERS = ["month", "category", "payment_method", "region"]
+# A task tells the 16 copies of its pairs apart in memory. Tasks sized by the pairs alone would get
+# so many that the copies go to disk.
+PAIRS_PER_TASK = 200_000
 
 
 def _for_each_choice(rows: DataFrame, *others: str) -> DataFrame:
@@ -40,10 +43,11 @@ def dashboard_cube(cleaned: DataFrame) -> DataFrame:
     totals = lines.groupBy(*FILTERS).agg(
         F.count("*").alias("lines"), exact_sum("total_amount").alias("revenue"), large_sum("total_amount").alias("large")
     )
+    tasks = 1 + lines.count() // PAIRS_PER_TASK
     parts = [_for_each_choice(totals, "lines", "revenue", "large")]
     for key, name in (("order_id", "orders"), ("customer_id", "customers")):
         pairs = lines.filter(F.col(key).isNotNull()).select(*FILTERS, key).distinct()
-        once = _for_each_choice(pairs.repartition(key), key).distinct()
+        once = _for_each_choice(pairs.repartition(tasks, key), key).distinct()
         parts.append(once.select("filters", *FILTERS, F.lit(1).alias(name)))
     figures = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     count = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
