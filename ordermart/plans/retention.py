@@ -22,6 +22,7 @@ PERSONAL_COLUMNS = [
 ]
 DEFAULT_AS_OF = dt.date(2021, 10, 15)
 DEFAULT_MAX_DAYS = 180
+MOST_ID_WORDS = 1 << 20
 
 
 def _too_old(day: Column, as_of: dt.date, max_days: int) -> Column:
@@ -47,8 +48,19 @@ def _cleared(df: DataFrame, expired: Column, missing_text: str | None = None) ->
 
 
 def _with_expired(df: DataFrame, customer_id: Column, expired: DataFrame) -> DataFrame:
-    known = expired.select(F.col("customer_id").alias("_expired_id"))
-    return df.join(known, customer_id == F.col("_expired_id"), "left")
+    """``df`` with ``_expired``, which tells whether the line's customer is among ``expired``.
+
+    Ids are mostly consecutive, so 64 of them share one row as bits. That table is small enough to
+    be sent to all tasks, and lines stay where they are. Beyond ``MOST_ID_WORDS`` rows Spark joins
+    as it sees fit.
+    """
+    word, bit = F.shiftright(customer_id, 6), F.pmod(customer_id, F.lit(64)).cast("int")
+    ids = expired.select(F.shiftright("customer_id", 6).alias("_word"), F.pmod("customer_id", F.lit(64)).cast("int").alias("_bit"))
+    words = ids.groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
+    if words.count() <= MOST_ID_WORDS:
+        words = F.broadcast(words)
+    known = df.join(words, word == F.col("_word"), "left")
+    return known.withColumn("_expired", F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False)))
 
 
 def expire_raw_lines(
@@ -58,7 +70,7 @@ def expire_raw_lines(
     without a customer id."""
     own_date = parse_integer("cust_id").isNull() & _too_old(_line_date(), as_of, max_days)
     lines = _with_expired(raw, parse_integer("cust_id"), expired)
-    return _cleared(lines, F.col("_expired_id").isNotNull() | own_date).select(*raw.columns)
+    return _cleared(lines, F.col("_expired") | own_date).select(*raw.columns)
 
 
 def expire_cleaned_lines(
@@ -71,13 +83,13 @@ def expire_cleaned_lines(
     """
     own_date = F.col("customer_id").isNull() & F.coalesce(_too_old(F.col("order_date"), as_of, max_days), F.lit(True))
     lines = _with_expired(cleaned, F.col("customer_id"), expired)
-    return _cleared(lines, F.col("_expired_id").isNotNull() | own_date, "").select(*cleaned.columns)
+    return _cleared(lines, F.col("_expired") | own_date, "").select(*cleaned.columns)
 
 
 def expire_history(customers: DataFrame, expired: DataFrame) -> DataFrame:
     """The customer dimension with NULL personal fields in every version of expired customers."""
     versions = _with_expired(customers, F.col("customer_id"), expired)
-    return _cleared(versions, F.col("_expired_id").isNotNull()).select(*customers.columns)
+    return _cleared(versions, F.col("_expired")).select(*customers.columns)
 
 
 _SQL_COLUMNS = ", ".join(

@@ -89,6 +89,22 @@ def test_expired_customers_lose_personal_data_in_every_table(spark):
         (7, False, "01234"), (8, True, "01234"), (9, False, "01234")}
 
 
+def test_expired_ids_are_found_without_moving_lines(spark, monkeypatch):
+    ids = [-65, -64, -1, 0, 63, 64, 65, 2**62, None]
+    expired = spark.createDataFrame([(i,) for i in (-64, -1, 63, 64, 2**62)], "customer_id long")
+    versions = spark.createDataFrame([(i, "made-up@example.com") for i in ids], "customer_id long, email string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the ids were too many
+    try:
+        after = retention.expire_history(versions, expired)
+        assert "SortMergeJoin" not in after._jdf.queryExecution().executedPlan().toString()
+        assert {r.customer_id for r in after.collect() if r.email is None} == {-64, -1, 63, 64, 2**62}
+        monkeypatch.setattr(retention, "MOST_ID_WORDS", 0)
+        assert counted(retention.expire_history(versions, expired)) == counted(after)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_one_spelling_for_each_value(spark):
     values = ["Toys", "Toys", "toys", "TOYS\t", "to  ys", "to ys", "Tóys", " ", "\t"]
     raw = raw_frame(spark, [line(order_id=str(i), category=c, zip=z) for i, (c, z) in enumerate(zip(values, ["123", "00123", "12345-1"] * 3))])
