@@ -128,3 +128,14 @@ def test_first_arrivals_are_written_once(spark, scratch):
     exports.dedup_stream(spark, landing, root, f"{scratch}/ckpt")
     assert set(os.listdir(root.replace("file:", ""))) == {"lines", "replaced"}
     assert exports.distinct_lines(spark, root).count() == 2
+
+
+def test_streams_generate_methods_that_java_compiles(spark, scratch):
+    landing, found, name = f"{scratch}/landing", [], "spark.sql.codegen.hugeMethodLimit"
+    os.makedirs(landing.replace("file:", ""), exist_ok=True)
+    _land(spark, landing, *_files(spark, scratch)[0])
+    before = spark.conf.get(name)
+    writer = exports.export_stream(spark, landing).writeStream.foreachBatch(
+        lambda batch, _: found.append(int(batch.sparkSession.conf.get(name))))
+    exports._drain(spark, writer, f"{scratch}/ckpt")
+    assert found == [8000] and spark.conf.get(name) == before
