@@ -9,7 +9,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from ordermart.functions.money import rounded_mean, rounded_sum
-from ordermart.functions.parsing import parse_integer, parse_number
+from ordermart.functions.parsing import INTEGER_PATTERN, parse_integer, parse_number
 from ordermart.operators import audits, history, reports
 from ordermart.sources import archives
 from rows import line, raw_frame
@@ -84,3 +84,10 @@ def test_version_valid_at_a_moment_in_a_damaged_history(spark):
     for r in found:
         valid = [(a, z) for k, z, a, b in versions if k == r["id"] and a <= r["at"].day and (b is None or r["at"].day < b)]
         assert (r["version_from"], r["zip"]) == ((day(max(valid)[0]), max(valid)[1]) if valid else (None, None))
+
+
+def test_whole_numbers_are_matched_once(spark):
+    texts = [" 12.0 ", "+5", "-5.9", "12-1", "", "1\n", "1.", "-", None, "9223372036854775808"]
+    typed = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_integer("t").alias("n"))
+    assert typed._jdf.queryExecution().analyzed().toString().count(INTEGER_PATTERN) == 1
+    assert [r.n for r in typed.collect()] == [12, 5, -5, None, None, None, None, None, None, None]
