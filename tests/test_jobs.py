@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import re
 
 from pyspark.sql import functions as F
 
+from ordermart import queries as q
 from ordermart.columns import CLEANED_SCHEMA
 from ordermart.operators import audits, cleaning, model
 from ordermart.plans import cleaning_job, mart_load
@@ -140,3 +142,9 @@ def test_rows_after_mark_uses_landing_not_order_date(spark):
                                  "run_id bigint, target string, source_file string, status string")
     later = incremental.rows_after_mark(raw, runs).collect()
     assert [r.source_file for r in later] == ["b"]
+
+
+def test_cleaned_rows_are_written_once(spark, small_tables, scratch, monkeypatch):
+    monkeypatch.setattr(q, "run_folder", lambda *_: scratch)
+    assert q.cleaned_table_sink(spark, small_tables).count() > 0
+    assert [name.rsplit("_", 1)[0] for name in sorted(os.listdir(scratch.replace("file:", "")))] == ["cleaned_orders", "monthly_summary"]
